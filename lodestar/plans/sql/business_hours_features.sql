@@ -1,0 +1 @@
+SELECT business_id, hours, business_features FROM gold_business

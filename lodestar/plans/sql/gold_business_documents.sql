@@ -1,0 +1,4 @@
+SELECT document_id, business_id, business_name, address, city, state, postal_code, latitude, longitude,
+       primary_category, category_list, business_rating, review_count, price_range, is_open, hours,
+       business_features, document_text, document_type
+FROM gold_business_text

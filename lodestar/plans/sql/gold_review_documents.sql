@@ -1,0 +1,3 @@
+SELECT document_id, review_id, business_id, user_id, business_name, city, state, primary_category,
+       review_date, stars, sentiment, review_length, document_text, document_type
+FROM gold_review

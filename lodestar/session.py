@@ -61,3 +61,35 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder for this run."""
     base = checkpoint_root(spark)
     return "/".join([base, "lodestar", uuid.uuid4().hex, *parts])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Jobs that run Python on executors (Arrow map functions, model calls) need the package
+    there; this zips it and adds it with ``addPyFile``, which Spark copies to every
+    executor, the same as ``spark-submit --py-files``.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="lodestar-pkg-")
+    zpath = os.path.join(folder, "lodestar.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(key)
+    assert importlib.util.find_spec("lodestar") is not None
