@@ -182,3 +182,48 @@ def evidence_rows(hits: DataFrame, width: int = 300, separator: str = " ",
         F.coalesce(F.col("rating"), F.lit(0.0)).alias("rating"),
         F.when(F.col("document_type") == "review", F.col("sentiment")).alias("sentiment"),
         "score", excerpt("document_text", width, separator).alias("excerpt"))
+
+
+# ---------------------------------------------------------------- stored answers
+
+ANSWER_STORE_SCHEMA = "prompt_hash string, answer string, error string, answered_at timestamp"
+
+
+def best_stored_answers(stored: DataFrame) -> DataFrame:
+    """Per prompt hash the answer to use: the newest success, else the newest failure."""
+    pick = F.max_by(F.struct("answer", "error"),
+                    F.struct(F.col("error").isNull(), F.col("answered_at")))
+    return stored.groupBy("prompt_hash").agg(pick.alias("_a")).select(
+        "prompt_hash", F.col("_a.answer").alias("answer"), F.col("_a.error").alias("error"))
+
+
+def generate_resumable(prompts: DataFrame, store_path: str, generator: Generator | None = None,
+                       batches: int = 8, stop_after: int | None = None, **gen_kwargs) -> DataFrame:
+    """Answers that survive stops and task retries without asking the model twice.
+
+    Prompts are keyed by the hash of their messages; identical prompts share one answer.
+    Hashes with a stored success are skipped; the rest are generated in ``batches``
+    groups, each appended to the store as one committed job before the next starts, so
+    an answer is persisted before anything uses it. Rows that failed are retried on the
+    next run. ``stop_after`` stops after that many batches.
+    """
+    from lodestar.sources.tables import path_exists
+
+    spark = prompts.sparkSession
+    keyed = prompts.select("query_id", "messages", prompt_hash("messages").alias("prompt_hash"))
+    unique = keyed.dropDuplicates(["prompt_hash"]).select("prompt_hash", "messages")
+    for i in range(batches):
+        if stop_after is not None and i >= stop_after:
+            break
+        todo = unique.where(F.pmod(F.xxhash64("prompt_hash"), F.lit(batches)) == i)
+        if path_exists(spark, store_path):
+            ok = spark.read.schema(ANSWER_STORE_SCHEMA).parquet(store_path).where(F.col("error").isNull())
+            todo = todo.join(ok.select("prompt_hash"), "prompt_hash", "left_anti")
+        out = generate_answers(todo, generator, key="prompt_hash", **gen_kwargs)
+        out.select("prompt_hash", "answer", "error", F.current_timestamp().alias("answered_at")) \
+            .write.mode("append").parquet(store_path)
+    if path_exists(spark, store_path):
+        stored = best_stored_answers(spark.read.schema(ANSWER_STORE_SCHEMA).parquet(store_path))
+    else:
+        stored = spark.createDataFrame([], "prompt_hash string, answer string, error string")
+    return keyed.join(stored, "prompt_hash", "left").select("query_id", "prompt_hash", "answer", "error")
