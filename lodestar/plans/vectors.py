@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import documents, vectors
 from lodestar.operators.embedding import HashingEncoder, embed_documents
-from lodestar.functions.vectors import unit
+from lodestar.functions.vectors import l2_norm, unit
 from lodestar.session import work_path
 from lodestar.sources.tables import path_exists, read_table, write_table
 
@@ -156,3 +156,48 @@ def resumable_embedding_build(spark: SparkSession, root: str, encoder=None, out:
     if have != want:
         raise CountMismatch(f"vector build holds {have} rows for {want} documents")
     return final
+
+
+def vector_topic_clusters(spark: SparkSession, root: str, k: int = 16) -> DataFrame:
+    """Spherical k-means topics of every stored document vector (a fixed point)."""
+    from lodestar.operators.clusters import topic_clusters
+    return topic_clusters(spark, read_table(spark, root, "doc_vectors"), k)
+
+
+def build_ivf_index(spark: SparkSession, vecs: DataFrame, nlist: int | None = None,
+                    out: str | None = None, max_iter: int = 10):
+    """Coarse centroids and the stored index table (document_id, cluster, embedding).
+
+    Vectors whose length is not 1 (zero or unnormalised) get cluster -1, which every
+    search scans: their dot products do not follow their direction, so a coarse
+    quantiser would misplace them.
+    """
+    import math
+
+    from lodestar.operators.clusters import _assign_kernel, spherical_kmeans, unit_vectors
+    n = vecs.count()
+    nlist = nlist or max(1, min(4096, int(math.sqrt(max(n, 1)))))
+    centroids = spherical_kmeans(spark, unit_vectors(vecs), nlist, max_iter=max_iter)
+    bc = spark.sparkContext.broadcast(centroids)
+    assigned = vecs.select("document_id", "embedding").mapInArrow(
+        _assign_kernel(bc), "document_id string, cluster int, similarity double")
+    norm = l2_norm("embedding")
+    off_sphere = F.abs(norm - F.lit(1.0)) > F.lit(1e-3)
+    index = assigned.join(vecs.select("document_id", "embedding"), "document_id") \
+        .select("document_id", F.when(off_sphere, F.lit(-1)).otherwise(F.col("cluster")).alias("cluster"),
+                "embedding")
+    index = write_table(index, out or work_path(spark, "ivf_index"), sort_within=["cluster"])
+    sizes = {r.cluster: r.n for r in index.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return centroids, index, sizes
+
+
+def ann_review_search(spark: SparkSession, root: str, nlist: int | None = None,
+                      nprobe: int | None = None) -> DataFrame:
+    """Approximate nearest reviews of every question through an IVF index."""
+    from lodestar.operators.clusters import ivf_search
+    vecs = read_table(spark, root, "doc_vectors").where(
+        F.col("document_id").startswith("doc_rev_") & F.col("embedding").isNotNull()) \
+        .dropDuplicates(["document_id"]).select("document_id", "embedding")
+    centroids, index, sizes = build_ivf_index(spark, vecs, nlist)
+    probe = nprobe or max(1, -(-len(centroids) // 6))
+    return ivf_search(spark, read_table(spark, root, "questions"), index, centroids, sizes, probe)
