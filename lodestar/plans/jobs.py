@@ -194,3 +194,31 @@ def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_length_quantiles(_gold_reviews(spark, root))
+
+
+def gold_review_upsert(spark: SparkSession, root: str, cutoff=None, out: str | None = None,
+                       rerun: bool = True) -> DataFrame:
+    """Initial load of reviews ingested up to ``cutoff``, then a merge of the later rows.
+
+    The cutoff defaults to the approximate 80th percentile of ingested_at. The merge is
+    run twice (as after a stop) to show it is idempotent; the final table is returned.
+    """
+    from lodestar.operators import upsert
+    from lodestar.sources.tables import committed_versions, read_latest, write_version
+
+    base = out or work_path(spark, "gold_review_store")
+    reviews, listings = _t(spark, root, "reviews"), _t(spark, root, "listings")
+    if cutoff is None:
+        cutoff = reviews.agg(F.percentile_approx("ingested_at", 0.8)).first()[0]
+    cut = F.lit(cutoff).cast("timestamp")
+    if not committed_versions(spark, base):
+        initial = upsert.current_documents(reviews.where(F.col("ingested_at") <= cut), listings)
+        write_version(initial, base, 0)
+    later = reviews.where(F.col("ingested_at") > cut)
+    for _ in range(2 if rerun else 1):
+        version = committed_versions(spark, base)[-1]
+        stored = read_latest(spark, base, upsert.STORED_SCHEMA)
+        merged = upsert.merge_reviews(stored, upsert.current_documents(later, listings))
+        write_version(merged, base, version + 1)
+    final = read_latest(spark, base, upsert.STORED_SCHEMA)
+    return final.drop("ingested_at")

@@ -127,3 +127,46 @@ def write_and_count(df: DataFrame, path: str, **kwargs) -> tuple[DataFrame, int]
     """Overwrite a table, read it back and report the number of rows written."""
     back = write_table(df, path, **kwargs)
     return back, back.count()
+
+
+# ---------------------------------------------------------------- versioned tables
+#
+# A versioned table is a folder of complete snapshots ``v=<number>``; readers take the
+# highest committed one (a snapshot is committed once its ``_SUCCESS`` marker exists).
+# Writers never modify a snapshot that readers may be using, so an upsert writes the
+# next snapshot from the current one, and rewriting a snapshot number (a replayed
+# streaming batch) reproduces the same content.
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def committed_versions(spark: SparkSession, base: str) -> list[int]:
+    """Snapshot numbers of a versioned table that finished writing, ascending."""
+    fs, hbase, jvm = _fs(spark, base)
+    if not fs.exists(hbase):
+        return []
+    out = []
+    for st in fs.listStatus(hbase):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, base: str, schema: T.StructType | str,
+                before: int | None = None) -> DataFrame:
+    """The newest committed snapshot (older than ``before`` if given), or an empty table."""
+    vs = [v for v in committed_versions(spark, base) if before is None or v < before]
+    if not vs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{base}/v={vs[-1]}")
+
+
+def write_version(df: DataFrame, base: str, version: int, **kwargs) -> DataFrame:
+    """Write snapshot ``version`` (replacing an unfinished or replayed one)."""
+    return write_table(df, f"{base}/v={version}", **kwargs)
