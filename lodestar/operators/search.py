@@ -243,7 +243,9 @@ def _kernel(bc, apply_filters: bool, ntypes: int, max_rows: int = 8192):
             "lim": pa.array(limits[cat["qi"][keep], cat["t"][keep]], pa.int32()),
             "business_id": pa.array(cat["biz"][keep], pa.string()),
             "city_key": pa.array(cat["city"][keep], pa.string()),
-            "rating": pa.array(cat["rating"][keep], pa.float64()),
+            # A missing rating travels as NaN inside the kernel; it leaves as NULL so no
+            # later comparison can treat it as a number.
+            "rating": pa.array(cat["rating"][keep], pa.float64(), mask=np.isnan(cat["rating"][keep])),
             "sentiment_key": pa.array(cat["sent"][keep], pa.string()),
         })
 
