@@ -71,8 +71,23 @@ def _assign_kernel(bc):
     return run
 
 
-def _initial_centroids(vecs: DataFrame, k: int, seed: int) -> np.ndarray:
-    """k distinct seed vectors chosen by a hash of the document id (deterministic)."""
+def _local_kmeans(X: np.ndarray, C: np.ndarray, iters: int = 100) -> np.ndarray:
+    """Spherical k-means on an in-memory sample (used only to seed the distributed run)."""
+    for _ in range(iters):
+        a = np.argmax(X @ C.T, axis=1)
+        S = np.zeros_like(C)
+        np.add.at(S, a, X)
+        n = np.linalg.norm(S, axis=1, keepdims=True)
+        new = np.where(n > 0, S / np.where(n > 0, n, 1.0), C)
+        if np.allclose(new, C, atol=1e-12):
+            return new
+        C = new
+    return C
+
+
+def _initial_centroids(vecs: DataFrame, k: int, seed: int, sample_rows: int = 20_000) -> np.ndarray:
+    """Seed centroids: k distinct vectors picked by a hash of the document id, refined by
+    spherical k-means on a bounded random sample of at most ``sample_rows`` vectors."""
     rows = vecs.orderBy(F.xxhash64(F.col("document_id"), F.lit(seed)), "document_id") \
         .select("embedding").limit(max(4 * k, k)).collect()
     seen, out = set(), []
@@ -83,7 +98,16 @@ def _initial_centroids(vecs: DataFrame, k: int, seed: int) -> np.ndarray:
             out.append(np.asarray(r.embedding, dtype=np.float64))
         if len(out) == k:
             break
-    return np.array(out)
+    C = np.array(out)
+    if len(C) == 0:
+        return C
+    n = vecs.count()
+    frac = min(1.0, sample_rows / max(n, 1))
+    sample = vecs.sample(fraction=frac, seed=seed).select("embedding").limit(sample_rows).collect()
+    if sample:
+        X = np.array([r.embedding for r in sample], dtype=np.float64)
+        C = _local_kmeans(X, C)
+    return C
 
 
 def spherical_kmeans(spark: SparkSession, vecs: DataFrame, k: int = 16, max_iter: int = 100,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import answering, chat, search
 from lodestar.operators.embedding import HashingEncoder, embed_documents
-from lodestar.plans.retrieval import _setup, build_collections, load_collections
+from lodestar.plans.retrieval import _setup, load_collections, stored_collections
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def consumer_chat_answers(spark: SparkSession, root: str, encoder=None, generato
     requests = chat.consumer_requests(chat.conversation_queries(turns), k).persist()
     _check_unique(requests)
     requests = _with_query_vectors(requests, enc)
-    collection = load_collections(spark, build_collections(spark, root))
+    collection = load_collections(spark, stored_collections(spark, root))
     out = _answer(spark, requests, collection, generator)
     reply = F.when(F.col("hits") == 0, F.format_string(NOT_FOUND.replace("{text}", "%s"), F.col("text"))) \
         .otherwise(F.col("answer"))
@@ -70,7 +70,7 @@ def owner_copilot_answers(spark: SparkSession, root: str, encoder=None, generato
     requests = chat.owner_requests(read_table(spark, root, "owner_asks"),
                                    read_table(spark, root, "listings"), k)
     requests = _with_query_vectors(requests, enc)
-    collection = load_collections(spark, build_collections(spark, root))
+    collection = load_collections(spark, stored_collections(spark, root))
     out = _answer(spark, requests, collection, generator)
     return requests.select("query_id", "ask_id", F.col("query_text").alias("search_query")) \
         .join(out, "query_id").select("ask_id", "search_query", "hits", "context", "answer")

@@ -54,9 +54,34 @@ def collection_schema(spark: SparkSession):
     ])
 
 
+_BUILT: dict[tuple, dict[str, str]] = {}
+
+
+def _input_stamp(spark: SparkSession, root: str) -> tuple:
+    """Modification times of the tables a collection is built from."""
+    from lodestar.sources.tables import _fs, table_path
+    out = []
+    for name in ("listings", "reviews", "doc_vectors"):
+        fs, path, _ = _fs(spark, table_path(root, name))
+        out.append(fs.getFileStatus(path).getModificationTime() if fs.exists(path) else None)
+    return tuple(out)
+
+
+def stored_collections(spark: SparkSession, root: str) -> dict[str, str]:
+    """Paths of the vector collections of ``root``, built once per session and input state.
+
+    Later jobs of the same session reuse the stored tables, as queries reuse a built
+    index, until one of the input tables changes.
+    """
+    key = (spark.sparkContext.applicationId, root, _input_stamp(spark, root))
+    if key not in _BUILT:
+        _BUILT[key] = build_collections(spark, root)
+    return _BUILT[key]
+
+
 def _setup(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     questions = read_table(spark, root, "questions")
-    collection = load_collections(spark, build_collections(spark, root))
+    collection = load_collections(spark, stored_collections(spark, root))
     return questions, collection
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.plans.retrieval import build_collections, load_collections
+from lodestar.plans.retrieval import load_collections, stored_collections
 from lodestar.session import work_path
 from lodestar.sources.tables import read_latest, read_table, table_path
 from lodestar.streaming import pipelines as P
@@ -43,7 +43,7 @@ def streaming_chat_queries(spark: SparkSession, root: str, out: str | None = Non
 
 def streaming_question_retrieval(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     table, ckpt = _paths(spark, "stream_hits", out)
-    collection = load_collections(spark, build_collections(spark, root))
+    collection = load_collections(spark, stored_collections(spark, root))
     questions = P.stream_table(spark, table_path(root, "questions"), "questions", files_per_trigger=1)
     P._run(P.start_question_retrieval(questions, collection, table, ckpt))
     schema = "query_id long, rank int, document_id string, document_type string, business_id string, score double"

@@ -184,3 +184,26 @@ def test_approximate_statistics_within_bounds(spark, root):
         lo = np.quantile(vals, max(r.q - 0.01, 0), method="inverted_cdf")
         hi = np.quantile(vals, min(r.q + 0.01, 1), method="inverted_cdf")
         assert lo <= r.value <= hi
+
+
+def test_ann_search_recall_and_row_counts(spark, root):
+    ann = vectors.ann_review_search(spark, root).collect()
+    q = read_table(spark, root, "questions")
+    rev = read_table(spark, root, "doc_vectors").where(F.col("document_id").startswith("doc_rev_"))
+    exact = search.exact_topk(spark, q, rev).collect()
+    got, want = {}, {}
+    for r in ann:
+        got.setdefault(r.query_id, []).append(r)
+    for r in exact:
+        want.setdefault(r.query_id, []).append(r)
+    assert got.keys() == want.keys()
+    recalls = []
+    for qid, rows in want.items():
+        mine = got[qid]
+        assert len(mine) == len(rows)
+        assert len({r.document_id for r in mine}) == len(mine)
+        assert [r.rank for r in sorted(mine, key=lambda r: r.rank)] == list(range(1, len(mine) + 1))
+        kth = min(r.score for r in rows)
+        hits = sum(1 for r in mine if r.document_id in {w.document_id for w in rows} or r.score >= kth - 5e-7)
+        recalls.append(hits / len(rows))
+    assert np.mean(recalls) >= 0.9
