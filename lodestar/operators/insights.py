@@ -288,7 +288,11 @@ def stored_review_count_drift(listings: DataFrame, reviews: DataFrame) -> DataFr
     """Stored review_count against distinct review ids present, per listed business."""
     stored = listings.dropDuplicates(["business_id"]).select(
         "business_id", F.col("review_count").alias("stored"))
-    counted = reviews.groupBy("business_id").agg(F.count_distinct("review_id").alias("counted"))
+    # Distinct (business, review) pairs are found with a shuffle on both columns, then
+    # counted per business with map-side partial counts: a heavily reviewed business is
+    # spread over many tasks instead of sending all of its review ids to one.
+    counted = reviews.select("business_id", "review_id").distinct() \
+        .groupBy("business_id").agg(F.count("review_id").alias("counted"))
     j = stored.join(counted, "business_id", "left")
     c = F.coalesce("counted", F.lit(0)).cast("bigint")
     return j.select("business_id", "stored", c.alias("counted"),

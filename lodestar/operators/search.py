@@ -379,6 +379,9 @@ def search_overfetch(spark: SparkSession, questions: DataFrame, collection: Data
         "query_id", "document_id", F.col("type_order").alias("source"), "score", "k",
         F.lit(False).alias("is_backfill"))
     if backfill:
+        # The filtered candidates feed the result, the hit counts and the anti-join of the
+        # backfill; keep them once instead of scanning the collection three times.
+        hits = hits.persist()
         hits = hits.unionByName(_backfill(hits, filt, keys))
     return _rank(hits, _hit_order()).select("query_id", "rank", "document_id", "source", "score",
                                             "is_backfill")
@@ -403,8 +406,13 @@ def _backfill(hits: DataFrame, filt: DataFrame, keys: DataFrame) -> DataFrame:
         & (F.col("sentiment_filter").isNull()
            | F.coalesce(F.col("sentiment_key") == F.lower(F.col("sentiment_filter")), F.lit(False))))
     pool = pool.join(hits.select("query_id", "document_id"), ["query_id", "document_id"], "left_anti")
+    # A literal bound (the largest k of any request) lets Spark keep at most that many
+    # rows per request in each task before the shuffle, so a business holding a third of
+    # all reviews never arrives whole in one task.
+    k_max = filt.agg(F.max("k")).first()[0] or 0
     w = Window.partitionBy("query_id").orderBy("document_id")
-    top = pool.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= F.col("need"))
+    top = pool.withColumn("_n", F.row_number().over(w)) \
+        .where((F.col("_n") <= F.lit(int(k_max))) & (F.col("_n") <= F.col("need")))
     return top.select("query_id", "document_id", F.lit(2).alias("source"),
                       F.lit(BACKFILL_SCORE).alias("score"), "k", F.lit(True).alias("is_backfill"))
 

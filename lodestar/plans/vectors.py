@@ -92,8 +92,8 @@ def capped_index_build(spark: SparkSession, root: str, max_records: int | None =
                        out: str | None = None) -> DataFrame:
     """Capped collections: per collection the max_records smallest ids that have a vector."""
     base = out or work_path(spark, "capped")
-    stored = vectors.merge_shards(read_table(spark, root, "doc_vectors")) \
-        .where(F.col("embedding").isNotNull()).select("document_id", "embedding")
+    from lodestar.operators.search import vector_table
+    stored = vector_table(read_table(spark, root, "doc_vectors"))
     b, r = _collections(spark, root)
     parts = []
     for name, docs in (("business", b), ("review", r)):
