@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import chunking, documents, insights, quality
 from lodestar.session import work_path
-from lodestar.sources.tables import read_table, write_and_count, write_table
+from lodestar.sources.tables import read_table, replace_table, write_and_count
 
 log = logging.getLogger("lodestar.jobs")
 
@@ -58,13 +58,13 @@ def business_hours_features(spark: SparkSession, root: str) -> DataFrame:
 def business_chunks(spark: SparkSession, root: str, size: int = 1000, overlap: int = 200,
                     out: str | None = None) -> DataFrame:
     chunks = chunking.business_chunks(_gold_business(spark, root), size, overlap)
-    return write_table(chunks, out or work_path(spark, "business_chunks"))
+    return replace_table(chunks, out or work_path(spark, "business_chunks"))
 
 
 def review_chunks(spark: SparkSession, root: str, size: int = 1000, overlap: int = 200,
                   out: str | None = None) -> DataFrame:
     chunks = chunking.review_chunks(_gold_reviews(spark, root), size, overlap)
-    return write_table(chunks, out or work_path(spark, "review_chunks"))
+    return replace_table(chunks, out or work_path(spark, "review_chunks"))
 
 
 def chunk_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +118,7 @@ def latest_reviews(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 def all_business_dashboards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Precompute and store the dashboard of every listed business."""
     dash = insights.all_business_dashboards(_t(spark, root, "listings"), _gold_reviews(spark, root))
-    return write_table(dash, out or work_path(spark, "dashboards"), sort_within=["business_id"])
+    return replace_table(dash, out or work_path(spark, "dashboards"), sort_within=["business_id"])
 
 
 def chain_dashboards(spark: SparkSession, root: str) -> DataFrame:
@@ -159,8 +159,8 @@ def stored_review_count_drift(spark: SparkSession, root: str) -> DataFrame:
 def _split_valid(df: DataFrame, name: str, spark: SparkSession, out: str | None) -> DataFrame:
     base = out or work_path(spark, name)
     df = df.persist()
-    write_table(df.where("valid").drop("valid", "reason"), f"{base}/clean")
-    write_table(df.where("NOT valid"), f"{base}/quarantine")
+    replace_table(df.where("valid").drop("valid", "reason"), f"{base}/clean")
+    replace_table(df.where("NOT valid"), f"{base}/quarantine")
     return df
 
 
@@ -181,7 +181,7 @@ def silver_review_validation(spark: SparkSession, root: str, out: str | None = N
 def orphan_review_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     orphans = quality.orphan_reviews(_t(spark, root, "reviews"), _t(spark, root, "listings"))
     orphans = orphans.select("review_id", "business_id", "ingested_at")
-    return write_table(orphans, out or work_path(spark, "orphan_reviews"))
+    return replace_table(orphans, out or work_path(spark, "orphan_reviews"))
 
 
 def review_latest_versions(spark: SparkSession, root: str) -> DataFrame:

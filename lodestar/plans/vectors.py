@@ -14,7 +14,7 @@ from lodestar.operators import documents, vectors
 from lodestar.operators.embedding import HashingEncoder, embed_documents
 from lodestar.functions.vectors import l2_norm, unit
 from lodestar.session import work_path
-from lodestar.sources.tables import path_exists, read_table, write_table
+from lodestar.sources.tables import path_exists, read_table, replace_table
 
 VECTOR_COLUMNS = ["document_id", "business_id", "embedding", "encoder", "dimension"]
 
@@ -37,7 +37,7 @@ class CountMismatch(RuntimeError):
 
 
 def _write_checked(vecs: DataFrame, expected: DataFrame, path: str) -> DataFrame:
-    back = write_table(vecs, path, sort_within=["business_id"])
+    back = replace_table(vecs, path, sort_within=["business_id"])
     written, size = back.count(), expected.count()
     if written != size:
         raise CountMismatch(f"wrote {written} vectors for {size} documents at {path}")
@@ -85,7 +85,7 @@ def normalize_vectors(spark: SparkSession, root: str) -> DataFrame:
 def merge_vector_shards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge shard outputs into one vector per document and write the merged table."""
     merged = vectors.merge_shards(read_table(spark, root, "doc_vectors"))
-    return write_table(merged, out or work_path(spark, "merged_vectors"), sort_within=["document_id"])
+    return replace_table(merged, out or work_path(spark, "merged_vectors"), sort_within=["document_id"])
 
 
 def capped_index_build(spark: SparkSession, root: str, max_records: int | None = 50_000,
@@ -101,7 +101,7 @@ def capped_index_build(spark: SparkSession, root: str, max_records: int | None =
         kept = vectors.smallest_n(kept, "document_id", max_records)
         table = kept.select(F.lit(name).alias("collection"), "document_id", "business_id",
                             unit("embedding").alias("embedding"))
-        parts.append(write_table(table, f"{base}/{name}", sort_within=["business_id"]))
+        parts.append(replace_table(table, f"{base}/{name}", sort_within=["business_id"]))
     return parts[0].unionByName(parts[1])
 
 
@@ -121,7 +121,7 @@ def incremental_vector_refresh(spark: SparkSession, root: str, encoder=None,
         "document_id", F.lit(True).alias("reused"), F.col("_stored").alias("embedding"))
     fresh = embed_documents(j.where(F.col("_stored").isNull()), enc, keep=["document_id"]).select(
         "document_id", F.lit(False).alias("reused"), "embedding")
-    return write_table(reuse.unionByName(fresh), out or work_path(spark, "refreshed_vectors"))
+    return replace_table(reuse.unionByName(fresh), out or work_path(spark, "refreshed_vectors"))
 
 
 def resumable_embedding_build(spark: SparkSession, root: str, encoder=None, out: str | None = None,
@@ -186,7 +186,7 @@ def build_ivf_index(spark: SparkSession, vecs: DataFrame, nlist: int | None = No
     index = assigned.join(vecs.select("document_id", "embedding"), "document_id") \
         .select("document_id", F.when(off_sphere, F.lit(-1)).otherwise(F.col("cluster")).alias("cluster"),
                 "embedding")
-    index = write_table(index, out or work_path(spark, "ivf_index"), sort_within=["cluster"])
+    index = replace_table(index, out or work_path(spark, "ivf_index"), sort_within=["cluster"])
     sizes = {r.cluster: r.n for r in index.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
     return centroids, index, sizes
 

@@ -7,6 +7,8 @@ format throughout; each table is one folder (or file) of Parquet.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -106,13 +108,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 sort_within: list[str] | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write a Parquet table and return it read back from storage.
+    """Write a Parquet table to a new path and return it read back from storage.
 
-    ``sort_within`` orders rows inside each file so Parquet min/max statistics let
-    later filters on those columns skip row groups.
+    Existing data is never replaced here (use ``replace_table`` for a table that gets
+    rewritten). ``sort_within`` orders rows inside each file so Parquet min/max
+    statistics let later filters on those columns skip row groups.
     """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
@@ -124,8 +127,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_and_count(df: DataFrame, path: str, **kwargs) -> tuple[DataFrame, int]:
-    """Overwrite a table, read it back and report the number of rows written."""
-    back = write_table(df, path, **kwargs)
+    """Replace a table with a new snapshot, read it back and report the rows written."""
+    back = replace_table(df, path, **kwargs)
     return back, back.count()
 
 
@@ -143,8 +146,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
-    """Snapshot numbers of a versioned table that finished writing, ascending."""
+def _version_dirs(spark: SparkSession, base: str) -> list[tuple[int, str, bool]]:
+    """(number, folder name, committed) of every snapshot folder of a versioned table."""
     fs, hbase, jvm = _fs(spark, base)
     if not fs.exists(hbase):
         return []
@@ -152,21 +155,56 @@ def committed_versions(spark: SparkSession, base: str) -> list[int]:
     for st in fs.listStatus(hbase):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v="):
+            number = int(name[2:].split("-")[0])
             marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
+            out.append((number, name, bool(fs.exists(marker))))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, base: str) -> list[int]:
+    """Snapshot numbers of a versioned table that finished writing, ascending."""
+    return sorted({n for n, _, ok in _version_dirs(spark, base) if ok})
+
+
+def _committed_folder(spark: SparkSession, base: str, version: int) -> str | None:
+    for n, name, ok in _version_dirs(spark, base):
+        if n == version and ok:
+            return f"{base}/{name}"
+    return None
+
+
 def read_latest(spark: SparkSession, base: str, schema: T.StructType | str,
                 before: int | None = None) -> DataFrame:
     """The newest committed snapshot (older than ``before`` if given), or an empty table."""
     vs = [v for v in committed_versions(spark, base) if before is None or v < before]
     if not vs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{base}/v={vs[-1]}")
+    return spark.read.schema(schema).parquet(_committed_folder(spark, base, vs[-1]))
 
 
 def write_version(df: DataFrame, base: str, version: int, **kwargs) -> DataFrame:
-    """Write snapshot ``version`` (replacing an unfinished or replayed one)."""
-    return write_table(df, f"{base}/v={version}", **kwargs)
+    """Write snapshot ``version`` once.
+
+    A snapshot that is already committed (a replayed streaming batch, whose content is
+    the same) is kept as it is; an unfinished one from a failed attempt is left alone and
+    the new attempt is written beside it under a fresh name. Nothing is deleted.
+    """
+    spark = df.sparkSession
+    done = _committed_folder(spark, base, version)
+    if done is not None:
+        return spark.read.schema(df.schema).parquet(done)
+    taken = {name for _, name, _ in _version_dirs(spark, base)}
+    name = f"v={version}"
+    if name in taken:
+        name = f"v={version}-{uuid.uuid4().hex[:12]}"
+    return write_table(df, f"{base}/{name}", **kwargs)
+
+
+def replace_table(df: DataFrame, base: str, **kwargs) -> DataFrame:
+    """Make ``df`` the current content of the versioned table at ``base``.
+
+    The previous snapshots stay readable until the new one is committed, and nothing is
+    deleted; readers take the newest committed snapshot.
+    """
+    vs = committed_versions(df.sparkSession, base)
+    return write_version(df, base, (vs[-1] + 1) if vs else 0, **kwargs)
