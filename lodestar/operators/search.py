@@ -417,9 +417,25 @@ def _backfill(hits: DataFrame, filt: DataFrame, keys: DataFrame) -> DataFrame:
                       F.lit(BACKFILL_SCORE).alias("score"), "k", F.lit(True).alias("is_backfill"))
 
 
-def hydrate(hits: DataFrame, collection: DataFrame) -> DataFrame:
-    """Attach document metadata and text to ranked hits (a join on document_id)."""
+# Hits are broadcast to the collection scan when their count is provably at most this.
+MAX_BROADCAST_HITS = 2_000_000
+
+
+def hit_bound(routed: DataFrame) -> int:
+    """An upper bound on the number of hits: the sum of every request's k (one number)."""
+    return int(routed.agg(F.sum(F.greatest(F.col("k"), F.lit(0)))).first()[0] or 0)
+
+
+def hydrate(hits: DataFrame, collection: DataFrame, bound: int | None = None) -> DataFrame:
+    """Attach document metadata and text to ranked hits (a join on document_id).
+
+    When ``bound`` (a proven maximum number of hit rows) is small, the hits are broadcast
+    and the collection is scanned once without a shuffle; otherwise the planner chooses,
+    and only the hit rows' partitions of the collection meet them after a shuffle.
+    """
     meta = collection.select(*HIT_COLUMNS)
+    if bound is not None and bound <= MAX_BROADCAST_HITS:
+        return meta.join(F.broadcast(hits), "document_id", "inner")
     return hits.join(meta, "document_id", "inner")
 
 
@@ -465,7 +481,7 @@ def uniform_search(spark: SparkSession, questions: DataFrame, collection: DataFr
     kept = c.where(city_ok & stars_ok).select("query_id", "document_id", F.col("type_order").alias("source"),
                                               "score", "k")
     ranked = _rank(kept, _hit_order())
-    h = hydrate(ranked, collection)
+    h = hydrate(ranked, collection, hit_bound(routed))
     return h.select("query_id", F.col("rank").cast("int").alias("rank"), "document_id",
                     F.col("document_type").alias("type"), F.col("business_name").alias("name"), "city",
                     F.coalesce(F.col("rating"), F.lit(0.0)).alias("rating"),

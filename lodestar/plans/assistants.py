@@ -39,8 +39,9 @@ def _check_unique(requests: DataFrame) -> None:
 
 def _answer(spark, requests: DataFrame, collection: DataFrame, generator) -> DataFrame:
     """Over-fetching retrieval, context, prompt and answer for every request."""
-    ranked = search.search_overfetch(spark, requests, collection)
-    hits = search.hydrate(ranked, collection)
+    routed = search.route_requests(requests)
+    ranked = search.search_overfetch(spark, requests, collection, routed)
+    hits = search.hydrate(ranked, collection, search.hit_bound(routed))
     ctx = answering.assemble_context(requests, answering.context_blocks(hits))
     prompts = answering.build_prompts(requests, ctx)
     answers = answering.generate_answers(prompts, generator)
@@ -80,7 +81,9 @@ def resumable_answer_generation(spark: SparkSession, root: str, generator=None,
                                 store: str | None = None, stop_after: int | None = None) -> DataFrame:
     """Answers for every question, persisted by prompt hash so reruns never re-ask the model."""
     questions, collection = _setup(spark, root)
-    hits = search.hydrate(search.search_exact(spark, questions, collection), collection)
+    routed = search.route_requests(questions)
+    hits = search.hydrate(search.search_exact(spark, questions, collection, routed), collection,
+                          search.hit_bound(routed))
     ctx = answering.assemble_context(questions, answering.context_blocks(hits))
     prompts = answering.build_prompts(questions, ctx)
     return answering.generate_resumable(prompts, store or work_path(spark, "answer_store"), generator,

@@ -86,8 +86,9 @@ def _setup(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _hits(spark, questions, collection, routed=None) -> DataFrame:
+    routed = routed if routed is not None else search.route_requests(questions)
     ranked = search.search_exact(spark, questions, collection, routed)
-    return search.hydrate(ranked, collection)
+    return search.hydrate(ranked, collection, search.hit_bound(routed))
 
 
 # ---------------------------------------------------------------- retrieval
@@ -101,8 +102,10 @@ def retrieve_exact(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def retrieve_overfetch(spark: SparkSession, root: str) -> DataFrame:
     questions, collection = _setup(spark, root)
-    ranked = search.search_overfetch(spark, questions, collection)
-    return search.hydrate(ranked, collection).select(*search.RETRIEVE_COLUMNS, "is_backfill")
+    routed = search.route_requests(questions)
+    ranked = search.search_overfetch(spark, questions, collection, routed)
+    return search.hydrate(ranked, collection, search.hit_bound(routed)).select(
+        *search.RETRIEVE_COLUMNS, "is_backfill")
 
 
 def business_vector_search(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +129,7 @@ def business_scoped_review_search(spark: SparkSession, root: str, scoped_mult: i
     scoped = questions.where(F.col("business_id").isNotNull() & (F.col("business_id") != ""))
     routed = search.route_requests(scoped, collections=("review",))
     ranked = search.search_overfetch(spark, scoped, collection, routed, scoped_mult=scoped_mult)
-    return search.hydrate(ranked, collection).select(
+    return search.hydrate(ranked, collection, search.hit_bound(routed)).select(
         "query_id", "rank", "document_id", "business_id", F.col("rating").alias("stars"),
         "sentiment", "review_date", "score", "is_backfill")
 

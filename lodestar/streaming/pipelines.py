@@ -157,8 +157,9 @@ def start_question_retrieval(questions: DataFrame, collection: DataFrame, table:
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ranked = search.search_exact(spark, batch, collection)
-        hits = search.hydrate(ranked, collection).select(*HIT_STREAM_COLUMNS)
+        routed = search.route_requests(batch)
+        ranked = search.search_exact(spark, batch, collection, routed)
+        hits = search.hydrate(ranked, collection, search.hit_bound(routed)).select(*HIT_STREAM_COLUMNS)
         write_version(hits, table, batch_id)
 
     w = questions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(answer)
