@@ -1,5 +1,10 @@
-SELECT business_name, arg_min(business_id, business_id) AS business_id, arg_min(city, business_id) AS city,
-       arg_min(state, business_id) AS state, arg_min(primary_category, business_id) AS primary_category,
-       arg_min(business_rating, business_id) AS business_rating, arg_min(review_count, business_id) AS review_count,
-       arg_min(is_open, business_id) AS is_open, count(DISTINCT business_id) AS locations
-FROM gold_business WHERE business_name IS NOT NULL GROUP BY business_name
+, counts AS (
+  SELECT business_name, count(DISTINCT business_id) AS locations FROM gold_business
+  WHERE business_name IS NOT NULL GROUP BY business_name
+), first_row AS (
+  SELECT * FROM gold_business WHERE business_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY business_name ORDER BY business_id) = 1
+)
+SELECT f.business_name, f.business_id, f.city, f.state, f.primary_category, f.business_rating, f.review_count,
+       f.is_open, c.locations
+FROM first_row f JOIN counts c USING (business_name)

@@ -1,4 +1,7 @@
-SELECT review_id, arg_max(business_id, ingested_at) AS business_id, arg_max(user_id, ingested_at) AS user_id,
-       arg_max(date, ingested_at) AS date, arg_max(stars, ingested_at) AS stars, arg_max(text, ingested_at) AS text,
-       max(ingested_at) AS ingested_at, count(DISTINCT ingested_at) AS versions, count(*) AS copies
-FROM reviews GROUP BY review_id
+, counts AS (
+  SELECT review_id, count(DISTINCT ingested_at) AS versions, count(*) AS copies FROM reviews GROUP BY review_id
+), newest AS (
+  SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1
+)
+SELECT n.review_id, n.business_id, n.user_id, n.date, n.stars, n.text, n.ingested_at, c.versions, c.copies
+FROM newest n JOIN counts c USING (review_id)
