@@ -7,7 +7,6 @@ over tasks in Arrow batches and a failing call becomes an ``error`` value on its
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import time
@@ -28,7 +27,6 @@ SYSTEM_PROMPT = (
     "the question: customer reviews and business profiles. Do not use outside knowledge. "
     "Cite the evidence you rely on. If the evidence is missing or too thin to answer, say "
     "so plainly instead of guessing.")
-MESSAGE_TYPE = "array<struct<role:string,content:string>>"
 
 Generator = Callable[[list, float, int], str]
 
@@ -166,11 +164,6 @@ def generate_answers(prompts: DataFrame, generator: Generator | None = None,
     return src.mapInPandas(run, f"{key} {key_type}, answer string, error string")
 
 
-def message_hash_py(messages: list) -> str:
-    """Python form of ``prompt_hash`` for checks on small rows."""
-    return hashlib.sha256(json.dumps(messages, separators=(",", ":")).encode()).hexdigest()
-
-
 def evidence_rows(hits: DataFrame, width: int = 300, separator: str = " ",
                   max_rows: int | None = None) -> DataFrame:
     """Display rows of hits: name, place, rating, sentiment, score and an excerpt."""

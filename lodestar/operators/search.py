@@ -252,11 +252,11 @@ def _kernel(bc, apply_filters: bool, ntypes: int, max_rows: int = 8192):
     return run
 
 
-def _block_payload(block: pa.Table, dim_hint: int | None, ntypes: int) -> dict:
+def _block_payload(block: pa.Table, ntypes: int) -> dict:
     qids = block.column("query_id").to_numpy()
     vec = block.column("query_vector").combine_chunks()
     lens = np.diff(vec.offsets.to_numpy()) if len(vec) else np.zeros(0, np.int64)
-    dim = int(lens.max()) if len(lens) else (dim_hint or 1)
+    dim = int(lens.max()) if len(lens) else 1
     Q = _matrix(vec, dim)
     lims = np.stack([block.column(f"lim{t}").to_numpy(zero_copy_only=False).astype(np.int64)
                      for t in range(ntypes)], axis=1)
@@ -294,7 +294,7 @@ def score_candidates(spark: SparkSession, plan: DataFrame, keys: DataFrame, appl
         table = blk.toArrow()
         if table.num_rows == 0:
             continue
-        bc = spark.sparkContext.broadcast(_block_payload(table, None, ntypes))
+        bc = spark.sparkContext.broadcast(_block_payload(table, ntypes))
         parts.append(keys.mapInArrow(_kernel(bc, apply_filters, ntypes), CANDIDATE_SCHEMA))
     if not parts:
         return spark.createDataFrame([], CANDIDATE_SCHEMA + ", rn int")

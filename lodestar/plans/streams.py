@@ -7,7 +7,6 @@ become new micro-batches of the same query on the next run from the same checkpo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodestar.plans.retrieval import load_collections, stored_collections
 from lodestar.session import work_path

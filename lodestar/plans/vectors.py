@@ -16,9 +16,6 @@ from lodestar.functions.vectors import l2_norm, unit
 from lodestar.session import work_path
 from lodestar.sources.tables import path_exists, read_table, replace_table
 
-VECTOR_COLUMNS = ["document_id", "business_id", "embedding", "encoder", "dimension"]
-
-
 def _collections(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     listings = read_table(spark, root, "listings")
     reviews = read_table(spark, root, "reviews")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.operators import answering, chat, clusters, documents, insights, quality, search
+from lodestar.operators import chat, clusters, documents, insights, quality, search
 from lodestar.operators.embedding import HashingEncoder, embed_documents
 from lodestar.plans import assistants, vectors
 from lodestar.sources.tables import read_latest, read_table
