@@ -285,13 +285,17 @@ def score_candidates(spark: SparkSession, plan: DataFrame, keys: DataFrame, appl
     ship_package(spark)
     lims = [F.col(f"lim{t}") for t in range(ntypes)]
     plan = plan.select(*cols).where((F.greatest(*lims) if ntypes > 1 else lims[0]) > 0)
-    n = plan.count()
-    n_blocks = max(1, -(-n // block_size))
+    # One job fetches the requests when they fit in one block; larger tables are counted
+    # and split into hash blocks, each fetched (bounded) and broadcast on its own.
+    first = plan.limit(block_size + 1).toArrow()
+    if first.num_rows <= block_size:
+        tables = [first]
+    else:
+        n_blocks = -(-plan.count() // block_size)
+        tables = (plan.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == i).toArrow()
+                  for i in range(n_blocks))
     parts = []
-    for i in range(n_blocks):
-        blk = plan if n_blocks == 1 else plan.where(
-            F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == i)
-        table = blk.toArrow()
+    for table in tables:
         if table.num_rows == 0:
             continue
         bc = spark.sparkContext.broadcast(_block_payload(table, ntypes))

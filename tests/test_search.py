@@ -103,3 +103,14 @@ def test_exact_topk_matches_brute_force(spark, root):
             d, sc = got[(r.query_id, rank)]
             assert d == ids[i] and sc == pytest.approx(s[i], abs=1e-9)
         assert (r.query_id, k + 1) not in got
+
+
+def test_request_blocks_do_not_change_results(spark, collection):
+    q = handmade.questions_df(spark, REQUESTS)
+    one = search.search_exact(spark, q, collection).collect()
+    many = search.search_exact(spark, q, collection, block_size=2).collect()
+    assert sorted(one) == sorted(many)
+    wide = search.search_overfetch(spark, q, collection, business_mult=1, review_mult=1, scoped_mult=1,
+                                   block_size=2).collect()
+    base = search.search_overfetch(spark, q, collection, business_mult=1, review_mult=1, scoped_mult=1).collect()
+    assert sorted(wide) == sorted(base)
