@@ -59,10 +59,10 @@ _BUILT: dict[tuple, dict[str, str]] = {}
 
 def _input_stamp(spark: SparkSession, root: str) -> tuple:
     """Modification times of the tables a collection is built from."""
-    from lodestar.sources.tables import _fs, table_path
+    from lodestar.sources.tables import file_system, table_path
     out = []
     for name in ("listings", "reviews", "doc_vectors"):
-        fs, path, _ = _fs(spark, table_path(root, name))
+        fs, path, _ = file_system(spark, table_path(root, name))
         out.append(fs.getFileStatus(path).getModificationTime() if fs.exists(path) else None)
     return tuple(out)
 

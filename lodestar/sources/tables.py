@@ -140,7 +140,8 @@ def write_and_count(df: DataFrame, path: str, **kwargs) -> tuple[DataFrame, int]
 # next snapshot from the current one, and rewriting a snapshot number (a replayed
 # streaming batch) reproduces the same content.
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """(Hadoop file system, Hadoop path, JVM view) for a path, whatever its scheme."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
@@ -148,7 +149,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _version_dirs(spark: SparkSession, base: str) -> list[tuple[int, str, bool]]:
     """(number, folder name, committed) of every snapshot folder of a versioned table."""
-    fs, hbase, jvm = _fs(spark, base)
+    fs, hbase, jvm = file_system(spark, base)
     if not fs.exists(hbase):
         return []
     out = []

@@ -8,8 +8,6 @@ is replayed after a failure rewrites the same snapshot instead of adding rows tw
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from lodestar.operators import documents, search
 from lodestar.operators.embedding import HashingEncoder, embed_documents
 from lodestar.session import ship_package
-from lodestar.sources.tables import SCHEMAS, read_latest, write_version
+from lodestar.sources.tables import SCHEMAS, file_system, read_latest, write_version
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -31,7 +29,8 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: i
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    fs, hpath, _ = file_system(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
 
