@@ -37,7 +37,9 @@ def review_checks() -> Column:
     return _first_failure([
         ("missing_id", rid.isNull() | (rid == "") | bid.isNull() | (bid == "")),
         ("bad_stars", _bad_stars("stars")),
-        ("future_date", F.col("date") > F.to_date(F.col("ingested_at"))),
+        # The UTC calendar day of the arrival time, whatever the session time zone.
+        ("future_date", F.col("date") > F.date_from_unix_date(
+            F.floor(F.unix_seconds(F.col("ingested_at")) / F.lit(86400)).cast("int"))),
     ])
 
 
@@ -92,7 +94,8 @@ def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFram
 
     The sketch is merged map-side, so the heaviest business costs one sketch per task.
     With ``rsd=0.01`` the relative standard deviation is 1%, keeping estimates well inside
-    5% of the exact count; HLL++ is exact-by-construction for tiny sets.
+    5% of the exact count; small sets fall in the sketch's linear-counting range, where
+    estimates are within one of the exact count in practice (checked in the tests).
     """
     return reviews.groupBy("business_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("reviewers"))
