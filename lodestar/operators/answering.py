@@ -161,6 +161,12 @@ def generate_answers(prompts: DataFrame, generator: Generator | None = None,
             yield pd.DataFrame({key: pdf[key], "answer": answers, "error": errors})
 
     src = prompts.select(key, F.to_json("messages").alias("_m"))
+    # Model calls wait on a model server, not on the CPU; spread the prompts over every
+    # core so calls run in parallel even when the prompt table is small (an explicit
+    # partition count is not merged away by adaptive coalescing).
+    spark = prompts.sparkSession
+    src = src.repartition(max(spark.sparkContext.defaultParallelism,
+                              int(spark.conf.get("spark.sql.shuffle.partitions", "1")), 1))
     return src.mapInPandas(run, f"{key} {key_type}, answer string, error string")
 
 
