@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import answering, chat, search
 from lodestar.operators.embedding import HashingEncoder, embed_documents
-from lodestar.plans.retrieval import _setup, load_collections, stored_collections
+from lodestar.plans.retrieval import load_collections, questions_and_collection, stored_collections
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table
 
@@ -80,7 +80,7 @@ def owner_copilot_answers(spark: SparkSession, root: str, encoder=None, generato
 def resumable_answer_generation(spark: SparkSession, root: str, generator=None,
                                 store: str | None = None, stop_after: int | None = None) -> DataFrame:
     """Answers for every question, persisted by prompt hash so reruns never re-ask the model."""
-    questions, collection = _setup(spark, root)
+    questions, collection = questions_and_collection(spark, root)
     routed = search.route_requests(questions)
     hits = search.hydrate(search.search_exact(spark, questions, collection, routed), collection,
                           search.hit_bound(routed))

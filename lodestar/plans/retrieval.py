@@ -79,7 +79,8 @@ def stored_collections(spark: SparkSession, root: str) -> dict[str, str]:
     return _BUILT[key]
 
 
-def _setup(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def questions_and_collection(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The request table and the stored searchable collection of a data folder."""
     questions = read_table(spark, root, "questions")
     collection = load_collections(spark, stored_collections(spark, root))
     return questions, collection
@@ -95,13 +96,13 @@ def _hits(spark, questions, collection, routed=None) -> DataFrame:
 
 def retrieve_exact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Filtered exact top-k for every request; the hits table is written and read back."""
-    questions, collection = _setup(spark, root)
+    questions, collection = questions_and_collection(spark, root)
     hits = _hits(spark, questions, collection).select(*search.RETRIEVE_COLUMNS)
     return replace_table(hits, out or work_path(spark, "hits"))
 
 
 def retrieve_overfetch(spark: SparkSession, root: str) -> DataFrame:
-    questions, collection = _setup(spark, root)
+    questions, collection = questions_and_collection(spark, root)
     routed = search.route_requests(questions)
     ranked = search.search_overfetch(spark, questions, collection, routed)
     return search.hydrate(ranked, collection, search.hit_bound(routed)).select(
@@ -109,7 +110,7 @@ def retrieve_overfetch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_vector_search(spark: SparkSession, root: str) -> DataFrame:
-    questions, collection = _setup(spark, root)
+    questions, collection = questions_and_collection(spark, root)
     routed = search.route_requests(questions, collections=("business",))
     return _hits(spark, questions, collection, routed).select(
         "query_id", "rank", "document_id", "business_id", "business_name", "city", "state",
@@ -117,7 +118,7 @@ def business_vector_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_vector_search(spark: SparkSession, root: str) -> DataFrame:
-    questions, collection = _setup(spark, root)
+    questions, collection = questions_and_collection(spark, root)
     routed = search.route_requests(questions, collections=("review",))
     return _hits(spark, questions, collection, routed).select(
         "query_id", "rank", "document_id", "review_id", "business_id", "business_name", "city",
@@ -125,7 +126,7 @@ def review_vector_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_scoped_review_search(spark: SparkSession, root: str, scoped_mult: int = 500) -> DataFrame:
-    questions, collection = _setup(spark, root)
+    questions, collection = questions_and_collection(spark, root)
     scoped = questions.where(F.col("business_id").isNotNull() & (F.col("business_id") != ""))
     routed = search.route_requests(scoped, collections=("review",))
     ranked = search.search_overfetch(spark, scoped, collection, routed, scoped_mult=scoped_mult)
@@ -135,7 +136,7 @@ def business_scoped_review_search(spark: SparkSession, root: str, scoped_mult: i
 
 
 def uniform_search(spark: SparkSession, root: str) -> DataFrame:
-    questions, collection = _setup(spark, root)
+    questions, collection = questions_and_collection(spark, root)
     return search.uniform_search(spark, questions, collection)
 
 
@@ -151,7 +152,7 @@ def question_routing(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- evidence and prompts
 
 def _exact_hits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    questions, collection = _setup(spark, root)
+    questions, collection = questions_and_collection(spark, root)
     return questions, _hits(spark, questions, collection)
 
 
@@ -189,7 +190,7 @@ def evidence_rows(spark: SparkSession, root: str, width: int = 300, separator: s
 
 def city_review_contexts(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """For each question naming a city: its k best reviews in that city as one context."""
-    questions, collection = _setup(spark, root)
+    questions, collection = questions_and_collection(spark, root)
     q = questions.where(F.col("city").isNotNull() & (F.col("city") != ""))
     routed = search.route_requests(q.withColumn("top_k", F.lit(k)), collections=("review",)) \
         .withColumn("min_stars_filter", F.lit(None).cast("double")) \
@@ -201,7 +202,7 @@ def city_review_contexts(spark: SparkSession, root: str, k: int = 5) -> DataFram
 
 def answer_questions(spark: SparkSession, root: str, generator=None, out: str | None = None) -> DataFrame:
     """Retrieve, build context, generate; store answers with their sources."""
-    questions, collection = _setup(spark, root)
+    questions, collection = questions_and_collection(spark, root)
     routed = search.route_requests(questions, null_doc_type="review")
     hits = _hits(spark, questions, collection, routed).persist()
     ctx = answering.assemble_context(questions, answering.context_blocks(hits))
