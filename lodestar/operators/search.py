@@ -267,8 +267,7 @@ def _block_payload(block: pa.Table, ntypes: int) -> dict:
     mins = np.array([np.nan if v is None else v for v in block.column("min_stars_filter").to_pylist()],
                     dtype=np.float64)
     return {"qids": qids, "Q": Q, "limits": lims, "allowed": lims > 0,
-            "city": [None if v is None else v.lower() for v in strs("city_filter")],
-            "sentiment": [None if v is None else v.lower() for v in strs("sentiment_filter")],
+            "city": strs("city_filter"), "sentiment": strs("sentiment_filter"),
             "business": strs("business_filter"), "min_stars": mins}
 
 
@@ -284,7 +283,10 @@ def score_candidates(spark: SparkSession, plan: DataFrame, keys: DataFrame, appl
             + ["city_filter", "min_stars_filter", "sentiment_filter", "business_filter"])
     ship_package(spark)
     lims = [F.col(f"lim{t}") for t in range(ntypes)]
-    plan = plan.select(*cols).where((F.greatest(*lims) if ntypes > 1 else lims[0]) > 0)
+    # Text filters are lower-cased here, by the same function as the document keys.
+    plan = plan.select(*cols).where((F.greatest(*lims) if ntypes > 1 else lims[0]) > 0) \
+        .withColumn("city_filter", F.lower("city_filter")) \
+        .withColumn("sentiment_filter", F.lower("sentiment_filter"))
     # One job fetches the requests when they fit in one block; larger tables are counted
     # and split into hash blocks, each fetched (bounded) and broadcast on its own.
     first = plan.limit(block_size + 1).toArrow()
@@ -305,6 +307,9 @@ def score_candidates(spark: SparkSession, plan: DataFrame, keys: DataFrame, appl
     cands = parts[0]
     for p in parts[1:]:
         cands = cands.unionByName(p)
+    # Partition the (few) candidates by request once: the per-collection ranking here and
+    # the per-request merge that follows both reuse this partitioning.
+    cands = cands.repartition("query_id")
     w = Window.partitionBy("query_id", "type_order").orderBy(F.col("score").desc(), F.col("document_id"))
     return cands.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.col("lim"))
 
