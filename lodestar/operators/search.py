@@ -167,12 +167,33 @@ def _select(S: np.ndarray, lim: np.ndarray):
     return np.nonzero(keep)
 
 
-def _kernel(bc, apply_filters: bool, ntypes: int, max_rows: int = 8192):
-    """Build the per-partition scoring function for ``mapInArrow``."""
+CANDIDATE_FIELDS = ("qi", "doc", "t", "s", "biz", "city", "rating", "sent")
+
+
+def _reduce(cat: dict, limits: np.ndarray, ntypes: int) -> dict:
+    """Keep the top-``limit`` candidates of every (request, collection), ties by document id."""
+    _, doc_rank = np.unique(cat["doc"].astype(str), return_inverse=True)
+    order = np.lexsort((doc_rank, -cat["s"], cat["t"], cat["qi"]))
+    qi, t = cat["qi"][order], cat["t"][order]
+    g = qi * ntypes + t
+    first = np.r_[True, g[1:] != g[:-1]]
+    pos = np.arange(len(g)) - np.maximum.accumulate(np.where(first, np.arange(len(g)), 0))
+    keep = order[pos < limits[qi, t]]
+    return {k: v[keep] for k, v in cat.items()}
+
+
+def _kernel(bc, apply_filters: bool, ntypes: int, max_rows: int = 8192, min_budget: int = 100_000):
+    """Build the per-partition scoring function for ``mapInArrow``.
+
+    Candidates are buffered per task and cut back to each request's limit whenever the
+    buffer outgrows a few times the total of the limits, so task memory is bounded by
+    the limits, not by the size of the partition.
+    """
 
     def run(batches):
         p = bc.value
         qids, Qm, allowed, limits = p["qids"], p["Q"], p["allowed"], p["limits"]
+        budget = max(4 * int(limits.sum()), min_budget)
         dim = Qm.shape[1]
         city_t = {v: i for i, v in enumerate(sorted({c for c in p["city"] if c is not None}))}
         sent_t = {v: i for i, v in enumerate(sorted({c for c in p["sentiment"] if c is not None}))}
@@ -181,7 +202,9 @@ def _kernel(bc, apply_filters: bool, ntypes: int, max_rows: int = 8192):
         q_sent = np.array([-2 if c is None else sent_t[c] for c in p["sentiment"]], dtype=np.int64)
         q_biz = np.array([-2 if c is None else biz_t[c] for c in p["business"]], dtype=np.int64)
         q_min = p["min_stars"]
-        out = {k: [] for k in ("qi", "doc", "t", "s", "biz", "city", "rating", "sent")}
+        kept = None
+        out = {k: [] for k in CANDIDATE_FIELDS}
+        buffered = 0
         for rb in batches:
             for start in range(0, rb.num_rows, max_rows):
                 b = rb.slice(start, max_rows)
@@ -216,37 +239,33 @@ def _kernel(bc, apply_filters: bool, ntypes: int, max_rows: int = 8192):
                     if len(qi) == 0:
                         continue
                     idx = cols[ci]
-                    out["qi"].append(qi)
-                    out["doc"].append(docids[idx])
-                    out["t"].append(np.full(len(qi), t, dtype=np.int64))
-                    out["s"].append(St[qi, ci])
-                    out["biz"].append(biz[idx])
-                    out["city"].append(city[idx])
-                    out["rating"].append(rating[idx])
-                    out["sent"].append(sent[idx])
-        if not out["qi"]:
+                    for k, v in zip(CANDIDATE_FIELDS, (qi, docids[idx], np.full(len(qi), t, dtype=np.int64),
+                                                      St[qi, ci], biz[idx], city[idx], rating[idx], sent[idx])):
+                        out[k].append(v)
+                    buffered += len(qi)
+                if buffered > budget:
+                    parts = [kept] if kept is not None else []
+                    cat = {k: np.concatenate([x[k] for x in parts] + out[k]) for k in CANDIDATE_FIELDS}
+                    kept = _reduce(cat, limits, ntypes)
+                    out = {k: [] for k in CANDIDATE_FIELDS}
+                    buffered = len(kept["qi"])
+        parts = [kept] if kept is not None else []
+        if not out["qi"] and not parts:
             return
-        cat = {k: np.concatenate(v) for k, v in out.items()}
-        _, doc_rank = np.unique(cat["doc"].astype(str), return_inverse=True)
-        order = np.lexsort((doc_rank, -cat["s"], cat["t"], cat["qi"]))
-        qi, t = cat["qi"][order], cat["t"][order]
-        g = qi * ntypes + t
-        first = np.r_[True, g[1:] != g[:-1]]
-        pos = np.arange(len(g)) - np.maximum.accumulate(np.where(first, np.arange(len(g)), 0))
-        lim = limits[qi, t]
-        keep = order[pos < lim]
+        cat = {k: np.concatenate([x[k] for x in parts] + out[k]) for k in CANDIDATE_FIELDS}
+        cat = _reduce(cat, limits, ntypes)
         yield pa.RecordBatch.from_pydict({
-            "query_id": pa.array(qids[cat["qi"][keep]], pa.int64()),
-            "document_id": pa.array(cat["doc"][keep], pa.string()),
-            "type_order": pa.array(cat["t"][keep], pa.int32()),
-            "score": pa.array(cat["s"][keep], pa.float64()),
-            "lim": pa.array(limits[cat["qi"][keep], cat["t"][keep]], pa.int32()),
-            "business_id": pa.array(cat["biz"][keep], pa.string()),
-            "city_key": pa.array(cat["city"][keep], pa.string()),
+            "query_id": pa.array(qids[cat["qi"]], pa.int64()),
+            "document_id": pa.array(cat["doc"], pa.string()),
+            "type_order": pa.array(cat["t"], pa.int32()),
+            "score": pa.array(cat["s"], pa.float64()),
+            "lim": pa.array(limits[cat["qi"], cat["t"]], pa.int32()),
+            "business_id": pa.array(cat["biz"], pa.string()),
+            "city_key": pa.array(cat["city"], pa.string()),
             # A missing rating travels as NaN inside the kernel; it leaves as NULL so no
             # later comparison can treat it as a number.
-            "rating": pa.array(cat["rating"][keep], pa.float64(), mask=np.isnan(cat["rating"][keep])),
-            "sentiment_key": pa.array(cat["sent"][keep], pa.string()),
+            "rating": pa.array(cat["rating"], pa.float64(), mask=np.isnan(cat["rating"])),
+            "sentiment_key": pa.array(cat["sent"], pa.string()),
         })
 
     return run

@@ -114,3 +114,38 @@ def test_request_blocks_do_not_change_results(spark, collection):
                                    block_size=2).collect()
     base = search.search_overfetch(spark, q, collection, business_mult=1, review_mult=1, scoped_mult=1).collect()
     assert sorted(wide) == sorted(base)
+
+
+def test_kernel_buffer_reduction_is_exact():
+    """The per-task kernel gives the exact top-k even when it cuts its buffer often."""
+    import numpy as np
+    import pyarrow as pa
+
+    class Held:  # stands in for a broadcast variable
+        def __init__(self, value):
+            self.value = value
+
+    rng = np.random.default_rng(0)
+    n, d = 3000, 8
+    X = rng.normal(size=(n, d)).astype(np.float32)
+    ids = np.array([f"d{i:05d}" for i in range(n)], dtype=object)
+    Q = rng.normal(size=(3, d))
+    limits = np.array([[5], [7], [1]])
+    payload = {"qids": np.array([1, 2, 3]), "Q": Q, "allowed": limits > 0, "limits": limits,
+               "city": [None] * 3, "sentiment": [None] * 3, "business": [None] * 3,
+               "min_stars": np.full(3, np.nan)}
+
+    def batch(i):
+        m = len(ids[i:i + 100])
+        return pa.RecordBatch.from_pydict({
+            "document_id": ids[i:i + 100], "type_order": np.zeros(m, np.int32),
+            "business_id": [None] * m, "city_key": [None] * m, "rating": np.full(m, np.nan),
+            "sentiment_key": [None] * m, "embedding": pa.array(list(X[i:i + 100]), pa.list_(pa.float32()))})
+
+    run = search._kernel(Held(payload), False, 1, max_rows=50, min_budget=1)
+    out = list(run(iter(batch(i) for i in range(0, n, 100))))[0].to_pydict()
+    scores = np.round(Q @ X.astype(np.float64).T, 6)
+    for qi, q in enumerate([1, 2, 3]):
+        want = sorted(range(n), key=lambda j: (-scores[qi, j], ids[j]))[:limits[qi, 0]]
+        got = [doc for qq, doc in zip(out["query_id"], out["document_id"]) if qq == q]
+        assert sorted(got) == sorted(ids[want])
