@@ -186,8 +186,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                                                  ["doc_id", "copy", "anchor", "content", "first", "last"])
 
     runs = saved(map_batches(docs, anchors, "doc_id bigint, copy int, " + _FOUND))
-    again = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"),
-                                       F.max("content").alias("high")).where("n > 1")
+    # Saved, so that the join below deals both sides anew and can split a frequent anchor.
+    again = saved(runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"),
+                                             F.max("content").alias("high")).where("n > 1"))
     known = saved(runs.join(again.select("anchor", (F.col("low") == F.col("high")).alias("alike")), "anchor"))
     mixed = known.where("NOT alike").drop("alike")
     kinds = saved(mixed.groupBy("anchor", "content").agg(

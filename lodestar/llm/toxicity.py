@@ -26,19 +26,22 @@ TOXIC = 0.3             # lowest score predicted as toxic
 STEMS = range(3, 9)     # letters of a word start that can be a term
 PIECE = 1 << 20         # characters of a text folded at a time
 
-# Characters that look like a Latin letter or stand for one; l, 1, ! and | all count as i.
+# Characters that look like a Latin letter or stand for one; l and 1 both count as i.
 _FOLDS = {
-    "a": "4@аα", "b": "8вβ", "c": "сϲ", "e": "3еε", "h": "н", "i": "1!|lіι", "k": "кκ", "m": "м",
-    "o": "0оοσ", "p": "рρ", "s": "5$ѕ", "t": "7тτ", "u": "υ", "x": "хχ", "y": "уγ",
+    "a": "4аα", "b": "8вβ", "c": "сϲ", "e": "3еε", "h": "н", "i": "1lіι", "k": "кκ", "m": "м",
+    "o": "0оοσ", "p": "рρ", "s": "5ѕ", "t": "7тτ", "u": "υ", "x": "хχ", "y": "уγ",
 }
 _FOLD = str.maketrans({**{chr(0xFF41 + i): "i" if i == 11 else chr(97 + i) for i in range(26)},
                        **{c: letter for letter, others in _FOLDS.items() for c in others}})
+# Marks that stand for a letter do so only inside a word; behind one they are decoration.
+_MARKS = {"!": "i", "|": "i", "@": "a", "$": "s"}
+_INSIDE = re.compile(r"(?<=\w)[!|@$](?=\w)")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def fold(text: str) -> str:
     """Lower-case a text and fold its disguised letters; the length may change by lower-casing only."""
-    return text.lower().translate(_FOLD)
+    return _INSIDE.sub(lambda mark: _MARKS[mark[0]], text.lower()).translate(_FOLD)
 
 
 @dataclass
