@@ -107,7 +107,9 @@ _EVIDENCE = re.compile(r"EVIDENCE:\n(.*)", re.S)
 
 
 def extractive_generator(messages: list, temperature: float, max_tokens: int) -> str:
-    """Deterministic model-free answer: the opening of the best-ranked evidence.
+    """Deterministic model-free answer: the openings of all evidence, best first.
+
+    Each piece gets an equal share of ``max_tokens`` words.
 
     Used when no language model is supplied; it answers only from the evidence and says
     so when there is none.
@@ -117,12 +119,14 @@ def extractive_generator(messages: list, temperature: float, max_tokens: int) ->
     evidence = found.group(1) if found else ""
     if not evidence or evidence.strip() == NO_EVIDENCE:
         return "The evidence is too thin to answer this question."
-    first = evidence.split(DIVIDER)[0]
-    lines = first.split("\n")
-    head = lines[0]
-    body = " ".join(x for x in lines[lines.index("") + 2:] if x) if "" in lines else first
-    words = body.split()[:max_tokens]
-    return f"According to {head.title()}: {' '.join(words)}"
+    blocks = evidence.split(DIVIDER)
+    parts = []
+    for block in blocks:
+        lines = block.strip("\n").split("\n")
+        body = " ".join(x for x in lines[lines.index("") + 2:] if x) if "" in lines else block
+        words = body.split()[:max(1, max_tokens // len(blocks))]
+        parts.append(f"According to {lines[0].title()}: {' '.join(words)}")
+    return "\n".join(parts)
 
 
 def _call(generator: Generator, messages: list, temperature: float, max_tokens: int,

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.text import label, like_literal, strip_ws
+from lodestar.functions.text import label, like_literal, nan_to_null, strip_ws
+from lodestar.operators.documents import sentiment_of
 
 FEED_ITEM = "struct<stars:double,review_date:date,document_text:string>"
 
@@ -36,6 +37,32 @@ def business_kpis(gold_reviews: DataFrame) -> DataFrame:
     return kpis_by(gold_reviews, "business_id")
 
 
+def review_kpis(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+    """KPIs per business_id straight from the raw tables.
+
+    Reviews are aggregated before they meet the listings, so partial sums leave the map
+    tasks. A review counts once for each listing row of its business, as in gold reviews.
+    """
+    stars = nan_to_null("stars")
+    kpis = business_kpis(reviews.select("business_id", stars.alias("stars"), sentiment_of(stars).alias("sentiment")))
+    copies = listings.groupBy("business_id").agg(F.count(F.lit(1)).alias("copies"))
+    times = F.coalesce("copies", F.lit(1))
+    counts = ("total_reviews", "pos_cnt", "neu_cnt", "neg_cnt")
+    return kpis.join(copies, "business_id", "left").select(
+        *[(F.col(c) * times).alias(c) if c in counts else c for c in kpis.columns])
+
+
+def newest_candidates(reviews: DataFrame, n: int, sentiment: str | None = None) -> DataFrame:
+    """Raw reviews that can be among the ``n`` newest of their business, ties included.
+
+    The cut needs no listing columns, so it runs in the map tasks before any join.
+    """
+    if sentiment is not None:
+        reviews = reviews.where(sentiment_of(nan_to_null("stars")) == sentiment)
+    w = Window.partitionBy("business_id").orderBy(F.col("date").desc_nulls_last(), "review_id")
+    return reviews.withColumn("_place", F.rank().over(w)).where(F.col("_place") <= F.lit(n)).drop("_place")
+
+
 def business_kpis_by_name(gold_reviews: DataFrame) -> DataFrame:
     """KPIs per exact non-NULL business name, pooling a chain's locations."""
     return kpis_by(gold_reviews.where(F.col("business_name").isNotNull()), "business_name")

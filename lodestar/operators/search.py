@@ -136,7 +136,10 @@ def _codes(values, table: dict) -> np.ndarray:
 
 
 def _matrix(arr: pa.ListArray, dim: int) -> np.ndarray:
-    """Dense float64 matrix from a list<float> column, padded or cut to ``dim`` components."""
+    """Dense float64 matrix from a list<float> column, of vectors with ``dim`` components.
+
+    A null vector counts as zeros; one of another length is an error.
+    """
     n = len(arr)
     if n == 0:
         return np.zeros((0, dim))
@@ -148,10 +151,10 @@ def _matrix(arr: pa.ListArray, dim: int) -> np.ndarray:
     values = arr.flatten().fill_null(0.0).to_numpy(zero_copy_only=False).astype(np.float64)
     if np.all(lengths == dim):
         return values.reshape(n, dim)
+    if not np.all((lengths == dim) | (lengths == 0)):
+        raise ValueError(f"vectors must have {dim} components, found {sorted(set(lengths.tolist()))}")
     out = np.zeros((n, dim))
-    for i in range(n):
-        m = min(lengths[i], dim)
-        out[i, :m] = values[offsets[i]:offsets[i] + m]
+    out[lengths == dim] = values.reshape(-1, dim)
     return out
 
 
@@ -445,26 +448,12 @@ def _backfill(hits: DataFrame, filt: DataFrame, keys: DataFrame) -> DataFrame:
                       F.lit(BACKFILL_SCORE).alias("score"), "k", F.lit(True).alias("is_backfill"))
 
 
-# Hits are broadcast to the collection scan when their count is provably at most this.
-MAX_BROADCAST_HITS = 2_000_000
-
-
-def hit_bound(routed: DataFrame) -> int:
-    """An upper bound on the number of hits: the sum of every request's k (one number)."""
-    return int(routed.agg(F.sum(F.greatest(F.col("k"), F.lit(0)))).first()[0] or 0)
-
-
-def hydrate(hits: DataFrame, collection: DataFrame, bound: int | None = None) -> DataFrame:
+def hydrate(hits: DataFrame, collection: DataFrame) -> DataFrame:
     """Attach document metadata and text to ranked hits (a join on document_id).
 
-    When ``bound`` (a proven maximum number of hit rows) is small, the hits are broadcast
-    and the collection is scanned once without a shuffle; otherwise the planner chooses,
-    and only the hit rows' partitions of the collection meet them after a shuffle.
+    Adaptive execution broadcasts the hits when their measured size allows.
     """
-    meta = collection.select(*HIT_COLUMNS)
-    if bound is not None and bound <= MAX_BROADCAST_HITS:
-        return meta.join(F.broadcast(hits), "document_id", "inner")
-    return hits.join(meta, "document_id", "inner")
+    return hits.join(collection.select(*HIT_COLUMNS), "document_id", "inner")
 
 
 RETRIEVE_COLUMNS = ["query_id", "rank", "document_id", "document_type", "business_id",
@@ -509,7 +498,7 @@ def uniform_search(spark: SparkSession, questions: DataFrame, collection: DataFr
     kept = c.where(city_ok & stars_ok).select("query_id", "document_id", F.col("type_order").alias("source"),
                                               "score", "k")
     ranked = _rank(kept, _hit_order())
-    h = hydrate(ranked, collection, hit_bound(routed))
+    h = hydrate(ranked, collection)
     return h.select("query_id", F.col("rank").cast("int").alias("rank"), "document_id",
                     F.col("document_type").alias("type"), F.col("business_name").alias("name"), "city",
                     F.coalesce(F.col("rating"), F.lit(0.0)).alias("rating"),

@@ -14,7 +14,7 @@ from lodestar.operators import answering, chat, search
 from lodestar.operators.embedding import HashingEncoder, embed_documents
 from lodestar.plans.retrieval import load_collections, questions_and_collection, stored_collections
 from lodestar.session import work_path
-from lodestar.sources.tables import read_table
+from lodestar.sources.tables import read_table, write_table
 
 NOT_FOUND = ('No businesses matching "{text}" were found. Try adjusting your city filter '
              'or star rating threshold.')
@@ -37,14 +37,21 @@ def _check_unique(requests: DataFrame) -> None:
         raise ValueError("request ids collide; choose other identifying columns")
 
 
-def _answer(spark, requests: DataFrame, collection: DataFrame, generator) -> DataFrame:
-    """Over-fetching retrieval, context, prompt and answer for every request."""
+def _answer(spark, requests: DataFrame, collection: DataFrame, generator,
+            without_hits: bool = True) -> DataFrame:
+    """Over-fetching retrieval, context, prompt and answer for every request.
+
+    Answers are stored before use, so the model is asked once for each; requests
+    ``without_hits`` can be left unasked.
+    """
     routed = search.route_requests(requests)
     ranked = search.search_overfetch(spark, requests, collection, routed)
-    hits = search.hydrate(ranked, collection, search.hit_bound(routed))
+    hits = search.hydrate(ranked, collection)
     ctx = answering.assemble_context(requests, answering.context_blocks(hits))
     prompts = answering.build_prompts(requests, ctx)
-    answers = answering.generate_answers(prompts, generator)
+    if not without_hits:
+        prompts = prompts.join(ctx.where("hits > 0").select("query_id"), "query_id", "left_semi")
+    answers = write_table(answering.generate_answers(prompts, generator), work_path(spark, "generated"))
     return ctx.join(answers, "query_id", "left")
 
 
@@ -57,7 +64,7 @@ def consumer_chat_answers(spark: SparkSession, root: str, encoder=None, generato
     _check_unique(requests)
     requests = _with_query_vectors(requests, enc)
     collection = load_collections(spark, stored_collections(spark, root))
-    out = _answer(spark, requests, collection, generator)
+    out = _answer(spark, requests, collection, generator, without_hits=False)
     reply = F.when(F.col("hits") == 0, F.format_string(NOT_FOUND.replace("{text}", "%s"), F.col("text"))) \
         .otherwise(F.col("answer"))
     return requests.select("query_id", "conv_id", "turn", F.col("query_text").alias("search_query"), "text") \
@@ -82,8 +89,7 @@ def resumable_answer_generation(spark: SparkSession, root: str, generator=None,
     """Answers for every question, persisted by prompt hash so reruns never re-ask the model."""
     questions, collection = questions_and_collection(spark, root)
     routed = search.route_requests(questions)
-    hits = search.hydrate(search.search_exact(spark, questions, collection, routed), collection,
-                          search.hit_bound(routed))
+    hits = search.hydrate(search.search_exact(spark, questions, collection, routed), collection)
     ctx = answering.assemble_context(questions, answering.context_blocks(hits))
     prompts = answering.build_prompts(questions, ctx)
     return answering.generate_resumable(prompts, store or work_path(spark, "answer_store"), generator,

@@ -31,6 +31,12 @@ def _gold_reviews(spark, root, as_of=None) -> DataFrame:
     return documents.review_documents(_t(spark, root, "reviews"), _t(spark, root, "listings"), as_of)
 
 
+def _newest(spark, root, n, sentiment=None) -> DataFrame:
+    """Gold documents of the reviews that can be among the n newest of their business."""
+    newest = insights.newest_candidates(_t(spark, root, "reviews"), n, sentiment)
+    return documents.review_documents(newest, _t(spark, root, "listings"))
+
+
 # ---------------------------------------------------------------- gold build
 
 def gold_business_documents(spark: SparkSession, root: str, out: str | None = None,
@@ -82,7 +88,7 @@ def document_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- insights
 
 def business_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return insights.business_kpis(_gold_reviews(spark, root))
+    return insights.review_kpis(_t(spark, root, "reviews"), _t(spark, root, "listings"))
 
 
 def business_kpis_by_name(spark: SparkSession, root: str) -> DataFrame:
@@ -91,19 +97,19 @@ def business_kpis_by_name(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_shares(spark: SparkSession, root: str) -> DataFrame:
     return insights.sentiment_shares(_t(spark, root, "listings"),
-                                     insights.business_kpis(_gold_reviews(spark, root)))
+                                     business_kpis(spark, root))
 
 
 def recent_praise(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
-    return insights.recent_praise(_gold_reviews(spark, root), n=n)
+    return insights.recent_praise(_newest(spark, root, n, "positive"), n=n)
 
 
 def recent_complaints(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
-    return insights.recent_complaints(_gold_reviews(spark, root), n=n)
+    return insights.recent_complaints(_newest(spark, root, n, "negative"), n=n)
 
 
 def feedback_archive(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
-    return insights.feedback_archive(_gold_reviews(spark, root), n=n)
+    return insights.feedback_archive(_newest(spark, root, n), n=n)
 
 
 def feedback_archive_by_name(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
@@ -112,7 +118,7 @@ def feedback_archive_by_name(spark: SparkSession, root: str, n: int = 100) -> Da
 
 
 def latest_reviews(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
-    return insights.latest_reviews(_gold_reviews(spark, root), n=n)
+    return insights.latest_reviews(_newest(spark, root, n), n=n)
 
 
 def all_business_dashboards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import answering, search
 from lodestar.session import work_path
-from lodestar.sources.tables import read_latest, read_table, replace_table
+from lodestar.sources.tables import read_latest, read_table, replace_table, write_table
 
 
 
@@ -89,7 +89,7 @@ def questions_and_collection(spark: SparkSession, root: str) -> tuple[DataFrame,
 def _hits(spark, questions, collection, routed=None) -> DataFrame:
     routed = routed if routed is not None else search.route_requests(questions)
     ranked = search.search_exact(spark, questions, collection, routed)
-    return search.hydrate(ranked, collection, search.hit_bound(routed))
+    return search.hydrate(ranked, collection)
 
 
 # ---------------------------------------------------------------- retrieval
@@ -105,7 +105,7 @@ def retrieve_overfetch(spark: SparkSession, root: str) -> DataFrame:
     questions, collection = questions_and_collection(spark, root)
     routed = search.route_requests(questions)
     ranked = search.search_overfetch(spark, questions, collection, routed)
-    return search.hydrate(ranked, collection, search.hit_bound(routed)).select(
+    return search.hydrate(ranked, collection).select(
         *search.RETRIEVE_COLUMNS, "is_backfill")
 
 
@@ -130,7 +130,7 @@ def business_scoped_review_search(spark: SparkSession, root: str, scoped_mult: i
     scoped = questions.where(F.col("business_id").isNotNull() & (F.col("business_id") != ""))
     routed = search.route_requests(scoped, collections=("review",))
     ranked = search.search_overfetch(spark, scoped, collection, routed, scoped_mult=scoped_mult)
-    return search.hydrate(ranked, collection, search.hit_bound(routed)).select(
+    return search.hydrate(ranked, collection).select(
         "query_id", "rank", "document_id", "business_id", F.col("rating").alias("stars"),
         "sentiment", "review_date", "score", "is_backfill")
 
@@ -179,7 +179,9 @@ def build_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_answers(spark: SparkSession, root: str, generator=None) -> DataFrame:
-    return answering.generate_answers(build_prompts(spark, root), generator)
+    """Answers of all prompts, stored before they are returned: each prompt asks the model once."""
+    answers = answering.generate_answers(build_prompts(spark, root), generator)
+    return write_table(answers, work_path(spark, "generated"))
 
 
 def evidence_rows(spark: SparkSession, root: str, width: int = 300, separator: str = " ",

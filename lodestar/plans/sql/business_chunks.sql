@@ -1,5 +1,5 @@
 , n AS (
-  SELECT *, length(document_text) AS len FROM gold_business_text WHERE length(coalesce(document_text, '')) > 0
+  SELECT *, length(document_text) AS len FROM gold_business WHERE length(coalesce(document_text, '')) > 0
 )
 SELECT document_id || '_' || CAST(i AS VARCHAR) AS chunk_id, document_id, CAST(i AS INTEGER) AS chunk_number,
        business_name, city, state, primary_category, business_rating,

@@ -1,5 +1,5 @@
 , counts AS (
-  SELECT 'business' AS document_type, length(coalesce(document_text, '')) AS n FROM gold_business_text
+  SELECT 'business' AS document_type, length(coalesce(document_text, '')) AS n FROM gold_business
   UNION ALL SELECT 'review', length(coalesce(document_text, '')) FROM gold_review
 )
 SELECT document_type, count(*) AS documents,

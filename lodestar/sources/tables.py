@@ -101,13 +101,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table, or an empty typed DataFrame when it is absent."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 sort_within: list[str] | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
@@ -167,6 +160,12 @@ def committed_versions(spark: SparkSession, base: str) -> list[int]:
     return sorted({n for n, _, ok in _version_dirs(spark, base) if ok})
 
 
+def committed_folders(spark: SparkSession, base: str) -> list[str]:
+    """The folder of each finished snapshot, whichever attempt wrote it, in order."""
+    found = {n: f"{base}/{name}" for n, name, ok in _version_dirs(spark, base) if ok}
+    return [found[n] for n in sorted(found)]
+
+
 def _committed_folder(spark: SparkSession, base: str, version: int) -> str | None:
     for n, name, ok in _version_dirs(spark, base):
         if n == version and ok:

@@ -158,7 +158,7 @@ def start_question_retrieval(questions: DataFrame, collection: DataFrame, table:
         spark = batch.sparkSession
         routed = search.route_requests(batch)
         ranked = search.search_exact(spark, batch, collection, routed)
-        hits = search.hydrate(ranked, collection, search.hit_bound(routed)).select(*HIT_STREAM_COLUMNS)
+        hits = search.hydrate(ranked, collection).select(*HIT_STREAM_COLUMNS)
         write_version(hits, table, batch_id)
 
     w = questions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(answer)
@@ -194,9 +194,7 @@ def start_review_embeddings(reviews: DataFrame, listings: DataFrame, table: str,
 
 def read_all_versions_once(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """Union of every committed snapshot of an append-by-batch table (retrieval hits)."""
-    from lodestar.sources.tables import committed_versions
-    vs = committed_versions(spark, table)
-    if not vs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table}/v={v}" for v in vs])
+    from lodestar.sources.tables import committed_folders
+    folders = committed_folders(spark, table)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 

@@ -9,6 +9,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from lodestar.operators import documents
+from lodestar.sources.tables import read_table
+
 TABLES = ["listings", "reviews", "doc_vectors", "questions", "chat_turns", "owner_asks", "search_terms"]
 
 
@@ -39,10 +42,20 @@ def root():
 
 
 @pytest.fixture(scope="session")
-def duck(root):
+def duck(spark, root, tmp_path_factory):
+    """The raw tables, and the gold documents as the library builds them, as DuckDB views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    listings, reviews = (read_table(spark, root, t) for t in ("listings", "reviews"))
+    gold = {"gold_business": documents.business_documents(listings),
+            "gold_review": documents.review_documents(reviews, listings),
+            "business_docs": documents.business_collection(listings),
+            "review_docs": documents.review_collection(reviews, listings)}
+    folder = tmp_path_factory.mktemp("gold")
+    for name, table in gold.items():
+        table.write.parquet(f"{folder}/{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
     yield con
     con.close()
