@@ -158,8 +158,8 @@ def review_documents(reviews: DataFrame, listings: DataFrame, as_of=None,
 def latest_review_versions(reviews: DataFrame) -> DataFrame:
     """One row per review_id: the version with the largest ingested_at.
 
-    A single hash aggregation with map-side partial aggregation, so redelivered copies
-    and a heavily reviewed business never pile up in one task.
+    Copies are reduced in the map tasks, so a heavily reviewed business never piles up in
+    one task. Whole rows pass through the aggregation, which sorts, as rows hold text.
     """
     cols = [c for c in reviews.columns]
     agg = reviews.groupBy("review_id").agg(
