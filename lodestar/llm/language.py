@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import held_out, map_batches, read, slices
+from .common import held_out, map_batches, read, saved, slices
 
 SIZES = (1, 2, 3)       # characters in an n-gram
 BUCKETS = 1 << 16
@@ -82,7 +82,8 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> tuple[li
     ranked = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).where(
         F.length("text").between(1, MAX_CHARS)).select("doc_id", "lang").withColumn(
         "place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
-    chosen = ranked.where(F.col("place") <= per_language).select(F.col("doc_id").alias("chosen")).distinct()
+    # Saved, so that its size is known and the few ids are broadcast instead of shuffling texts.
+    chosen = saved(ranked.where(F.col("place") <= per_language).select(F.col("doc_id").alias("chosen")).distinct())
     sample = docs.join(chosen, F.col("doc_id") == F.col("chosen")).select("lang", "text")
 
     def run(batches):
