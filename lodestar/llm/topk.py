@@ -88,7 +88,7 @@ def _packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
 def top_scores(vectors: DataFrame, queries: Column, k: int = K) -> DataFrame:
     """(query_id, rank, vec_id, score): the k best other vectors of each query row.
 
-    ``queries`` says which rows of ``vectors`` (vec_id, embedding) ask. Vectors that are null,
+    ``queries`` is a condition on ``vec_id`` that says which rows of ``vectors`` ask. Vectors that are null,
     or hold null or non-finite components, take no part; shorter vectors count as filled up
     with zeros. Scores are whole and exact below 2^63, ties go to the smaller vec_id. Fewer
     than k others give fewer ranks; rows with the id of the query never answer it. Every
