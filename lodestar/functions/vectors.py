@@ -26,7 +26,9 @@ def unit(v: str | Column, norm: Column | None = None) -> Column:
     """Each component divided by the L2 length, as float; an all-zero vector stays zero."""
     v = col(v)
     n = l2_norm(v) if norm is None else norm
-    scaled = F.transform(v, lambda x: F.when(n > 0, (x.cast("double") / n)).otherwise(x.cast("double")).cast("float"))
+    # The one-element array binds the length, so it isn't computed again for every component.
+    scaled = F.transform(F.array(n), lambda length: F.transform(
+        v, lambda x: F.when(length > 0, x.cast("double") / length).otherwise(x.cast("double")).cast("float")))[0]
     return F.when(v.isNull(), F.lit(None)).otherwise(scaled)
 
 

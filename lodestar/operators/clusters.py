@@ -1,10 +1,7 @@
 """Spherical k-means over a vector table, and an inverted-file (IVF) approximate search.
 
-Each k-means iteration is one pass over the vectors: the current centroids (k x d
-floats) are broadcast, every task assigns its rows with one matrix product and emits
-only per-cluster sums and counts (k rows), and the driver receives k x d numbers. The
-vectors themselves never move. Iteration stops at a fixed point: the centroids computed
-from an assignment equal the centroids that produced it.
+Clusters come from Spark ML's k-means with cosine distance: seeds are drawn from the whole
+table, and iteration ends at a fixed point.
 
 The IVF search reuses the centroids as a coarse quantiser: a request scores only the
 documents of the clusters nearest to it, cutting the work by about nprobe / nlist while
@@ -15,11 +12,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.vectors import l2_norm, unit
-from lodestar.operators.search import _matrix
+from lodestar.operators.search import SCAN_REQUESTS, _matrix, _scans, _union, stored
 from lodestar.session import ship_package
 
 
@@ -30,27 +29,8 @@ def unit_vectors(doc_vectors: DataFrame) -> DataFrame:
     return v.where(n > 0).select("document_id", unit("embedding").alias("embedding"))
 
 
-def _sums_kernel(bc):
-    def run(batches):
-        C = bc.value
-        k, d = C.shape
-        sums = np.zeros((k, d))
-        counts = np.zeros(k, dtype=np.int64)
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            X = _matrix(rb.column("embedding"), d)
-            a = np.argmax(X @ C.T, axis=1)
-            np.add.at(sums, a, X)
-            counts += np.bincount(a, minlength=k)
-        used = np.nonzero(counts)[0]
-        if len(used):
-            yield pa.RecordBatch.from_pydict({
-                "cluster": pa.array(used, pa.int32()),
-                "n": pa.array(counts[used], pa.int64()),
-                "s": pa.array([sums[i].tolist() for i in used], pa.list_(pa.float64())),
-            })
-    return run
+class NotSettled(RuntimeError):
+    """K-means did not reach a fixed point."""
 
 
 def _assign_kernel(bc):
@@ -71,79 +51,21 @@ def _assign_kernel(bc):
     return run
 
 
-def _local_kmeans(X: np.ndarray, C: np.ndarray, iters: int = 100) -> np.ndarray:
-    """Spherical k-means on an in-memory sample (used only to seed the distributed run)."""
-    for _ in range(iters):
-        a = np.argmax(X @ C.T, axis=1)
-        S = np.zeros_like(C)
-        np.add.at(S, a, X)
-        n = np.linalg.norm(S, axis=1, keepdims=True)
-        new = np.where(n > 0, S / np.where(n > 0, n, 1.0), C)
-        if np.allclose(new, C, atol=1e-12):
-            return new
-        C = new
-    return C
-
-
-def _initial_centroids(vecs: DataFrame, k: int, seed: int, sample_rows: int = 20_000) -> np.ndarray:
-    """Seed centroids: k distinct vectors picked by a hash of the document id, refined by
-    spherical k-means on a bounded random sample of at most ``sample_rows`` vectors."""
-    rows = vecs.orderBy(F.xxhash64(F.col("document_id"), F.lit(seed)), "document_id") \
-        .select("embedding").limit(max(4 * k, k)).collect()
-    seen, out = set(), []
-    for r in rows:
-        key = tuple(np.round(r.embedding, 6))
-        if key not in seen:
-            seen.add(key)
-            out.append(np.asarray(r.embedding, dtype=np.float64))
-        if len(out) == k:
-            break
-    C = np.array(out)
-    if len(C) == 0:
-        return C
-    n = vecs.count()
-    frac = min(1.0, sample_rows / max(n, 1))
-    sample = vecs.sample(fraction=frac, seed=seed).select("embedding").limit(sample_rows).collect()
-    if sample:
-        X = np.array([r.embedding for r in sample], dtype=np.float64)
-        C = _local_kmeans(X, C)
-    return C
-
-
-def spherical_kmeans(spark: SparkSession, vecs: DataFrame, k: int = 16, max_iter: int = 100,
-                     tol: float = 1e-10, seed: int = 7) -> np.ndarray:
-    """Unit centroids (m x d, m <= k) of a fixed point of spherical k-means.
-
-    ``vecs`` holds document_id and unit ``embedding``. Clusters that empty out are
-    dropped, so every returned centroid has members.
+def spherical_kmeans(vecs: DataFrame, k: int = 16, max_iter: int = 1000, seed: int = 7) -> np.ndarray:
+    """Unit centroids (at most k rows) of a fixed point of spherical k-means.
+
+    ``vecs`` holds unit vectors in ``embedding``. Fewer than k distinct vectors give fewer
+    centroids. An iteration that hasn't settled after ``max_iter`` rounds is an error.
     """
-    ship_package(spark)
-    vecs = vecs.select("document_id", "embedding").persist()
-    C = _initial_centroids(vecs, k, seed)
-    if len(C) == 0:
-        return C
-    sc = spark.sparkContext
-    for _ in range(max_iter):
-        bc = sc.broadcast(C)
-        parts = vecs.mapInArrow(_sums_kernel(bc), "cluster int, n long, s array<double>")
-        sums = parts.select("cluster", "n", F.posexplode("s").alias("j", "x")) \
-            .groupBy("cluster", "j").agg(F.sum("x").alias("x")) \
-            .collect()
-        m, d = C.shape
-        S = np.zeros((m, d))
-        used = np.zeros(m, dtype=bool)
-        for r in sums:
-            S[r.cluster, r.j] = r.x
-            used[r.cluster] = True
-        S = S[used]
-        norms = np.linalg.norm(S, axis=1, keepdims=True)
-        new = np.where(norms > 0, S / np.where(norms > 0, norms, 1.0), S)
-        bc.unpersist()
-        if new.shape == C.shape and np.max(np.abs(new - C)) <= tol:
-            C = new
-            break
-        C = new
-    return C
+    if vecs.isEmpty():
+        return np.zeros((0, 1))
+    rows = vecs.select(array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
+    # Centroids have settled when the cosine of old and new differs from 1 by rounding only.
+    model = KMeans(k=max(k, 2), distanceMeasure="cosine", tol=1e-14, maxIter=max_iter, seed=seed).fit(rows)
+    if model.summary.numIter >= max_iter:
+        raise NotSettled(f"k-means has not settled after {max_iter} rounds")
+    centres = np.array(model.clusterCenters())
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
 def assign_clusters(spark: SparkSession, vecs: DataFrame, centroids: np.ndarray) -> DataFrame:
@@ -156,7 +78,7 @@ def assign_clusters(spark: SparkSession, vecs: DataFrame, centroids: np.ndarray)
 
 def topic_clusters(spark: SparkSession, doc_vectors: DataFrame, k: int = 16, **kw) -> DataFrame:
     vecs = unit_vectors(doc_vectors)
-    C = spherical_kmeans(spark, vecs, k, **kw)
+    C = spherical_kmeans(vecs, k, **kw)
     return assign_clusters(spark, vecs, C)
 
 
@@ -199,8 +121,7 @@ def _ivf_kernel(bc):
 
 
 def ivf_search(spark: SparkSession, questions: DataFrame, index: DataFrame, centroids: np.ndarray,
-               sizes: dict[int, int], nprobe: int, default_k: int = 5,
-               block_size: int = 1024) -> DataFrame:
+               sizes: dict[int, int], nprobe: int, default_k: int = 5) -> DataFrame:
     """Approximate top-k per question over an IVF index (document_id, cluster, embedding).
 
     A question probes its ``nprobe`` nearest clusters, and more in order of nearness
@@ -212,17 +133,11 @@ def ivf_search(spark: SparkSession, questions: DataFrame, index: DataFrame, cent
     ship_package(spark)
     q = questions.select("query_id", "query_vector",
                          F.greatest(F.coalesce("top_k", F.lit(default_k)), F.lit(0)).alias("k"))
-    n = q.count()
-    n_blocks = max(1, -(-n // block_size))
     m = len(centroids)
     size_arr = np.array([sizes.get(i, 0) for i in range(m)])
     always = sizes.get(-1, 0)
     parts = []
-    for b in range(n_blocks):
-        blk = q if n_blocks == 1 else q.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == b)
-        t = blk.toArrow()
-        if t.num_rows == 0:
-            continue
+    for t in _scans(stored(q, "requests"), SCAN_REQUESTS):
         Q = _matrix(t.column("query_vector").combine_chunks(), centroids.shape[1])
         kk = t.column("k").to_numpy(zero_copy_only=False).astype(np.int64)
         order = np.argsort(-(Q @ centroids.T), axis=1, kind="stable")
@@ -238,11 +153,7 @@ def ivf_search(spark: SparkSession, questions: DataFrame, index: DataFrame, cent
         bc = spark.sparkContext.broadcast(payload)
         parts.append(index.select("document_id", "cluster", "embedding")
                      .mapInArrow(_ivf_kernel(bc), "query_id long, document_id string, score double"))
-    if not parts:
-        return spark.createDataFrame([], "query_id long, rank int, document_id string, score double")
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
+    cands = _union(spark, parts, "query_id long, document_id string, score double")
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "document_id")
     ranked = cands.join(q.select("query_id", "k"), "query_id") \
         .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))

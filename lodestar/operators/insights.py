@@ -285,18 +285,16 @@ def directory_search(terms: DataFrame, gold_business: DataFrame, n: int = 300,
 
     Terms are broadcast in blocks of at most ``max_broadcast_terms`` rows; each block is
     one nested-loop join over the listings, and the per-term top-n keeps at most n rows
-    per term in every map task before the shuffle.
+    per term in every map task before the shuffle. A blank term matches every listing, so
+    it only meets the n most reviewed ones.
     """
-    n_terms = terms.count()
-    blocks = max(1, -(-n_terms // max_broadcast_terms))
-    if blocks == 1:
-        pairs = match_terms(terms, gold_business)
-    else:
-        parts = [match_terms(terms.where(F.pmod(F.xxhash64("term_id"), F.lit(blocks)) == i),
-                             gold_business) for i in range(blocks)]
-        pairs = parts[0]
-        for p in parts[1:]:
-            pairs = pairs.unionByName(p)
+    blank = strip_ws("term") == ""
+    popular = gold_business.orderBy(*most_reviewed_order()).limit(n)
+    pairs = match_terms(terms.where(blank), popular)
+    blocks = max(1, -(-terms.count() // max_broadcast_terms))
+    for i in range(blocks):
+        part = terms.where(~blank & (F.pmod(F.xxhash64("term_id"), F.lit(blocks)) == i))
+        pairs = pairs.unionByName(match_terms(part, gold_business))
     w = Window.partitionBy("term_id").orderBy(*most_reviewed_order())
     ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(n))
     return ranked.select("term_id", "rank", *LISTING_COLUMNS,

@@ -3,28 +3,27 @@
 Plan shape
 ----------
 * Requests are normalised once (``route_requests``): collections searched, k, and the
-  active filters.
-* Requests are split into blocks of at most ``block_size`` rows. A block (ids, unit
-  query vectors, filter values: a few hundred KB) is broadcast, and the document
-  collection is scanned by ``mapInArrow``: each task scores its Arrow batches against
-  the block with one NumPy matrix product, applies the block's filters as vectorised
-  masks, and keeps only a tie-exact top-``limit`` per (request, collection). Only ids,
-  scores and filter keys leave the task; document text never enters the scoring path.
+  active filters. They are stored with their query vectors, so an encoder runs once.
+* One scan of the collection answers up to ``SCAN_REQUESTS`` requests, which are broadcast
+  (a bounded size). Each task scores its Arrow batches against the requests in blocks with
+  NumPy matrix products, applies the filters as vectorised masks, and keeps only a tie-exact
+  top-k per (request, collection). Only ids and scores leave the task.
 * A final window per (request, collection) merges the per-task candidates, and hits are
   joined back to the collection for their metadata.
 
-The scoring matrix of a task is bounded by ``block_size x batch rows``, so memory does
-not grow with the collection, and the collection is never shuffled for scoring.
-
 Two modes reproduce the two retrieval semantics:
 * ``exact``: filters are applied before ranking, so every request gets its true top-k
   among the documents passing its filters.
-* ``overfetch``: a fixed multiple of k candidates is taken from the whole collection and
-  filtered afterwards; business-scoped review requests are then topped up (backfill).
+* ``overfetch``: only hits among a fixed multiple of k best documents of the whole
+  collection count. The candidates are never fetched: the filtered top-k is found first,
+  then a second scan counts how many documents rank before each hit. Business-scoped
+  review requests are then topped up (backfill).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -33,11 +32,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.documents import business_collection, review_collection
-from lodestar.session import ship_package
+from lodestar.session import ship_package, work_path
+from lodestar.sources.tables import write_table
 
 SCORE_DECIMALS = 6
 TYPE_ORDER = {"business": 0, "review": 1}
 BACKFILL_SCORE = 0.5
+SCAN_REQUESTS = 32_768  # requests (or hits to place) that one scan of the collection serves
+BLOCK = 1024            # of them, how many are scored at a time
+BATCH = 8192            # documents scored at a time
 
 
 # ---------------------------------------------------------------- requests
@@ -124,8 +127,7 @@ def search_keys(collection: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring kernel
 
-CANDIDATE_SCHEMA = ("query_id long, document_id string, type_order int, score double, lim int, "
-                    "business_id string, city_key string, rating double, sentiment_key string")
+CANDIDATE_SCHEMA = "query_id long, document_id string, type_order int, score double, lim int"
 
 
 def _codes(values, table: dict) -> np.ndarray:
@@ -170,22 +172,34 @@ def _select(S: np.ndarray, lim: np.ndarray):
     return np.nonzero(keep)
 
 
-CANDIDATE_FIELDS = ("qi", "doc", "t", "s", "biz", "city", "rating", "sent")
+CANDIDATE_FIELDS = ("qi", "doc", "t", "s")
 
 
-def _reduce(cat: dict, limits: np.ndarray, ntypes: int) -> dict:
-    """Keep the top-``limit`` candidates of every (request, collection), ties by document id."""
+def _reduce(parts: list[dict], limits: np.ndarray, floor: np.ndarray) -> dict:
+    """Keep the top-``limit`` candidates of every (request, collection), ties by document id.
+
+    ``floor`` is raised to the last kept score wherever a limit is reached.
+    """
+    cat = {k: np.concatenate([part[k] for part in parts]) for k in CANDIDATE_FIELDS}
     _, doc_rank = np.unique(cat["doc"].astype(str), return_inverse=True)
-    order = np.lexsort((doc_rank, -cat["s"], cat["t"], cat["qi"]))
-    qi, t = cat["qi"][order], cat["t"][order]
-    g = qi * ntypes + t
-    first = np.r_[True, g[1:] != g[:-1]]
-    pos = np.arange(len(g)) - np.maximum.accumulate(np.where(first, np.arange(len(g)), 0))
-    keep = order[pos < limits[qi, t]]
-    return {k: v[keep] for k, v in cat.items()}
+    group = cat["qi"] * limits.shape[1] + cat["t"]
+    order = np.lexsort((doc_rank, -cat["s"], group))
+    group = group[order]
+    first = np.r_[True, group[1:] != group[:-1]]
+    position = np.arange(len(group)) - np.maximum.accumulate(np.where(first, np.arange(len(group)), 0))
+    limit = limits.ravel()[group]
+    full = position == limit - 1
+    floor.ravel()[group[full]] = cat["s"][order[full]]
+    return {k: v[order[position < limit]] for k, v in cat.items()}
 
 
-def _kernel(bc, apply_filters: bool, ntypes: int, max_rows: int = 8192, min_budget: int = 100_000):
+def _batches(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, max_rows):
+            yield batch.slice(start, max_rows)
+
+
+def _kernel(bc, max_rows: int = BATCH, min_budget: int = 100_000):
     """Build the per-partition scoring function for ``mapInArrow``.
 
     Candidates are buffered per task and cut back to each request's limit whenever the
@@ -195,145 +209,151 @@ def _kernel(bc, apply_filters: bool, ntypes: int, max_rows: int = 8192, min_budg
 
     def run(batches):
         p = bc.value
-        qids, Qm, allowed, limits = p["qids"], p["Q"], p["allowed"], p["limits"]
-        budget = max(4 * int(limits.sum()), min_budget)
-        dim = Qm.shape[1]
-        city_t = {v: i for i, v in enumerate(sorted({c for c in p["city"] if c is not None}))}
-        sent_t = {v: i for i, v in enumerate(sorted({c for c in p["sentiment"] if c is not None}))}
-        biz_t = {v: i for i, v in enumerate(sorted({c for c in p["business"] if c is not None}))}
-        q_city = np.array([-2 if c is None else city_t[c] for c in p["city"]], dtype=np.int64)
-        q_sent = np.array([-2 if c is None else sent_t[c] for c in p["sentiment"]], dtype=np.int64)
-        q_biz = np.array([-2 if c is None else biz_t[c] for c in p["business"]], dtype=np.int64)
-        q_min = p["min_stars"]
-        kept = None
-        out = {k: [] for k in CANDIDATE_FIELDS}
-        buffered = 0
-        for rb in batches:
-            for start in range(0, rb.num_rows, max_rows):
-                b = rb.slice(start, max_rows)
-                n = b.num_rows
-                if n == 0:
-                    continue
-                D = _matrix(b.column("embedding"), dim)
-                S = np.round(Qm @ D.T, SCORE_DECIMALS)
-                dtype = b.column("type_order").to_numpy(zero_copy_only=False).astype(np.int64)
-                mask = allowed[:, dtype]
-                city = b.column("city_key").to_numpy(zero_copy_only=False)
-                sent = b.column("sentiment_key").to_numpy(zero_copy_only=False)
-                biz = b.column("business_id").to_numpy(zero_copy_only=False)
-                rating = b.column("rating").to_numpy(zero_copy_only=False).astype(np.float64)
-                if apply_filters:
-                    dc = _codes(city, city_t)
-                    ds = _codes(sent, sent_t)
-                    db = _codes(biz, biz_t)
-                    mask &= (q_city[:, None] == -2) | (dc[None, :] == q_city[:, None])
-                    with np.errstate(invalid="ignore"):
-                        mask &= np.isnan(q_min)[:, None] | (rating[None, :] >= q_min[:, None])
-                    review = (dtype == TYPE_ORDER["review"])[None, :]
-                    mask &= ~review | (q_sent[:, None] == -2) | (ds[None, :] == q_sent[:, None])
-                    mask &= ~review | (q_biz[:, None] == -2) | (db[None, :] == q_biz[:, None])
-                docids = b.column("document_id").to_numpy(zero_copy_only=False)
-                for t in range(ntypes):
-                    cols = np.nonzero(dtype == t)[0]
-                    if len(cols) == 0:
-                        continue
-                    St = np.where(mask[:, cols], S[:, cols], -np.inf)
-                    qi, ci = _select(St, limits[:, t])
-                    if len(qi) == 0:
-                        continue
-                    idx = cols[ci]
-                    for k, v in zip(CANDIDATE_FIELDS, (qi, docids[idx], np.full(len(qi), t, dtype=np.int64),
-                                                      St[qi, ci], biz[idx], city[idx], rating[idx], sent[idx])):
-                        out[k].append(v)
+        Q, limits = p["Q"], p["limits"]
+        budget = max(2 * int(limits.sum()), min_budget)
+        tables = {c: {v: i for i, v in enumerate(sorted(set(p[c]) - {None}))} for c in ("city", "sentiment", "business")}
+        wanted = {c: np.array([-2 if v is None else tables[c][v] for v in p[c]], dtype=np.int64)[:, None]
+                  for c in tables}
+        least = p["min_stars"][:, None]
+        floor = np.full(limits.shape, -np.inf)
+        kept, buffered = [], 0
+        for b in _batches(batches, max_rows):
+            D = _matrix(b.column("embedding"), Q.shape[1])
+            kind = b.column("type_order").to_numpy(zero_copy_only=False).astype(np.int64)
+            ids = b.column("document_id").to_numpy(zero_copy_only=False)
+            rating = b.column("rating").to_numpy(zero_copy_only=False).astype(np.float64)
+            codes = {c: _codes(b.column(name).to_numpy(zero_copy_only=False), tables[c])
+                     for c, name in (("city", "city_key"), ("sentiment", "sentiment_key"), ("business", "business_id"))}
+            for start in range(0, len(Q), BLOCK):
+                rows = slice(start, start + BLOCK)
+                fits = {c: (wanted[c][rows] == -2) | (codes[c] == wanted[c][rows]) for c in codes}
+                passes = fits["city"] & (np.isnan(least[rows]) | (rating >= least[rows]))
+                passes &= (kind != TYPE_ORDER["review"]) | (fits["sentiment"] & fits["business"])
+                S = np.where(passes, np.round(Q[rows] @ D.T, SCORE_DECIMALS), -np.inf)
+                for t in range(limits.shape[1]):
+                    cols = np.nonzero(kind == t)[0]
+                    St = S[:, cols]
+                    St[St < floor[rows, t][:, None]] = -np.inf
+                    qi, ci = _select(St, limits[rows, t])
+                    kept.append({"qi": qi + start, "doc": ids[cols[ci]], "t": np.full(len(qi), t), "s": St[qi, ci]})
                     buffered += len(qi)
                 if buffered > budget:
-                    parts = [kept] if kept is not None else []
-                    cat = {k: np.concatenate([x[k] for x in parts] + out[k]) for k in CANDIDATE_FIELDS}
-                    kept = _reduce(cat, limits, ntypes)
-                    out = {k: [] for k in CANDIDATE_FIELDS}
-                    buffered = len(kept["qi"])
-        parts = [kept] if kept is not None else []
-        if not out["qi"] and not parts:
-            return
-        cat = {k: np.concatenate([x[k] for x in parts] + out[k]) for k in CANDIDATE_FIELDS}
-        cat = _reduce(cat, limits, ntypes)
-        yield pa.RecordBatch.from_pydict({
-            "query_id": pa.array(qids[cat["qi"]], pa.int64()),
-            "document_id": pa.array(cat["doc"], pa.string()),
-            "type_order": pa.array(cat["t"], pa.int32()),
-            "score": pa.array(cat["s"], pa.float64()),
-            "lim": pa.array(limits[cat["qi"], cat["t"]], pa.int32()),
-            "business_id": pa.array(cat["biz"], pa.string()),
-            "city_key": pa.array(cat["city"], pa.string()),
-            # A missing rating travels as NaN inside the kernel; it leaves as NULL so no
-            # later comparison can treat it as a number.
-            "rating": pa.array(cat["rating"], pa.float64(), mask=np.isnan(cat["rating"])),
-            "sentiment_key": pa.array(cat["sent"], pa.string()),
-        })
+                    kept = [_reduce(kept, limits, floor)]
+                    buffered = len(kept[0]["qi"])
+        if buffered:
+            best = _reduce(kept, limits, floor)
+            yield pa.RecordBatch.from_pydict({
+                "query_id": pa.array(p["qids"][best["qi"]], pa.int64()),
+                "document_id": pa.array(best["doc"], pa.string()),
+                "type_order": pa.array(best["t"], pa.int32()),
+                "score": pa.array(best["s"], pa.float64()),
+                "lim": pa.array(limits[best["qi"], best["t"]], pa.int32())})
 
     return run
 
 
-def _block_payload(block: pa.Table, ntypes: int) -> dict:
-    qids = block.column("query_id").to_numpy()
-    vec = block.column("query_vector").combine_chunks()
-    lens = np.diff(vec.offsets.to_numpy()) if len(vec) else np.zeros(0, np.int64)
-    dim = int(lens.max()) if len(lens) else 1
-    Q = _matrix(vec, dim)
-    lims = np.stack([block.column(f"lim{t}").to_numpy(zero_copy_only=False).astype(np.int64)
-                     for t in range(ntypes)], axis=1)
+def _payload(requests: pa.Table, ntypes: int) -> dict:
+    """A block of requests as arrays: ids, vectors, limits and filter values."""
+    column = lambda name: requests.column(name).combine_chunks()
+    vectors = column("query_vector")
+    sizes = np.diff(vectors.offsets.to_numpy())
+    limits = np.stack([column(f"lim{t}").to_numpy(zero_copy_only=False).astype(np.int64) for t in range(ntypes)], axis=1)
+    least = [np.nan if v is None else v for v in column("min_stars_filter").to_pylist()]
+    return {"qids": column("query_id").to_numpy(), "Q": _matrix(vectors, int(sizes.max(initial=1))), "limits": limits,
+            "min_stars": np.array(least, dtype=np.float64),
+            **{name: column(f"{name}_filter").to_pylist() for name in ("city", "sentiment", "business")}}
+
 
-    def strs(c):
-        return [None if v is None else v for v in block.column(c).to_pylist()]
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """A step that several scans use, written to the shared work folder and read back."""
+    return write_table(df, work_path(df.sparkSession, name))
 
-    mins = np.array([np.nan if v is None else v for v in block.column("min_stars_filter").to_pylist()],
-                    dtype=np.float64)
-    return {"qids": qids, "Q": Q, "limits": lims, "allowed": lims > 0,
-            "city": strs("city_filter"), "sentiment": strs("sentiment_filter"),
-            "business": strs("business_filter"), "min_stars": mins}
 
+def _scans(table: DataFrame, size: int) -> Iterator[pa.Table]:
+    """A stored table in parts of about ``size`` rows, those of a request together."""
+    parts = -(-table.count() // size)
+    for part in range(parts):
+        rows = table.where(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part).toArrow()
+        if rows.num_rows:
+            yield rows
 
-def score_candidates(spark: SparkSession, plan: DataFrame, keys: DataFrame, apply_filters: bool,
-                     ntypes: int = 2, block_size: int = 1024) -> DataFrame:
-    """Per (request, collection) top-``lim{t}`` candidates of the collection ``keys``.
+
+def _union(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
+    out = parts[0] if parts else spark.createDataFrame([], schema)
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def score_candidates(spark: SparkSession, plan: DataFrame, keys: DataFrame, ntypes: int = 2,
+                     scan_requests: int = SCAN_REQUESTS) -> DataFrame:
+    """Per (request, collection) the top-``lim{t}`` documents of ``keys`` passing its filters.
 
     ``plan`` holds one row per request: query_id, query_vector, lim0..lim{ntypes-1} and
-    the filter columns of ``route_requests``. Returns the merged candidates with a
-    ``rn`` rank inside each (request, collection).
+    the filter columns of ``route_requests``. ``rn`` ranks inside each (request, collection).
     """
-    cols = (["query_id", "query_vector"] + [f"lim{t}" for t in range(ntypes)]
-            + ["city_filter", "min_stars_filter", "sentiment_filter", "business_filter"])
     ship_package(spark)
-    lims = [F.col(f"lim{t}") for t in range(ntypes)]
+    limits = [f"lim{t}" for t in range(ntypes)]
     # Text filters are lower-cased here, by the same function as the document keys.
-    plan = plan.select(*cols).where((F.greatest(*lims) if ntypes > 1 else lims[0]) > 0) \
-        .withColumn("city_filter", F.lower("city_filter")) \
-        .withColumn("sentiment_filter", F.lower("sentiment_filter"))
-    # One job fetches the requests when they fit in one block; larger tables are counted
-    # and split into hash blocks, each fetched (bounded) and broadcast on its own.
-    first = plan.limit(block_size + 1).toArrow()
-    if first.num_rows <= block_size:
-        tables = [first]
-    else:
-        n_blocks = -(-plan.count() // block_size)
-        tables = (plan.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == i).toArrow()
-                  for i in range(n_blocks))
-    parts = []
-    for table in tables:
-        if table.num_rows == 0:
-            continue
-        bc = spark.sparkContext.broadcast(_block_payload(table, ntypes))
-        parts.append(keys.mapInArrow(_kernel(bc, apply_filters, ntypes), CANDIDATE_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA + ", rn int")
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
+    plan = plan.where(" OR ".join(f"{limit} > 0" for limit in limits)).select(
+        "query_id", "query_vector", *limits, F.lower("city_filter").alias("city_filter"), "min_stars_filter",
+        F.lower("sentiment_filter").alias("sentiment_filter"), "business_filter")
+    parts = [keys.mapInArrow(_kernel(spark.sparkContext.broadcast(_payload(requests, ntypes))), CANDIDATE_SCHEMA)
+             for requests in _scans(stored(plan, "requests"), scan_requests)]
     # Partition the (few) candidates by request once: the per-collection ranking here and
     # the per-request merge that follows both reuse this partitioning.
-    cands = cands.repartition("query_id")
+    candidates = _union(spark, parts, CANDIDATE_SCHEMA).repartition("query_id")
     w = Window.partitionBy("query_id", "type_order").orderBy(F.col("score").desc(), F.col("document_id"))
-    return cands.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.col("lim"))
+    return candidates.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.col("lim"))
+
+
+BETTER_SCHEMA = "query_id long, document_id string, better long"
+
+
+def _count_kernel(bc):
+    """For every hit, count the documents of its collection that rank before it."""
+
+    def run(batches):
+        p = bc.value
+        Q, score, better = p["Q"], p["score"][:, None], np.zeros(len(p["Q"]), np.int64)
+        for b in _batches(batches, BATCH):
+            D = _matrix(b.column("embedding"), Q.shape[1])
+            kind = b.column("type_order").to_numpy(zero_copy_only=False)
+            ids = b.column("document_id").to_numpy(zero_copy_only=False)
+            order = np.argsort(ids, kind="stable")
+            D, kind = D[order], kind[order]
+            place = np.searchsorted(ids[order], p["doc"])[:, None]  # of the hit among the ids
+            for start in range(0, len(Q), BLOCK):
+                rows = slice(start, start + BLOCK)
+                S = np.round(Q[rows] @ D.T, SCORE_DECIMALS)
+                before = (S > score[rows]) | ((S == score[rows]) & (np.arange(len(ids)) < place[rows]))
+                better[rows] += (before & (kind == p["kind"][rows][:, None])).sum(axis=1)
+        yield pa.RecordBatch.from_pydict({
+            "query_id": pa.array(p["qids"], pa.int64()), "document_id": pa.array(p["doc"], pa.string()),
+            "better": pa.array(better, pa.int64())})
+
+    return run
+
+
+def within_first(spark: SparkSession, hits: DataFrame, keys: DataFrame,
+                 scan_requests: int = SCAN_REQUESTS) -> DataFrame:
+    """The hits that are among the ``width`` best documents of their whole collection.
+
+    ``hits`` holds query_id, query_vector, document_id, type_order, score and width. Only
+    counts leave the tasks, however wide the candidate list is.
+    """
+    hits = stored(hits, "hits")
+    parts = []
+    for table in _scans(hits, scan_requests):
+        column = lambda name: table.column(name).combine_chunks()
+        vectors = column("query_vector")
+        payload = {"qids": column("query_id").to_numpy(), "doc": column("document_id").to_numpy(zero_copy_only=False),
+                   "kind": column("type_order").to_numpy(), "score": column("score").to_numpy(),
+                   "Q": _matrix(vectors, int(np.diff(vectors.offsets.to_numpy()).max(initial=1)))}
+        parts.append(keys.mapInArrow(_count_kernel(spark.sparkContext.broadcast(payload)), BETTER_SCHEMA))
+    counts = _union(spark, parts, BETTER_SCHEMA).groupBy("query_id", "document_id").agg(F.sum("better").alias("better"))
+    return hits.join(counts, ["query_id", "document_id"]).where(F.col("better") < F.col("width")) \
+        .drop("better", "width", "query_vector")
 
 
 # ---------------------------------------------------------------- retrieval modes
@@ -347,44 +367,44 @@ def _hit_order() -> list[Column]:
     return [F.col("score").desc(), F.col("source"), F.col("document_id")]
 
 
-def _queries_with_plan(questions: DataFrame, routed: DataFrame) -> DataFrame:
-    return routed.join(questions.select("query_id", "query_vector"), "query_id")
+def _plan(questions: DataFrame, routed: DataFrame) -> DataFrame:
+    """Requests with their vectors, and k as the limit of each collection searched."""
+    limit = lambda searched: F.when(F.col(searched) & ~F.col("no_hits"), F.col("k")).otherwise(0).cast("int")
+    return routed.join(questions.select("query_id", "query_vector"), "query_id").select(
+        "*", limit("searches_business").alias("lim0"), limit("searches_review").alias("lim1"))
 
 
 def search_exact(spark: SparkSession, questions: DataFrame, collection: DataFrame,
-                 routed: DataFrame | None = None, block_size: int = 1024) -> DataFrame:
+                 routed: DataFrame | None = None, scan_requests: int = SCAN_REQUESTS) -> DataFrame:
     """Filters first, then the k best passing documents per request.
 
     Returns query_id, rank, document_id, source (0 business, 1 review), score.
     """
     routed = routed if routed is not None else route_requests(questions)
-    r = _queries_with_plan(questions, routed)
-    plan = r.select(
-        "*",
-        F.when(F.col("searches_business") & ~F.col("no_hits"), F.col("k")).otherwise(0).alias("lim0"),
-        F.when(F.col("searches_review") & ~F.col("no_hits"), F.col("k")).otherwise(0).alias("lim1"))
-    cands = score_candidates(spark, plan, search_keys(collection), True, 2, block_size)
-    hits = cands.join(routed.select("query_id", "k"), "query_id") \
-        .select("query_id", "document_id", F.col("type_order").alias("source"), "score", "k")
+    found = score_candidates(spark, _plan(questions, routed), search_keys(collection), 2, scan_requests)
+    hits = found.select("query_id", "document_id", F.col("type_order").alias("source"), "score", F.col("lim").alias("k"))
     return _rank(hits, _hit_order()).select("query_id", "rank", "document_id", "source", "score")
 
 
-def _post_filters(business_rule: bool = True) -> Column:
-    """Filters applied after over-fetching (business hits ignore sentiment and business id)."""
-    city_ok = F.col("city_filter").isNull() | F.coalesce(F.col("city_key") == F.lower(F.col("city_filter")), F.lit(False))
-    stars_ok = F.col("min_stars_filter").isNull() | F.coalesce(F.col("rating") >= F.col("min_stars_filter"), F.lit(False))
-    sent_ok = F.col("sentiment_filter").isNull() | F.coalesce(
-        F.col("sentiment_key") == F.lower(F.col("sentiment_filter")), F.lit(False))
-    biz_ok = F.col("business_filter").isNull() | F.coalesce(F.col("business_id") == F.col("business_filter"), F.lit(False))
-    is_biz = F.col("type_order") == 0
-    return city_ok & stars_ok & (is_biz | (sent_ok & biz_ok))
+def _narrowed(spark: SparkSession, plan: DataFrame, keys: DataFrame, business_width: Column,
+              review_width: Column, scan_requests: int) -> DataFrame:
+    """The k best passing documents per collection, of those among its ``width`` best at all.
+
+    The candidates are a prefix of the ranking, so the filtered top-k holds every hit that
+    can reach the final k.
+    """
+    found = score_candidates(spark, plan, keys, 2, scan_requests)
+    width = F.when(F.col("type_order") == TYPE_ORDER["business"], business_width).otherwise(review_width)
+    hits = found.join(plan.select("query_id", "query_vector", "k", "business_filter"), "query_id").select(
+        "query_id", "query_vector", "document_id", "type_order", "score", "k", width.alias("width"))
+    return within_first(spark, hits, keys, scan_requests).withColumnRenamed("type_order", "source")
 
 
 def search_overfetch(spark: SparkSession, questions: DataFrame, collection: DataFrame,
                      routed: DataFrame | None = None, business_mult: int = 3,
                      review_mult: int = 10, scoped_mult: int = 500,
-                     backfill: bool = True, block_size: int = 1024) -> DataFrame:
-    """Over-fetch candidates, filter afterwards, back-fill business-scoped review requests.
+                     backfill: bool = True, scan_requests: int = SCAN_REQUESTS) -> DataFrame:
+    """Hits among a multiple of k candidates; business-scoped review requests are topped up.
 
     Business candidates are the ``business_mult * k`` best businesses of the whole
     collection, review candidates the ``review_mult * k`` best reviews
@@ -395,57 +415,37 @@ def search_overfetch(spark: SparkSession, questions: DataFrame, collection: Data
     1 review, 2 backfill), score, is_backfill.
     """
     routed = routed if routed is not None else route_requests(questions)
-    r = _queries_with_plan(questions, routed)
-    live = ~F.col("no_hits")
-    rmult = F.when(F.col("business_filter").isNotNull(), F.lit(scoped_mult)).otherwise(F.lit(review_mult))
-    plan = r.select(
-        "*",
-        F.when(F.col("searches_business") & live, F.col("k") * business_mult).otherwise(0).cast("int").alias("lim0"),
-        F.when(F.col("searches_review") & live, F.col("k") * rmult).otherwise(0).cast("int").alias("lim1"))
-    keys = search_keys(collection)
-    cands = score_candidates(spark, plan, keys, False, 2, block_size)
-    filt = routed.select("query_id", "k", "city_filter", "min_stars_filter", "sentiment_filter",
-                         "business_filter", "searches_review")
-    hits = cands.join(filt, "query_id").where(_post_filters()).select(
-        "query_id", "document_id", F.col("type_order").alias("source"), "score", "k",
-        F.lit(False).alias("is_backfill"))
+    plan, keys = stored(_plan(questions, routed), "plan"), search_keys(collection)
+    scoped = F.when(F.col("business_filter").isNotNull(), F.lit(scoped_mult)).otherwise(F.lit(review_mult))
+    hits = _narrowed(spark, plan, keys, F.col("k") * business_mult, F.col("k") * scoped, scan_requests) \
+        .withColumn("is_backfill", F.lit(False))
     if backfill:
-        # The filtered candidates feed the result, the hit counts and the anti-join of the
-        # backfill; keep them once instead of scanning the collection three times.
-        hits = hits.persist()
-        hits = hits.unionByName(_backfill(hits, filt, keys))
+        hits = stored(hits, "narrowed")
+        hits = hits.unionByName(_backfill(spark, hits, plan, keys, scan_requests))
     return _rank(hits, _hit_order()).select("query_id", "rank", "document_id", "source", "score",
                                             "is_backfill")
 
 
-def _backfill(hits: DataFrame, filt: DataFrame, keys: DataFrame) -> DataFrame:
+def _backfill(spark: SparkSession, hits: DataFrame, plan: DataFrame, keys: DataFrame,
+              scan_requests: int) -> DataFrame:
     """Top-up rows for scoped review requests that are short of k hits.
 
-    Short requests (few) are joined to the reviews of their business by equality on
-    business_id; the per-request count of top-up rows is bounded by k through a window.
+    A search with a zero vector scores all documents alike, so it returns the first k
+    passing ones in document id order; a business with very many reviews sends k rows
+    from each task.
     """
     got = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_hits"))
-    short = filt.where(F.col("searches_review") & F.col("business_filter").isNotNull() & (F.col("k") > 0)) \
-        .join(got, "query_id", "left") \
-        .select("query_id", "k", "min_stars_filter", "sentiment_filter",
-                F.col("business_filter").alias("business_id"),
-                (F.col("k") - F.coalesce("n_hits", F.lit(0))).alias("need")) \
-        .where(F.col("need") > 0)
-    reviews = keys.where(F.col("type_order") == 1).select("document_id", "business_id", "rating", "sentiment_key")
-    pool = reviews.join(short, "business_id", "inner").where(
-        (F.col("min_stars_filter").isNull() | F.coalesce(F.col("rating") >= F.col("min_stars_filter"), F.lit(False)))
-        & (F.col("sentiment_filter").isNull()
-           | F.coalesce(F.col("sentiment_key") == F.lower(F.col("sentiment_filter")), F.lit(False))))
-    pool = pool.join(hits.select("query_id", "document_id"), ["query_id", "document_id"], "left_anti")
-    # A literal bound (the largest k of any request) lets Spark keep at most that many
-    # rows per request in each task before the shuffle, so a business holding a third of
-    # all reviews never arrives whole in one task.
-    k_max = filt.agg(F.max("k")).first()[0] or 0
+    short = plan.where(F.col("business_filter").isNotNull() & (F.col("lim1") > 0)).join(got, "query_id", "left") \
+        .withColumn("need", F.col("k") - F.coalesce("n_hits", F.lit(0))).where(F.col("need") > 0)
+    flat = short.withColumn("lim0", F.lit(0)).withColumn("city_filter", F.lit(None).cast("string")) \
+        .withColumn("query_vector", F.transform("query_vector", lambda x: F.lit(0).cast("float")))
+    pool = score_candidates(spark, flat, keys, 2, scan_requests) \
+        .join(hits.select("query_id", "document_id"), ["query_id", "document_id"], "left_anti") \
+        .join(short.select("query_id", "k", "need"), "query_id")
     w = Window.partitionBy("query_id").orderBy("document_id")
-    top = pool.withColumn("_n", F.row_number().over(w)) \
-        .where((F.col("_n") <= F.lit(int(k_max))) & (F.col("_n") <= F.col("need")))
-    return top.select("query_id", "document_id", F.lit(2).alias("source"),
-                      F.lit(BACKFILL_SCORE).alias("score"), "k", F.lit(True).alias("is_backfill"))
+    return pool.withColumn("place", F.row_number().over(w)).where(F.col("place") <= F.col("need")).select(
+        "query_id", "document_id", F.lit(2).alias("source"), F.lit(BACKFILL_SCORE).alias("score"), "k",
+        F.lit(True).alias("is_backfill"))
 
 
 def hydrate(hits: DataFrame, collection: DataFrame) -> DataFrame:
@@ -462,42 +462,34 @@ RETRIEVE_COLUMNS = ["query_id", "rank", "document_id", "document_type", "busines
 
 
 def exact_topk(spark: SparkSession, questions: DataFrame, doc_vectors: DataFrame,
-               default_k: int = 5, block_size: int = 1024) -> DataFrame:
+               default_k: int = 5, scan_requests: int = SCAN_REQUESTS) -> DataFrame:
     """Unfiltered exact inner-product top-k of every question over every stored vector."""
+    no_text = F.lit(None).cast("string")
     keys = vector_table(doc_vectors).select(
-        "document_id", F.lit(0).alias("type_order"), F.lit(None).cast("string").alias("business_id"),
-        F.lit(None).cast("string").alias("city_key"), F.lit(None).cast("double").alias("rating"),
-        F.lit(None).cast("string").alias("sentiment_key"), "embedding")
+        "document_id", F.lit(0).alias("type_order"), no_text.alias("business_id"), no_text.alias("city_key"),
+        F.lit(None).cast("double").alias("rating"), no_text.alias("sentiment_key"), "embedding")
     k = F.coalesce(F.col("top_k"), F.lit(default_k)).cast("int")
     plan = questions.select(
-        "query_id", "query_vector", F.greatest(k, F.lit(0)).alias("lim0"),
-        *[F.lit(None).cast(t).alias(c) for c, t in [("city_filter", "string"), ("min_stars_filter", "double"),
-                                                   ("sentiment_filter", "string"), ("business_filter", "string")]])
-    cands = score_candidates(spark, plan, keys, False, 1, block_size)
-    return cands.select("query_id", F.col("rn").cast("int").alias("rank"), "document_id", "score")
+        "query_id", "query_vector", F.greatest(k, F.lit(0)).alias("lim0"), no_text.alias("city_filter"),
+        F.lit(None).cast("double").alias("min_stars_filter"), no_text.alias("sentiment_filter"),
+        no_text.alias("business_filter"))
+    found = score_candidates(spark, plan, keys, 1, scan_requests)
+    return found.select("query_id", F.col("rn").cast("int").alias("rank"), "document_id", "score")
 
 
 def uniform_search(spark: SparkSession, questions: DataFrame, collection: DataFrame,
-                   default_k: int = 3, mult: int = 5, block_size: int = 1024) -> DataFrame:
-    """Equal over-fetch (``mult * k``) from each searched collection, then city and rating filters.
+                   default_k: int = 3, mult: int = 5, scan_requests: int = SCAN_REQUESTS) -> DataFrame:
+    """Hits among ``mult * k`` candidates of each searched collection, by city and rating only.
 
     A missing rating counts as 0; a NULL city fails an active city filter.
     """
-    routed = route_requests(questions, default_k=default_k)
-    r = _queries_with_plan(questions, routed)
-    live = ~F.col("no_hits")
-    plan = r.select(
-        "*",
-        F.when(F.col("searches_business") & live, F.col("k") * mult).otherwise(0).cast("int").alias("lim0"),
-        F.when(F.col("searches_review") & live, F.col("k") * mult).otherwise(0).cast("int").alias("lim1"))
-    cands = score_candidates(spark, plan, search_keys(collection), False, 2, block_size)
-    filt = routed.select("query_id", "k", "city_filter", "min_stars_filter")
-    c = cands.join(filt, "query_id")
-    city_ok = F.col("city_filter").isNull() | F.coalesce(F.col("city_key") == F.lower(F.col("city_filter")), F.lit(False))
-    stars_ok = F.col("min_stars_filter").isNull() | (F.coalesce(F.col("rating"), F.lit(0.0)) >= F.col("min_stars_filter"))
-    kept = c.where(city_ok & stars_ok).select("query_id", "document_id", F.col("type_order").alias("source"),
-                                              "score", "k")
-    ranked = _rank(kept, _hit_order())
+    no_text = F.lit(None).cast("string")
+    routed = route_requests(questions, default_k=default_k) \
+        .withColumn("sentiment_filter", no_text).withColumn("business_filter", no_text)
+    keys = search_keys(collection).withColumn("rating", F.coalesce("rating", F.lit(0.0)))
+    width = F.col("k") * mult
+    plan = stored(_plan(questions, routed), "plan")
+    ranked = _rank(_narrowed(spark, plan, keys, width, width, scan_requests), _hit_order())
     h = hydrate(ranked, collection)
     return h.select("query_id", F.col("rank").cast("int").alias("rank"), "document_id",
                     F.col("document_type").alias("type"), F.col("business_name").alias("name"), "city",

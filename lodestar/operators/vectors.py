@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.vectors import collection_of, l2_norm, unit
-
-# Caps up to this many rows use a per-partition top-n merged in one task; larger caps
-# use a range-partitioned sort and a distributed rank instead.
-TAKE_ORDERED_MAX = 1_000_000
+from lodestar.session import checkpoint_root
 
 
 def vector_audit(doc_vectors: DataFrame, tolerance: float = 1e-3) -> DataFrame:
@@ -60,15 +57,13 @@ def merge_shards(shards: DataFrame) -> DataFrame:
 def smallest_n(df: DataFrame, key: str, n: int | None) -> DataFrame:
     """The ``n`` rows with the smallest ``key`` (unique); all rows when n is None or 0.
 
-    Up to ``TAKE_ORDERED_MAX`` this is a per-partition top-n; beyond it the rows are
-    range-partitioned by key and checkpointed, partition sizes give each partition's
-    offset, and each row's rank is its offset plus its position, so no task ever holds
-    more than one partition.
+    The rows are range-partitioned by key and checkpointed, partition sizes give each
+    partition's offset, and each row's rank is its offset plus its position, so no task
+    ever holds more than one partition.
     """
     if not n:
         return df
-    if n <= TAKE_ORDERED_MAX:
-        return df.orderBy(key).limit(n)
+    checkpoint_root(df.sparkSession)
     sorted_df = df.repartitionByRange(key).sortWithinPartitions(key) \
         .withColumn("_p", F.spark_partition_id()).checkpoint()
     sorted_df = sorted_df.withColumn("_pos", F.monotonically_increasing_id() - (F.col("_p").cast("bigint") * F.lit(2 ** 33)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import chunking, documents, insights, quality
 from lodestar.session import work_path
-from lodestar.sources.tables import read_table, replace_table, write_and_count
+from lodestar.sources.tables import read_table, write_and_count, write_table
 
 log = logging.getLogger("lodestar.jobs")
 
@@ -41,7 +41,7 @@ def _newest(spark, root, n, sentiment=None) -> DataFrame:
 
 def gold_business_documents(spark: SparkSession, root: str, out: str | None = None,
                             as_of=None) -> DataFrame:
-    """Build and overwrite the gold business table; return it read back."""
+    """Build the gold business table; return it read back."""
     out = out or work_path(spark, "gold_business")
     back, n = write_and_count(_gold_business(spark, root, as_of), out, sort_within=["business_id"])
     log.info("gold business rows written: %d", n)
@@ -50,7 +50,7 @@ def gold_business_documents(spark: SparkSession, root: str, out: str | None = No
 
 def gold_review_documents(spark: SparkSession, root: str, out: str | None = None,
                           as_of=None) -> DataFrame:
-    """Build and overwrite the gold review table; return it read back."""
+    """Build the gold review table; return it read back."""
     out = out or work_path(spark, "gold_review")
     back, n = write_and_count(_gold_reviews(spark, root, as_of), out, sort_within=["business_id"])
     log.info("gold review rows written: %d", n)
@@ -64,13 +64,13 @@ def business_hours_features(spark: SparkSession, root: str) -> DataFrame:
 def business_chunks(spark: SparkSession, root: str, size: int = 1000, overlap: int = 200,
                     out: str | None = None) -> DataFrame:
     chunks = chunking.business_chunks(_gold_business(spark, root), size, overlap)
-    return replace_table(chunks, out or work_path(spark, "business_chunks"))
+    return write_table(chunks, out or work_path(spark, "business_chunks"))
 
 
 def review_chunks(spark: SparkSession, root: str, size: int = 1000, overlap: int = 200,
                   out: str | None = None) -> DataFrame:
     chunks = chunking.review_chunks(_gold_reviews(spark, root), size, overlap)
-    return replace_table(chunks, out or work_path(spark, "review_chunks"))
+    return write_table(chunks, out or work_path(spark, "review_chunks"))
 
 
 def chunk_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +124,7 @@ def latest_reviews(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 def all_business_dashboards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Precompute and store the dashboard of every listed business."""
     dash = insights.all_business_dashboards(_t(spark, root, "listings"), _gold_reviews(spark, root))
-    return replace_table(dash, out or work_path(spark, "dashboards"), sort_within=["business_id"])
+    return write_table(dash, out or work_path(spark, "dashboards"), sort_within=["business_id"])
 
 
 def chain_dashboards(spark: SparkSession, root: str) -> DataFrame:
@@ -165,8 +165,8 @@ def stored_review_count_drift(spark: SparkSession, root: str) -> DataFrame:
 def _split_valid(df: DataFrame, name: str, spark: SparkSession, out: str | None) -> DataFrame:
     base = out or work_path(spark, name)
     df = df.persist()
-    replace_table(df.where("valid").drop("valid", "reason"), f"{base}/clean")
-    replace_table(df.where("NOT valid"), f"{base}/quarantine")
+    write_table(df.where("valid").drop("valid", "reason"), f"{base}/clean")
+    write_table(df.where("NOT valid"), f"{base}/quarantine")
     return df
 
 
@@ -187,7 +187,7 @@ def silver_review_validation(spark: SparkSession, root: str, out: str | None = N
 def orphan_review_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     orphans = quality.orphan_reviews(_t(spark, root, "reviews"), _t(spark, root, "listings"))
     orphans = orphans.select("review_id", "business_id", "ingested_at")
-    return replace_table(orphans, out or work_path(spark, "orphan_reviews"))
+    return write_table(orphans, out or work_path(spark, "orphan_reviews"))
 
 
 def review_latest_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import answering, search
 from lodestar.session import work_path
-from lodestar.sources.tables import read_latest, read_table, replace_table, write_table
+from lodestar.sources.tables import path_exists, read_table, write_table
 
 
 
@@ -23,9 +23,9 @@ def build_collections(spark: SparkSession, root: str, out: str | None = None) ->
     listings, reviews = read_table(spark, root, "listings"), read_table(spark, root, "reviews")
     vectors = read_table(spark, root, "doc_vectors")
     paths = {"business": f"{base}/business", "review": f"{base}/review"}
-    replace_table(search.with_vectors(search.business_search_docs(listings), vectors), paths["business"],
+    write_table(search.with_vectors(search.business_search_docs(listings), vectors), paths["business"],
                 sort_within=["business_id"])
-    replace_table(search.with_vectors(search.review_search_docs(reviews, listings), vectors), paths["review"],
+    write_table(search.with_vectors(search.review_search_docs(reviews, listings), vectors), paths["review"],
                 sort_within=["business_id"])
     return paths
 
@@ -33,7 +33,8 @@ def build_collections(spark: SparkSession, root: str, out: str | None = None) ->
 def load_collections(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Union of the stored collections; an absent one gives no rows, not an error."""
     schema = collection_schema(spark)
-    parts = [read_latest(spark, p, schema) for p in paths.values()]
+    parts = [spark.read.schema(schema).parquet(p) if path_exists(spark, p) else spark.createDataFrame([], schema)
+             for p in paths.values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -98,7 +99,7 @@ def retrieve_exact(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Filtered exact top-k for every request; the hits table is written and read back."""
     questions, collection = questions_and_collection(spark, root)
     hits = _hits(spark, questions, collection).select(*search.RETRIEVE_COLUMNS)
-    return replace_table(hits, out or work_path(spark, "hits"))
+    return write_table(hits, out or work_path(spark, "hits"))
 
 
 def retrieve_overfetch(spark: SparkSession, root: str) -> DataFrame:
@@ -216,4 +217,4 @@ def answer_questions(spark: SparkSession, root: str, generator=None, out: str |
     res = questions.select("query_id").join(answers, "query_id", "left").join(ctx, "query_id", "left") \
         .join(src, "query_id", "left") \
         .select("query_id", "answer", "error", "context", F.coalesce("sources", empty).alias("sources"))
-    return replace_table(res, out or work_path(spark, "answers"))
+    return write_table(res, out or work_path(spark, "answers"))

@@ -14,7 +14,8 @@ from lodestar.operators import documents, vectors
 from lodestar.operators.embedding import HashingEncoder, embed_documents
 from lodestar.functions.vectors import l2_norm, unit
 from lodestar.session import work_path
-from lodestar.sources.tables import path_exists, read_table, replace_table
+from lodestar.sources.tables import path_exists, read_table, write_table
+
 
 def _collections(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     listings = read_table(spark, root, "listings")
@@ -34,7 +35,7 @@ class CountMismatch(RuntimeError):
 
 
 def _write_checked(vecs: DataFrame, expected: DataFrame, path: str) -> DataFrame:
-    back = replace_table(vecs, path, sort_within=["business_id"])
+    back = write_table(vecs, path, sort_within=["business_id"])
     written, size = back.count(), expected.count()
     if written != size:
         raise CountMismatch(f"wrote {written} vectors for {size} documents at {path}")
@@ -82,7 +83,7 @@ def normalize_vectors(spark: SparkSession, root: str) -> DataFrame:
 def merge_vector_shards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge shard outputs into one vector per document and write the merged table."""
     merged = vectors.merge_shards(read_table(spark, root, "doc_vectors"))
-    return replace_table(merged, out or work_path(spark, "merged_vectors"), sort_within=["document_id"])
+    return write_table(merged, out or work_path(spark, "merged_vectors"), sort_within=["document_id"])
 
 
 def capped_index_build(spark: SparkSession, root: str, max_records: int | None = 50_000,
@@ -98,7 +99,7 @@ def capped_index_build(spark: SparkSession, root: str, max_records: int | None =
         kept = vectors.smallest_n(kept, "document_id", max_records)
         table = kept.select(F.lit(name).alias("collection"), "document_id", "business_id",
                             unit("embedding").alias("embedding"))
-        parts.append(replace_table(table, f"{base}/{name}", sort_within=["business_id"]))
+        parts.append(write_table(table, f"{base}/{name}", sort_within=["business_id"]))
     return parts[0].unionByName(parts[1])
 
 
@@ -106,8 +107,7 @@ def incremental_vector_refresh(spark: SparkSession, root: str, encoder=None,
                                out: str | None = None) -> DataFrame:
     """Keep stored vectors, embed documents lacking one, drop vectors of vanished documents.
 
-    The refreshed table is written as a new version (the stored table stays readable
-    until the new one is complete).
+    The refreshed table is written to a new path; the stored one stays as it is.
     """
     enc = encoder or HashingEncoder()
     docs = _all_documents(spark, root)
@@ -118,7 +118,7 @@ def incremental_vector_refresh(spark: SparkSession, root: str, encoder=None,
         "document_id", F.lit(True).alias("reused"), F.col("_stored").alias("embedding"))
     fresh = embed_documents(j.where(F.col("_stored").isNull()), enc, keep=["document_id"]).select(
         "document_id", F.lit(False).alias("reused"), "embedding")
-    return replace_table(reuse.unionByName(fresh), out or work_path(spark, "refreshed_vectors"))
+    return write_table(reuse.unionByName(fresh), out or work_path(spark, "refreshed_vectors"))
 
 
 def resumable_embedding_build(spark: SparkSession, root: str, encoder=None, out: str | None = None,
@@ -162,7 +162,7 @@ def vector_topic_clusters(spark: SparkSession, root: str, k: int = 16) -> DataFr
 
 
 def build_ivf_index(spark: SparkSession, vecs: DataFrame, nlist: int | None = None,
-                    out: str | None = None, max_iter: int = 10):
+                    out: str | None = None):
     """Coarse centroids and the stored index table (document_id, cluster, embedding).
 
     Vectors whose length is not 1 (zero or unnormalised) get cluster -1, which every
@@ -173,8 +173,8 @@ def build_ivf_index(spark: SparkSession, vecs: DataFrame, nlist: int | None = No
 
     from lodestar.operators.clusters import _assign_kernel, spherical_kmeans, unit_vectors
     n = vecs.count()
-    nlist = nlist or max(1, min(4096, int(math.sqrt(max(n, 1)))))
-    centroids = spherical_kmeans(spark, unit_vectors(vecs), nlist, max_iter=max_iter)
+    nlist = nlist or max(2, int(math.sqrt(n)))
+    centroids = spherical_kmeans(unit_vectors(vecs), nlist)
     bc = spark.sparkContext.broadcast(centroids)
     assigned = vecs.select("document_id", "embedding").mapInArrow(
         _assign_kernel(bc), "document_id string, cluster int, similarity double")
@@ -183,7 +183,7 @@ def build_ivf_index(spark: SparkSession, vecs: DataFrame, nlist: int | None = No
     index = assigned.join(vecs.select("document_id", "embedding"), "document_id") \
         .select("document_id", F.when(off_sphere, F.lit(-1)).otherwise(F.col("cluster")).alias("cluster"),
                 "embedding")
-    index = replace_table(index, out or work_path(spark, "ivf_index"), sort_within=["cluster"])
+    index = write_table(index, out or work_path(spark, "ivf_index"), sort_within=["cluster"])
     sizes = {r.cluster: r.n for r in index.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
     return centroids, index, sizes
 

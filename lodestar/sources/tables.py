@@ -88,9 +88,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+class MissingColumns(ValueError):
+    """A stored table lacks columns that its declaration names."""
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a raw table with its declared schema (a stored type mismatch fails the scan)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read a raw table with its declared schema.
+
+    A missing column is an error, as is a stored type that can't be read as declared.
+    """
+    path, declared = table_path(root, name), SCHEMAS[name]
+    missing = set(declared.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise MissingColumns(f"{path} lacks {', '.join(sorted(missing))}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -106,8 +117,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write a Parquet table to a new path and return it read back from storage.
 
-    Existing data is never replaced here (use ``replace_table`` for a table that gets
-    rewritten). ``sort_within`` orders rows inside each file so Parquet min/max
+    Existing data is never replaced: a path that is taken is an error, and stays as it is.
+    ``sort_within`` orders rows inside each file so Parquet min/max
     statistics let later filters on those columns skip row groups.
     """
     if sort_within:
@@ -120,8 +131,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def write_and_count(df: DataFrame, path: str, **kwargs) -> tuple[DataFrame, int]:
-    """Replace a table with a new snapshot, read it back and report the rows written."""
-    back = replace_table(df, path, **kwargs)
+    """Write a table to a new path, read it back and report the rows written."""
+    back = write_table(df, path, **kwargs)
     return back, back.count()
 
 
@@ -198,13 +209,3 @@ def write_version(df: DataFrame, base: str, version: int, **kwargs) -> DataFrame
     if name in taken:
         name = f"v={version}-{uuid.uuid4().hex[:12]}"
     return write_table(df, f"{base}/{name}", **kwargs)
-
-
-def replace_table(df: DataFrame, base: str, **kwargs) -> DataFrame:
-    """Make ``df`` the current content of the versioned table at ``base``.
-
-    The previous snapshots stay readable until the new one is committed, and nothing is
-    deleted; readers take the newest committed snapshot.
-    """
-    vs = committed_versions(df.sparkSession, base)
-    return write_version(df, base, (vs[-1] + 1) if vs else 0, **kwargs)

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 
 import numpy as np
 import pytest
 
-from lodestar.functions.hashing import hashing_vector_py
 from lodestar.operators import answering, chat
 from lodestar.operators.embedding import BatchEncoder, HashingEncoder, embed_documents
 
 T0 = dt.datetime(2023, 1, 1)
 
 
+def hashed(text, dim=64):
+    """The hashing encoder in plain Python."""
+    v = np.zeros(dim)
+    for token in re.findall(r"[^\W_]+", (text or "").lower()):
+        h = int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16)
+        v[h % dim] += -1.0 if h >= 2 ** 31 else 1.0
+    return v / max(np.linalg.norm(v), 1e-9)
+
+
 def test_conversation_queries(spark):
     # Made-up chat turns.
     rows = [(1, 0, "user", "a"), (1, 1, "assistant", "x"), (1, 2, "user", "b"), (1, 2, "user", "b"),
@@ -31,8 +41,8 @@ def test_hashing_encoder_matches_python(spark):
     docs = spark.createDataFrame([(f"d{i}", t) for i, t in enumerate(texts)], "document_id string, document_text string")
     got = {r.document_id: np.array(r.embedding) for r in embed_documents(docs, HashingEncoder(64)).collect()}
     for i, t in enumerate(texts):
-        assert np.allclose(got[f"d{i}"], hashing_vector_py(t, 64), atol=1e-6)
-    assert np.allclose(got["d1"], hashing_vector_py("café" if False else "CAFÉ café", 64), atol=1e-6)
+        assert np.allclose(got[f"d{i}"], hashed(t, 64), atol=1e-6)
+    assert np.allclose(got["d1"], hashed("café" if False else "CAFÉ café", 64), atol=1e-6)
     assert np.linalg.norm(got["d0"]) == pytest.approx(1.0, abs=1e-6)
     assert not got["d3"].any()
 
@@ -47,6 +57,27 @@ def test_batch_encoder_dimension_is_checked(spark):
         embed_documents(docs, bad).collect()
 
 
+def test_encoders_read_texts_where_they_are(spark):
+    docs = spark.createDataFrame([("d0", "x")], "document_id string, document_text string")
+    for encoder in (HashingEncoder(), BatchEncoder("fake", 3, lambda texts: np.ones((len(texts), 3)))):
+        plan = embed_documents(docs, encoder)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+
+
+def test_a_worker_loads_a_model_once(spark, tmp_path):
+    loads = tmp_path / "loads"
+
+    def load():
+        with open(loads, "a") as file:
+            file.write("loaded\n")
+        return lambda texts: np.ones((len(texts), 2))
+
+    docs = spark.range(50).coalesce(1).selectExpr("string(id) AS document_id", "'x' AS document_text")
+    vectors = embed_documents(docs, BatchEncoder("counted", 2, load=load))
+    assert len(vectors.collect()) == len(vectors.collect()) == 50
+    assert 1 <= len(loads.read_text().splitlines()) <= 2  # the second run may get another worker
+
+
 def test_generation_records_errors(spark):
     prompts = spark.createDataFrame(
         [(1, [("system", "s"), ("user", "QUESTION:\nq\n\nEVIDENCE:\nctx")]), (2, [("system", "s"), ("user", "fail")])],

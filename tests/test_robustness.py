@@ -58,3 +58,17 @@ def test_reviews_are_reduced_before_their_first_shuffle(spark, root, job, early)
     assert early in plan
     scan = physical[:physical.index("reviews.parquet")]
     assert early in scan[scan.rindex("Exchange"):]
+
+
+def test_a_taken_path_is_refused_and_left_alone(spark, root, tmp_path):
+    out = str(tmp_path / "gold")
+    rows = jobs.gold_business_documents(spark, root, out=out).count()
+    with pytest.raises(AnalysisException):
+        jobs.gold_business_documents(spark, root, out=out)
+    assert spark.read.parquet(out).count() == rows
+
+
+def test_a_missing_column_is_an_error(spark, root, tmp_path):
+    read_table(spark, root, "reviews").drop("stars").write.parquet(str(tmp_path / "reviews.parquet"))
+    with pytest.raises(MissingColumns, match="stars"):
+        read_table(spark, str(tmp_path), "reviews")

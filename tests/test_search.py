@@ -108,10 +108,10 @@ def test_exact_topk_matches_brute_force(spark, root):
 def test_request_blocks_do_not_change_results(spark, collection):
     q = handmade.questions_df(spark, REQUESTS)
     one = search.search_exact(spark, q, collection).collect()
-    many = search.search_exact(spark, q, collection, block_size=2).collect()
+    many = search.search_exact(spark, q, collection, scan_requests=2).collect()
     assert sorted(one) == sorted(many)
     wide = search.search_overfetch(spark, q, collection, business_mult=1, review_mult=1, scoped_mult=1,
-                                   block_size=2).collect()
+                                   scan_requests=2).collect()
     base = search.search_overfetch(spark, q, collection, business_mult=1, review_mult=1, scoped_mult=1).collect()
     assert sorted(wide) == sorted(base)
 
@@ -131,7 +131,7 @@ def test_kernel_buffer_reduction_is_exact():
     ids = np.array([f"d{i:05d}" for i in range(n)], dtype=object)
     Q = rng.normal(size=(3, d))
     limits = np.array([[5], [7], [1]])
-    payload = {"qids": np.array([1, 2, 3]), "Q": Q, "allowed": limits > 0, "limits": limits,
+    payload = {"qids": np.array([1, 2, 3]), "Q": Q, "limits": limits,
                "city": [None] * 3, "sentiment": [None] * 3, "business": [None] * 3,
                "min_stars": np.full(3, np.nan)}
 
@@ -142,7 +142,7 @@ def test_kernel_buffer_reduction_is_exact():
             "business_id": [None] * m, "city_key": [None] * m, "rating": np.full(m, np.nan),
             "sentiment_key": [None] * m, "embedding": pa.array(list(X[i:i + 100]), pa.list_(pa.float32()))})
 
-    run = search._kernel(Held(payload), False, 1, max_rows=50, min_budget=1)
+    run = search._kernel(Held(payload), max_rows=50, min_budget=1)
     out = list(run(iter(batch(i) for i in range(0, n, 100))))[0].to_pydict()
     scores = np.round(Q @ X.astype(np.float64).T, 6)
     for qi, q in enumerate([1, 2, 3]):

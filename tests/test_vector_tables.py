@@ -13,12 +13,10 @@ from lodestar.plans import jobs, vectors
 from lodestar.sources.tables import read_table
 
 
-def test_smallest_n_both_paths(spark, monkeypatch):
+def test_smallest_n(spark):
     df = spark.range(0, 500).select(F.format_string("id%05d", F.col("id")).alias("k")).repartition(7)
     want = [f"id{i:05d}" for i in range(37)]
     assert sorted(r.k for r in vec_ops.smallest_n(df, "k", 37).collect()) == want
-    monkeypatch.setattr(vec_ops, "TAKE_ORDERED_MAX", 10)
-    assert sorted(r.k for r in vec_ops.smallest_n(df, "k", 37).collect()) == want
     assert vec_ops.smallest_n(df, "k", None).count() == 500
 
 
