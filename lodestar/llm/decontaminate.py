@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from .common import read
 
-# Places that each mask reads in a span of words.
-MASKS = ((0, 1, 2, 4, 7, 9), (0, 2, 3, 6, 8, 9))
+# Places that each mask reads in a span of words. Together they find every overlap of 16 words
+# with up to three changed, of 13 or 14 with two, and of 10 or more with one.
+MASKS = ((0, 1, 2, 3, 4, 7), (0, 1, 2, 6, 8, 9), (0, 3, 4, 6, 8, 9), (1, 4, 5, 6, 7, 9))
 SPAN = 10
 OVERLAP = 16            # words of an overlap, or all of an item that has fewer
 EQUAL = 0.8             # share of them that must agree

@@ -202,6 +202,13 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
-    """The documents, with one kept of each near-duplicate group: that of the smallest doc_id."""
-    kept = near_duplicates(docs, width, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents, with one kept of each near-duplicate group: that of the smallest doc_id.
+
+    Of rows that repeat a doc_id one is kept. Rows without a doc_id can't be told apart and go.
+    """
+    first = F.max(F.col("doc_id") == F.col("component_id")).alias("first")
+    kept = saved(near_duplicates(docs, width, radius).groupBy("doc_id").agg(F.count("*").alias("rows"), first)
+                 .where("first").select("doc_id", "rows"))
+    once = docs.join(kept.where("rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated)

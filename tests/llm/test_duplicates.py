@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -97,6 +98,21 @@ def test_leaks_survive_changed_words_and_spare_clean_documents(spark):
     assert {r.doc_id for r in decontaminate.drop_leaks(docs, items).collect()} == {3, 4, 5, 6}
 
 
+@pytest.mark.parametrize("words, changed", [(16, 3), (14, 2), (13, 2), (10, 1)])
+def test_masks_miss_no_overlap_with_few_changes(words, changed):
+    spots = [{place + at for at in mask} for mask in decontaminate.MASKS
+             for place in range(words - decontaminate.SPAN + 1)]
+    for places in combinations(range(words), changed):
+        assert any(spot.isdisjoint(places) for spot in spots)
+
+
+def test_repeated_rows_are_kept_once(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (2, text), (3, "another text of its own with some words"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [1, 3]
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).where("false")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
