@@ -51,17 +51,18 @@ def _assign_kernel(bc):
     return run
 
 
-def spherical_kmeans(vecs: DataFrame, k: int = 16, max_iter: int = 1000, seed: int = 7) -> np.ndarray:
+def spherical_kmeans(vecs: DataFrame, k: int = 16, max_iter: int = 1000, seed: int = 7,
+                     tol: float = 1e-14) -> np.ndarray:
     """Unit centroids (at most k rows) of a fixed point of spherical k-means.
 
     ``vecs`` holds unit vectors in ``embedding``. Fewer than k distinct vectors give fewer
-    centroids. An iteration that hasn't settled after ``max_iter`` rounds is an error.
+    centroids. Centroids have settled when none moves by more than ``tol`` in cosine distance,
+    by default rounding only; not settling within ``max_iter`` rounds is an error.
     """
     if vecs.isEmpty():
         return np.zeros((0, 1))
     rows = vecs.select(array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
-    # Centroids have settled when the cosine of old and new differs from 1 by rounding only.
-    model = KMeans(k=max(k, 2), distanceMeasure="cosine", tol=1e-14, maxIter=max_iter, seed=seed).fit(rows)
+    model = KMeans(k=max(k, 2), distanceMeasure="cosine", tol=tol, maxIter=max_iter, seed=seed).fit(rows)
     if model.summary.numIter >= max_iter:
         raise NotSettled(f"k-means has not settled after {max_iter} rounds")
     centres = np.array(model.clusterCenters())

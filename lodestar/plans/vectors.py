@@ -174,7 +174,7 @@ def build_ivf_index(spark: SparkSession, vecs: DataFrame, nlist: int | None = No
     from lodestar.operators.clusters import _assign_kernel, spherical_kmeans, unit_vectors
     n = vecs.count()
     nlist = nlist or max(2, int(math.sqrt(n)))
-    centroids = spherical_kmeans(unit_vectors(vecs), nlist)
+    centroids = spherical_kmeans(unit_vectors(vecs), nlist, tol=1e-2)  # coarse cells are enough
     bc = spark.sparkContext.broadcast(centroids)
     assigned = vecs.select("document_id", "embedding").mapInArrow(
         _assign_kernel(bc), "document_id string, cluster int, similarity double")
