@@ -43,7 +43,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     taken = mixing.mix(docs).groupBy(F.col("doc_id").alias("id")).agg(most).where("most.taken > 0")
     figures = [F.col(f"most.{name}").alias(name) for name in ("size", "target", "taken")]
     rest = [docs[name] for name in docs.columns if name not in ("size", "target", "taken")]
-    return docs.join(taken, docs.doc_id == taken.id).select(*rest, *figures)
+    return docs.join(taken, docs.doc_id.eqNullSafe(taken.id)).select(*rest, *figures)
 
 
 STAGES = [

@@ -91,5 +91,10 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents without those that overlap a benchmark item."""
-    return docs.join(benchmark_overlaps(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents without those that overlap a benchmark item.
+
+    Rows that share a doc_id, or have none, are judged each by its own text.
+    """
+    row = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("copy"))
+    leaks = benchmark_overlaps(docs.select(row.alias("doc_id"), "text"), items)
+    return docs.join(leaks.select(F.col("doc_id").alias("leak")).distinct(), row == F.col("leak"), "left_anti")

@@ -74,19 +74,21 @@ def fingerprint(data: bytes | None, width: int) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
-    """(doc_id, fp) of every document; ``fp`` holds the 64 bits as a bigint.
+    """(doc_id, copy, fp) of every document; ``fp`` holds the 64 bits as a bigint.
 
-    Letters A-Z are lower-cased first. Null and blank texts get 0, texts with fewer words
+    ``copy`` hashes the text, which tells rows with the same doc_id apart. Letters A-Z are lower-cased first. Null and blank texts get 0, texts with fewer words
     than ``width`` the hash of all their words.
     """
     def run(batches):
         for batch in slices(batches, "data"):
             values = [fingerprint(x.as_py(), width) for x in batch["data"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.array(values, np.uint64).view(np.int64))], ["doc_id", "fp"])
+                [batch["doc_id"], batch["copy"], pa.array(np.array(values, np.uint64).view(np.int64))],
+                ["doc_id", "copy", "fp"])
 
-    narrow = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("data"))
-    return map_batches(narrow, run, "doc_id bigint, fp bigint")
+    narrow = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("copy"),
+                         F.col("text").cast("binary").alias("data"))
+    return map_batches(narrow, run, "doc_id bigint, copy bigint, fp bigint")
 
 
 def _cells(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,6 +179,13 @@ def as_hex(fp: Column) -> Column:
     return F.lower(F.lpad(F.hex(fp), 16, "0"))
 
 
+def _grouped(distinct: DataFrame, radius: int) -> DataFrame:
+    """Distinct fingerprints with the ``root`` of their component; other columns stay."""
+    groups = connected_components(fingerprint_links(distinct, radius))
+    return distinct.join(groups, distinct.fp == groups.node, "left").select(
+        distinct["*"], F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -188,9 +197,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFra
     """
     prints = saved(fingerprints(docs, width))
     distinct = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(fingerprint_links(distinct, radius))
-    grouped = distinct.join(groups, distinct.fp == groups.node, "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    grouped = _grouped(distinct, radius)
     lowest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = grouped.select("fp", "root").join(lowest, "root").select("fp", "component_id")
     return prints.join(component, "fp").select("doc_id", as_hex(F.col("fp")).alias("fingerprint"), "component_id")
@@ -204,11 +211,18 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
     """The documents, with one kept of each near-duplicate group: that of the smallest doc_id.
 
-    Of rows that repeat a doc_id one is kept. Rows without a doc_id can't be told apart and go.
+    A row without a doc_id stays only if its whole group has none. Of rows that repeat both
+    doc_id and text one is kept.
     """
-    first = F.max(F.col("doc_id") == F.col("component_id")).alias("first")
-    kept = saved(near_duplicates(docs, width, radius).groupBy("doc_id").agg(F.count("*").alias("rows"), first)
-                 .where("first").select("doc_id", "rows"))
-    once = docs.join(kept.where("rows = 1"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated)
+    prints = fingerprints(docs, width).groupBy("fp", "doc_id", "copy").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy", "rows")).alias("first")
+    distinct = saved(prints.groupBy("fp").agg(first))
+    kept = saved(_grouped(distinct, radius).groupBy("root").agg(F.min("first").alias("first")).select("first.*"))
+    # Saved apart, so that the few repeated rows are broadcast instead of shuffling texts again.
+    repeated = saved(kept.where("rows > 1"))
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["copy"])
+        return docs.join(keys, same, "left_semi")
+
+    return rows_of(kept.where("rows = 1")).unionByName(rows_of(repeated).dropDuplicates(["doc_id", "text"]))

@@ -108,9 +108,19 @@ def test_masks_miss_no_overlap_with_few_changes(words, changed):
 
 def test_repeated_rows_are_kept_once(spark):
     text = "one two three four five six seven"
-    rows = [(1, text), (1, text), (2, text), (3, "another text of its own with some words"), (None, "no id")]
+    other = "another text of its own with some words"
+    rows = [(1, text), (1, text), (2, text), (3, other), (3, text), (None, "no id"), (None, other)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [1, 3]
+    assert {tuple(r) for r in simhash.drop_near_duplicates(docs).collect()} == {(1, text), (3, other), (None, "no id")}
+    assert simhash.drop_near_duplicates(docs).count() == 3
+
+
+def test_rows_that_share_an_id_leak_apart(spark):
+    item, clean = " ".join(words(5, 30)), " ".join(words(6, 30))
+    docs = spark.createDataFrame([(1, item), (1, clean), (None, item), (None, clean), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = [tuple(r) for r in decontaminate.drop_leaks(docs, items).collect()]
+    assert sorted(left, key=str) == sorted([(1, clean), (None, clean), (2, None)], key=str)
 
 
 def test_empty_tables(spark):
