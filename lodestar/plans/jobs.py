@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import chunking, documents, insights, quality
+from lodestar.operators import chunking, comparisons, documents, insights, quality
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table, write_and_count, write_table
 
@@ -136,6 +136,22 @@ def owner_dashboard(spark: SparkSession, root: str) -> DataFrame:
                                     _gold_reviews(spark, root))
 
 
+def business_rating_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly and twelve-month ratings of every business, to show if it gets better or worse."""
+    return comparisons.rating_trends(_t(spark, root, "reviews"))
+
+
+def complaint_terms(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The words that mark the complaints about every business."""
+    return comparisons.complaint_terms(_t(spark, root, "reviews"), n)
+
+
+def nearest_competitors(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """For every business, the open ones of its city whose profiles are most like its own."""
+    located = comparisons.located_vectors(_t(spark, root, "listings"), _t(spark, root, "doc_vectors"))
+    return comparisons.nearest_competitors(write_table(located, work_path(spark, "located")), n)
+
+
 def business_profile_by_id(spark: SparkSession, root: str) -> DataFrame:
     return insights.business_profile_by_id(_t(spark, root, "owner_asks"), _gold_business(spark, root))
 
