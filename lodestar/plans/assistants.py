@@ -1,8 +1,9 @@
 """Consumer chat and business-owner assistant jobs, and resumable answer generation.
 
-Both assistants turn their inputs into a request table, embed the request text with the
-caller's encoder (the hashing encoder by default), retrieve with the over-fetching
-retriever against the stored collections, and answer through the caller's generator.
+Both assistants turn their inputs into a request table, encode requests and documents with
+the caller's encoder (the hashing encoder by default), retrieve with the over-fetching
+retriever, and answer through the caller's generator. Document vectors stored by the
+embedding jobs can be given as ``vectors``; those of another encoder are refused.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import answering, chat, search
 from lodestar.operators.embedding import HashingEncoder, embed_documents
-from lodestar.plans.retrieval import load_collections, questions_and_collection, stored_collections
+from lodestar.plans.retrieval import encoded_collection, questions_and_collection
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table, write_table
 
@@ -25,10 +26,11 @@ def conversation_queries(spark: SparkSession, root: str) -> DataFrame:
         "conv_id", "turn", "search_query")
 
 
-def _with_query_vectors(requests: DataFrame, encoder) -> DataFrame:
-    vecs = embed_documents(requests, encoder, text_col="query_text", keep=["query_id"]) \
-        .select("query_id", F.col("embedding").alias("query_vector"))
-    return requests.join(vecs, "query_id")
+def _with_query_vectors(spark: SparkSession, requests: DataFrame, encoder) -> DataFrame:
+    """The requests with their vectors, stored so that each is encoded once."""
+    encoded = embed_documents(requests, encoder, text_col="query_text", keep=requests.columns)
+    return write_table(encoded.withColumnRenamed("embedding", "query_vector").drop("encoder", "dimension"),
+                       work_path(spark, "requests"))
 
 
 def _check_unique(requests: DataFrame) -> None:
@@ -56,14 +58,13 @@ def _answer(spark, requests: DataFrame, collection: DataFrame, generator,
 
 
 def consumer_chat_answers(spark: SparkSession, root: str, encoder=None, generator=None,
-                          k: int = 4) -> DataFrame:
+                          k: int = 4, vectors: DataFrame | None = None) -> DataFrame:
     """Reply to every user chat turn from both collections, with the turn's preferences."""
     enc = encoder or HashingEncoder()
     turns = read_table(spark, root, "chat_turns")
-    requests = chat.consumer_requests(chat.conversation_queries(turns), k).persist()
+    collection = encoded_collection(spark, root, enc, vectors=vectors)
+    requests = _with_query_vectors(spark, chat.consumer_requests(chat.conversation_queries(turns), k), enc)
     _check_unique(requests)
-    requests = _with_query_vectors(requests, enc)
-    collection = load_collections(spark, stored_collections(spark, root))
     out = _answer(spark, requests, collection, generator, without_hits=False)
     reply = F.when(F.col("hits") == 0, F.format_string(NOT_FOUND.replace("{text}", "%s"), F.col("text"))) \
         .otherwise(F.col("answer"))
@@ -72,13 +73,13 @@ def consumer_chat_answers(spark: SparkSession, root: str, encoder=None, generato
 
 
 def owner_copilot_answers(spark: SparkSession, root: str, encoder=None, generator=None,
-                          k: int = 6) -> DataFrame:
+                          k: int = 6, vectors: DataFrame | None = None) -> DataFrame:
     """Answer every owner question from that business's own reviews (k pieces of evidence)."""
     enc = encoder or HashingEncoder()
     requests = chat.owner_requests(read_table(spark, root, "owner_asks"),
                                    read_table(spark, root, "listings"), k)
-    requests = _with_query_vectors(requests, enc)
-    collection = load_collections(spark, stored_collections(spark, root))
+    collection = encoded_collection(spark, root, enc, "review", vectors)
+    requests = _with_query_vectors(spark, requests, enc)
     out = _answer(spark, requests, collection, generator)
     return requests.select("query_id", "ask_id", F.col("query_text").alias("search_query")) \
         .join(out, "query_id").select("ask_id", "search_query", "hits", "context", "answer")

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import answering, search
+from lodestar.operators.embedding import embed_documents
 from lodestar.session import work_path
 from lodestar.sources.tables import path_exists, read_table, write_table
 
 
-
 def build_collections(spark: SparkSession, root: str, out: str | None = None) -> dict[str, str]:
     """Write the business and review vector collections; return their paths."""
     base = out or work_path(spark, "collections")
@@ -30,6 +30,34 @@ def build_collections(spark: SparkSession, root: str, out: str | None = None) ->
     return paths
 
 
+class EncoderMismatch(ValueError):
+    """Stored vectors come from another encoder than the questions."""
+
+
+def encoded_collection(spark: SparkSession, root: str, encoder, doc_type: str = "all",
+                       vectors: DataFrame | None = None) -> DataFrame:
+    """The search collection in the space of ``encoder``, written and read back.
+
+    ``vectors`` are stored tables of the embedding jobs; vectors of another encoder or
+    dimension are refused. Without them the documents are encoded here.
+    """
+    listings, reviews = read_table(spark, root, "listings"), read_table(spark, root, "reviews")
+    docs = search.review_search_docs(reviews, listings)
+    if doc_type == "all":
+        docs = search.business_search_docs(listings).unionByName(docs)
+    if vectors is None:
+        found = embed_documents(docs, encoder, keep=docs.columns).drop("encoder", "dimension")
+    else:
+        same = (F.col("encoder") == encoder.name) & (F.col("dimension") == encoder.dim) & (
+            F.size("embedding") == encoder.dim)
+        other = vectors.where(~F.coalesce(same, F.lit(False))).select("encoder", "dimension").first()
+        if other is not None:
+            raise EncoderMismatch(f"questions use {encoder.name} with {encoder.dim} components, "
+                                  f"stored vectors {other.encoder} with {other.dimension}")
+        found = search.with_vectors(docs, vectors)
+    return write_table(found, work_path(spark, "encoded_collection"), sort_within=["business_id"])
+
+
 def load_collections(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Union of the stored collections; an absent one gives no rows, not an error."""
     schema = collection_schema(spark)
