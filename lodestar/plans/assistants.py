@@ -92,6 +92,7 @@ def resumable_answer_generation(spark: SparkSession, root: str, generator=None,
     routed = search.route_requests(questions)
     hits = search.hydrate(search.search_exact(spark, questions, collection, routed), collection)
     ctx = answering.assemble_context(questions, answering.context_blocks(hits))
-    prompts = answering.build_prompts(questions, ctx)
+    # Stored, so that the search runs once and not again for every batch of answers.
+    prompts = write_table(answering.build_prompts(questions, ctx), work_path(spark, "prompts"))
     return answering.generate_resumable(prompts, store or work_path(spark, "answer_store"), generator,
                                         stop_after=stop_after)

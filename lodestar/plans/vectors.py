@@ -133,7 +133,7 @@ def resumable_embedding_build(spark: SparkSession, root: str, encoder=None, out:
     """
     enc = encoder or HashingEncoder()
     path = out or work_path(spark, "vector_build")
-    docs = _all_documents(spark, root)
+    docs = write_table(_all_documents(spark, root), work_path(spark, "documents"))  # built once for all batches
     schema = "document_id string, document_type string, embedding array<float>, batch int"
     done_any = path_exists(spark, path)
     for i in range(batches):

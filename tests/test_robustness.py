@@ -7,10 +7,11 @@ import os
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from lodestar.operators import answering, search
 from lodestar.plans import jobs, retrieval
-from lodestar.sources.tables import write_version
+from lodestar.sources.tables import MissingColumns, read_table, write_version
 from lodestar.streaming.pipelines import read_all_versions_once
 
 
