@@ -7,7 +7,6 @@ next stage reads it. All but the last keep the columns of the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodestar.llm import decontaminate, mixing, quality, secrets, simhash
 from lodestar.llm.common import read, saved
@@ -35,15 +34,8 @@ def redacted_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep what the mix of sources takes, with ``taken`` saying how many words of each.
-
-    Rows that repeat a doc_id all carry the figures of the one that most is taken of.
-    """
-    most = F.max(F.struct("taken", "size", "target")).alias("most")
-    taken = mixing.mix(docs).groupBy(F.col("doc_id").alias("id")).agg(most).where("most.taken > 0")
-    figures = [F.col(f"most.{name}").alias(name) for name in ("size", "target", "taken")]
-    rest = [docs[name] for name in docs.columns if name not in ("size", "target", "taken")]
-    return docs.join(taken, docs.doc_id.eqNullSafe(taken.id)).select(*rest, *figures)
+    """Keep the passages that the mix of sources takes, as often as it takes them."""
+    return mixing.mixed_texts(docs)
 
 
 STAGES = [

@@ -87,60 +87,109 @@ def _quotas(cells: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix(docs: DataFrame, weights=cycled_weights) -> DataFrame:
-    """(doc_id, size, source_size, target, taken) of every document.
-
-    ``taken`` counts the words of the document that the mix takes, repeats included: from
-    none to three times its ``size``. ``weights`` turns a table of sources into one with a
-    ``weight`` for each. Null texts have no words and a null source is a source of its own.
-    Documents are dealt by hashes of doc_id and size, so reruns agree. Repeated rows are
-    documents of their own, an empty table gives no rows, other columns are not read.
+    """(doc_id, size, source_size, target, taken, ranges) of every document.
+
+    ``ranges`` are the words of the document that the mix takes: those from ``first`` to before
+    ``until``, ``times`` times. ``taken`` counts them, repeats included: from none to three
+    times its ``size``. ``weights`` turns a table of sources into one with a ``weight`` for
+    each. Null texts have no words and a null source is a source of its own. Documents are
+    dealt by hashes of doc_id and size, so reruns agree. Repeated rows are documents of their
+    own, an empty table gives no rows, other columns are not read.
     """
-    ship_package(docs.sparkSession)
     sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    return _ranged(sized, sized, weights).select("doc_id", "size", "source_size", "target", "taken", "ranges")
+
+
+def mixed_texts(docs: DataFrame, weights=cycled_weights) -> DataFrame:
+    """The documents with the words that the mix takes, so that each source meets its target.
+
+    ``text`` holds the document as often as it is taken whole, then its chosen passages, all
+    divided by blank lines. ``taken`` counts these words, ``size`` those of the whole document
+    and ``target`` those that its source should have; ``n_chars`` is counted anew where it
+    exists. Other columns stay, documents of which nothing is taken go.
+    """
+    size = word_count(F.col("text")).alias("size")
+    rows = docs.select("doc_id", "source", size, F.struct("*").alias("row"))
+    ranged = _ranged(saved(docs.select("doc_id", "source", size)), rows, weights, F.col("row.text"))
+    texts = ranged.where("taken > 0").withColumn("passages", _passages(F.col("row.text")))
+    changed = {"text": F.col("passages")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("passages").cast(docs.schema["n_chars"].dataType)
+    rest = [changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns
+            if name not in ("size", "target", "taken")]
+    return texts.select(*rest, "size", "target", "taken")
+
+
+def _ranged(sized: DataFrame, rows: DataFrame, weights, *ties: Column) -> DataFrame:
+    """``rows`` with source_size, target, taken and ranges; both tables have doc_id, source and size.
+
+    ``ties`` order rows that agree in doc_id and size.
+    """
+    ship_package(sized.sparkSession)
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = saved(capped_targets(weights(sizes)))
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     shards = max(1, round(total / SHARD))
     place = F.xxhash64("doc_id", F.lit(SEED))
-    placed = sized.withColumn("shard", F.pmod(place, F.lit(shards)))
-    cells = placed.groupBy("shard", "source").agg(F.sum("size").alias("words")).where("words > 0")
+    shard = F.pmod(place, F.lit(shards)).alias("shard")
+    cells = sized.groupBy(shard, "source").agg(F.sum("size").alias("words")).where("words > 0")
     ratio = sources.select(F.col("source").alias("name"), F.try_divide("target", "source_size").alias("ratio"))
     known = cells.join(ratio, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     quotas = known.groupBy("shard").applyInPandas(
         _quotas, "shard bigint, source string, words bigint, blocks bigint, quota bigint").select(
         F.col("shard").alias("at"), F.col("source").alias("name"), "words", "blocks", "quota")
-    own = Window.partitionBy("shard", "source").orderBy(place, "doc_id", "size")
-    streams = placed.withColumn("end", F.sum("size").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+    own = Window.partitionBy("shard", "source").orderBy(place, "doc_id", "size", *ties)
+    streams = rows.select("*", shard).withColumn(
+        "end", F.sum("size").over(own.rowsBetween(Window.unboundedPreceding, 0)))
     dealt = streams.join(quotas, (F.col("shard") == F.col("at")) & F.col("source").eqNullSafe(F.col("name")), "left")
-    taken = dealt.select("doc_id", "source", "size", F.when(F.col("size") > 0, _taken()).otherwise(0).alias("taken"))
+    none = F.array().cast("array<struct<first:bigint,until:bigint,times:bigint>>")
+    ranged = dealt.select(*rows.columns, F.when(F.col("size") > 0, _ranges()).otherwise(none).alias("ranges"))
+    taken = F.aggregate("ranges", F.lit(0).cast("bigint"), lambda sum, r: sum + (r["until"] - r["first"]) * r["times"])
     named = sources.select(F.col("source").alias("name"), "source_size", "target")
-    return taken.join(named, F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "size", "source_size", "target", F.col("taken").cast("bigint"))
+    return ranged.withColumn("taken", taken).join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
 
-def _taken() -> Column:
-    """Words of a document in the chosen blocks of its source's stream.
+def _ranges() -> Column:
+    """The words of a document in the chosen blocks of its source's stream.
 
     Block b of n spans words b * words / n to (b + 1) * words / n. Every block is taken
     quota / n times; the remainder is spread evenly over the stream, whose order is seeded.
+    Chosen blocks in a row make one range.
     """
     words, blocks, quota = F.col("words"), F.col("blocks"), F.col("quota")
     start, end = F.col("end") - F.col("size"), F.col("end")
     edge = lambda b: F.floor(b * words / blocks)
-    first = F.greatest(F.floor(start * blocks / words) - 1, F.lit(0))
-    last = F.least(F.floor(end * blocks / words) + 1, blocks - 1)
+    first = F.greatest(F.floor(start * blocks / words) - 1, F.lit(0)).cast("bigint")
+    last = F.least(F.floor(end * blocks / words) + 1, blocks - 1).cast("bigint")
     rest = quota % blocks
-
-    def part(b: Column) -> Column:
-        inside = F.greatest(F.least(end, edge(b + 1)) - F.greatest(start, edge(b)), F.lit(0))
-        chosen = F.floor((b + 1) * rest / blocks) > F.floor(b * rest / blocks)
-        return F.when(chosen, inside).otherwise(F.lit(0)).cast("bigint")
-
-    some = F.aggregate(F.sequence(first.cast("bigint"), last.cast("bigint")), F.lit(0).cast("bigint"),
-                       lambda total, b: total + part(b))
-    return F.floor(quota / blocks) * F.col("size") + F.when(rest > 0, some).otherwise(0)
+    chosen = lambda b: F.floor((b + 1) * rest / blocks) > F.floor(b * rest / blocks)
+    near = F.sequence(first, last)
+    opening = F.filter(near, lambda b: chosen(b) & ((b == first) | ~chosen(b - 1)))
+    closing = F.filter(near, lambda b: chosen(b) & ((b == last) | ~chosen(b + 1)))
+
+    def span(first: Column, until: Column, times: Column) -> Column:
+        return F.struct(first.cast("bigint").alias("first"), until.cast("bigint").alias("until"),
+                        times.cast("bigint").alias("times"))
+
+    some = F.zip_with(opening, closing, lambda a, b: span(
+        F.greatest(edge(a), start) - start, F.least(edge(b + 1), end) - start, F.lit(1)))
+    whole = F.array(span(F.lit(0), F.col("size"), F.floor(quota / blocks)))
+    return F.filter(F.concat(whole, some), lambda r: (r["until"] > r["first"]) & (r["times"] > 0))
+
+
+def _passages(text: Column) -> Column:
+    """The words in ``ranges``, as often as they are taken; a whole text keeps its ends."""
+    whole = lambda r: (r["first"] == 0) & (r["until"] == F.col("size"))
+    copies = F.flatten(F.transform(F.filter("ranges", whole), lambda r: F.array_repeat(text, r["times"].cast("int"))))
+    parts = F.filter("ranges", lambda r: ~whole(r))
+    passage = lambda words, r: F.rtrim(F.array_join(F.slice(
+        words, (r["first"] + 1).cast("int"), (r["until"] - r["first"]).cast("int")), ""), F.lit(" \t\n\v\f\r"))
+    # An array of one array, so that the text is split once and not for each range.
+    split = F.array(F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)))
+    cut = F.flatten(F.transform(split, lambda words: F.transform(parts, lambda r: passage(words, r))))
+    return F.array_join(F.when(F.size(parts) > 0, F.concat(copies, cut)).otherwise(copies), "\n\n")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix with weights 1, 2, 3 takes of all documents."""
-    return mix(read(spark, folder, "documents"))
+    return mix(read(spark, folder, "documents")).drop("ranges")

@@ -40,6 +40,26 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(docs.where("false")).count() == 0
 
 
+def test_mixed_texts_hold_the_words_that_targets_ask_for(spark):
+    rng = random.Random(4)
+    text = lambda i: " " + "".join(f"w{i}.{n}" + rng.choice([" ", "\n", " \t"]) for n in range(rng.randint(1, 500)))
+    rows = [(i % 290, text(i), "abc"[i % 3], 0, "x") for i in range(300)] + [(300, None, "a", 0, "x"), (301, " ", None, 0, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, size string")
+    got = mixing.mixed_texts(docs).toPandas()
+    assert set(got.columns) == {"doc_id", "text", "source", "n_chars", "size", "target", "taken"}
+    assert (got["text"].str.split().str.len() == got["taken"]).all() and (got["text"].str.len() == got["n_chars"]).all()
+    by = got.groupby("source").agg({"taken": "sum", "target": "first"})
+    assert len(by) == 3 and (abs(by["taken"] - by["target"]) <= 0.02 * by["target"] + 64).all()
+    texts = {(row[0], row[2]): [] for row in rows}
+    for row in rows:
+        texts[row[0], row[2]].append(row[1])
+    for row in got.itertuples():
+        passages = [p.strip("\n") for p in row.text.split("\n\n")]
+        assert any(all(p in whole for p in passages) for whole in texts[row.doc_id, row.source])
+    taken = mixing.mix(docs).where("taken > 0").toPandas()["taken"]
+    assert sorted(taken) == sorted(got["taken"])
+
+
 def test_top_scores_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "TILE", 60)
     monkeypatch.setattr(topk, "BLOCK", 5)
