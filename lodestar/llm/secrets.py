@@ -27,8 +27,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _HEX_KEY = re.compile(r"30(?:[0-7][0-9a-fA-F]|8[1-3])[0-9a-fA-F]{60,}")
 # 0x30 opens a key's outer sequence, which base64 writes as M and one of A-P.
-_BASE64_KEY = re.compile(r"M[A-P][A-Za-z0-9+/]{38,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-_OPENSSH = re.compile(r"b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_BASE64_KEY = re.compile(r"M[A-P](?=([A-Za-z0-9+/]{38}))")
+_OPENSSH = re.compile(r"b3BlbnNzaC1rZXktdjE(?=[A-Za-z0-9+/])")
+# Base64 at the start or after a line end, which may be escaped, as in JSON, or indented, as in YAML.
+_LINE = re.compile(r"(?:[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*)?([A-Za-z0-9+/]+)")
+_PADDING = re.compile(r"={0,2}")
 _SIGNED = re.compile(r"ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]+")
 
 
@@ -70,16 +73,65 @@ def is_private_key(data: bytes) -> bool:
     return version and data[parts[0][1]] <= 3 and (parts[1][0], parts[2][0]) in {(2, 2), (0x30, 4), (4, 0xA0)}
 
 
-def is_openssh_key(data: bytes) -> bool:
-    """Whether bytes are an OpenSSH private key: its mark, then fields whose lengths fit."""
+def openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH private key that data starts with; 0 if there is none.
+
+    The key is its mark, fields whose lengths fit, public keys and the private part. One that
+    is cut off behind the first fields takes all of the data.
+    """
     at = 15
     if data[:at] != b"openssh-key-v1\0":
-        return False
+        return 0
     for _ in range(3):  # cipher, key derivation, its options
         at += 4 + int.from_bytes(data[at:at + 4], "big")
         if at + 4 > len(data):
-            return False
-    return 1 <= int.from_bytes(data[at:at + 4], "big") <= 64
+            return 0
+    keys, at = int.from_bytes(data[at:at + 4], "big"), at + 4
+    if not 1 <= keys <= 64:
+        return 0
+    for _ in range(keys + 1):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    return min(at, len(data))
+
+
+def _joined(text: str, start: int, most: int) -> tuple[str, int]:
+    """Up to ``most`` base64 characters from a place on, without line ends, and where they end."""
+    parts, at = [], start
+    while most > 0 and (line := _LINE.match(text, at)):
+        parts.append(line[1][:most])
+        at = line.start(1) + len(parts[-1])
+        most -= len(parts[-1])
+    return "".join(parts), at
+
+
+def _declared_size(data: bytes) -> int:
+    """Bytes of the sequence that data starts with, by its length; 0 if no version comes first."""
+    count = data[1] & 0x7F if data[1] >= 0x80 else 0
+    version = _element(data, 2 + count)
+    if data[0] != 0x30 or count > 4 or version is None or version[0] != 2 or version[2] - version[1] != 1:
+        return 0
+    return 2 + count + (int.from_bytes(data[2:2 + count], "big") if count else data[1])
+
+
+def _base64_keys(text: str) -> list[tuple[int, int]]:
+    """Spans of the private keys in base64; each ends with its structure."""
+    spans, at = [], 0
+    for m in _BASE64_KEY.finditer(text):
+        size = _declared_size(_decode(m[0] + m[1])) if m.start() >= at else 0
+        if size:
+            key, end = _joined(text, m.start(), -(-size * 4 // 3))
+            if is_private_key(_decode(key)):
+                at = _PADDING.match(text, end).end()
+                spans.append((m.start(), at))
+    at = 0
+    for m in _OPENSSH.finditer(text):
+        if m.start() >= at:
+            key, _ = _joined(text, m.start(), len(text))
+            size = openssh_size(_decode(key[:len(key) - (len(key) % 4 == 1)]))
+            if size:
+                at = _PADDING.match(text, _joined(text, m.start(), -(-size * 4 // 3))[1]).end()
+                spans.append((m.start(), at))
+    return spans
 
 
 def is_signed_token(text: str) -> bool:
@@ -103,8 +155,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    keys = [m.span() for m in _BASE64_KEY.finditer(text) if is_private_key(_decode(m[0]))]
-    keys += [m.span() for m in _OPENSSH.finditer(text) if is_openssh_key(_decode(m[0]))]
+    keys = _base64_keys(text)
     keys += [m.span() for m in _HEX_KEY.finditer(text) if is_private_key(bytes.fromhex(m[0][:len(m[0]) & ~1]))]
     found += [(*span, "key") for span in keys]
     found += [(*m.span(), "token") for m in _SIGNED.finditer(text) if is_signed_token(m[0])]

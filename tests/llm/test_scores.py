@@ -108,6 +108,23 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.find_secrets("é AKIA" + "A" * 16) == [(2, 22, "access")]
 
 
+def test_keys_are_found_whole_however_their_lines_end():
+    """All keys here are made up."""
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    openssh = b"openssh-key-v1\0" + field(b"none") + field(b"none") + field(b"") + b"\0\0\0\1" + field(b"p" * 51) + field(b"s" * 136)
+    for data in (made_up_key(), openssh):
+        key = base64.b64encode(data).decode()
+        for end in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t"):
+            body = end.join(key[i:i + 64] for i in range(0, len(key), 64))
+            for after in (f"{end}-----END", f"{end}Then words follow", '"'):
+                text = f"-----BEGIN{end}{body}{after}"
+                spans = [(a, b) for a, b, kind in secrets.find_secrets(text) if kind == "key"]
+                assert [text[a:b] for a, b in spans] == [body]
+                bare = text.replace("=", "")
+                assert [bare[a:b] for a, b, kind in secrets.find_secrets(bare) if kind == "key"] == [body.rstrip("=")]
+                assert secrets.redact(text) == f"-----BEGIN{end}[secret]{after}"
+
+
 def test_secrets_of_documents(spark):
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate([*ODD, "a secret: abcdefg b"])],
                                  "doc_id long, text string, n_chars long")
