@@ -17,32 +17,52 @@ from .common import read
 # with up to three changed, of 13 or 14 with two, and of 10 or more with one.
 MASKS = ((0, 1, 2, 3, 4, 7), (0, 1, 2, 6, 8, 9), (0, 3, 4, 6, 8, 9), (1, 4, 5, 6, 7, 9))
 SPAN = 10
+# Items of 10 to 12 or 15 words may have one more word changed than that; these find the rest.
+CLOSE = ((0, 2, 5, 7, 8), (0, 3, 5, 7, 8), (2, 3, 5, 6, 9), (1, 2, 3, 4, 8))
 OVERLAP = 16            # words of an overlap, or all of an item that has fewer
 EQUAL = 0.8             # share of them that must agree
 SEEDS = 1_000_000       # benchmark seeds broadcast at a time: about 40 MB
+# A character of a script that puts no spaces between words, with its marks.
+UNSPACED = "([" + "".join(rf"\p{{Is{name}}}" for name in (
+    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + r"]\p{M}*)"
+
+
+def _words(text: Column) -> Column:
+    """The lower-cased runs of letters, marks and digits; characters in scripts without spaces."""
+    return F.split(F.regexp_replace(F.lower(text), UNSPACED, " $1 "), r"[^\p{L}\p{M}\p{N}]+")
 
 
 def word_hashes(text: Column) -> Column:
-    """Hashes of the lower-cased runs of letters, marks and digits."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
-    return F.transform(words, lambda word: F.xxhash64(word))
+    """Hashes of the words of a text."""
+    return F.transform(_words(text), lambda word: F.xxhash64(word))
 
 
-def _seeded(words: Column, place: Column) -> Column:
-    """The seeds of all masks at one place of an array of word hashes."""
-    return F.array(*(F.xxhash64(F.lit(number), *(F.get(words, place + at) for at in mask))
-                     for number, mask in enumerate(MASKS)))
+def masks_of(size: int) -> list[tuple[int, tuple[int, ...]]]:
+    """(span, places) of the masks that find every overlap with an item of ``size`` words.
+
+    An item shorter than ``SPAN`` has one mask, which reads all of its words.
+    """
+    if size < SPAN:
+        return [(size, tuple(range(size)))]
+    return [(SPAN, mask) for mask in (MASKS + CLOSE if size in (10, 11, 12, 15) else MASKS)]
 
 
-def _seeds(rows: DataFrame, place: str) -> DataFrame:
-    """One row for each mask and each place where a whole span fits.
+def _seeds(rows: DataFrame, place: str, masks: dict, own: bool = False) -> DataFrame:
+    """One row for each mask and each place of an array of word hashes where its span fits.
 
-    The outer form keeps Spark from computing the hashes twice, once to filter rows; rows
-    without a place have a null seed and join nothing.
+    ``masks`` has the sizes of the items that need each mask; with ``own``, rows are items and
+    use only theirs. The outer form keeps Spark from computing the hashes twice, once to
+    filter rows; rows without a place have a null seed and join nothing.
     """
-    last = F.size("words") - SPAN
-    placed = rows.select("*", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias(place))
-    return placed.select("*", F.explode_outer(_seeded(F.col("words"), F.col(place))).alias("seed"))
+    size, least = F.size("words"), min(span for span, _ in masks)
+    placed = rows.select("*", F.explode_outer(F.when(size >= least, F.sequence(F.lit(0), size - least))).alias(place))
+    seeds = []
+    for number, ((span, mask), sizes) in enumerate(masks.items()):
+        seed = F.xxhash64(F.lit(number), *(F.get("words", F.col(place) + at) for at in mask))
+        if span > least:
+            seed = F.when(F.col(place) + span <= size, seed)
+        seeds.append(F.when(F.least(size, F.lit(OVERLAP)).isin(sizes), seed) if own else seed)
+    return placed.select("*", F.explode_outer(F.array(*seeds)).alias("seed"))
 
 
 def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -52,16 +72,22 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     the document with at least ``EQUAL`` of them unchanged. ``at_word`` is where the item
     starts in the document (negative if its start is missing), ``n_equal`` of its
     ``n_words`` agree there; of several places the fullest counts, then the first. Items
-    under ``SPAN`` words are too short to tell from chance and match nothing, as do null
-    and empty texts. Repeated rows give the same result once; other columns are not read.
+    under ``SPAN`` words must stand unchanged, as a changed one can't be told from chance.
+    In scripts without spaces each character counts as a word. Null and empty texts match
+    nothing. Repeated rows give the same result once; other columns are not read.
     """
-    items = items.select("item_id", F.filter(
-        F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "").alias("words")).select(
+    items = items.select("item_id", F.filter(_words(F.col("text")), lambda w: w != "").alias("words")).select(
         "item_id", F.transform("words", lambda w: F.xxhash64(w)).alias("words")).where(
-        F.size("words") >= SPAN).distinct()
-    keys = _seeds(items, "at").select("seed", "item_id", "at", F.size("words").alias("n_words")).distinct()
+        F.size("words") > 0).distinct()
+    masks: dict = {}
+    for row in items.select(F.least(F.size("words"), F.lit(OVERLAP)).alias("size")).distinct().orderBy("size").collect():
+        for mask in masks_of(row["size"]):
+            masks.setdefault(mask, []).append(row["size"])
+    masks = masks or {mask: [OVERLAP] for mask in masks_of(OVERLAP)}
+    keys = _seeds(items, "at", masks, own=True).where("seed is not null").select(
+        "seed", "item_id", "at", F.size("words").alias("n_words")).distinct()
     blocks = -(-keys.count() // SEEDS)
-    hashed = _seeds(docs.select("doc_id", word_hashes(F.col("text")).alias("words")), "place")
+    hashed = _seeds(docs.select("doc_id", word_hashes(F.col("text")).alias("words")), "place", masks)
     found = None
     for block in range(max(1, blocks)):
         part = keys.where(F.pmod("seed", F.lit(max(1, blocks))) == block)

@@ -106,6 +106,26 @@ def test_masks_miss_no_overlap_with_few_changes(words, changed):
         assert any(spot.isdisjoint(places) for spot in spots)
 
 
+@pytest.mark.parametrize("words", range(10, 17))
+def test_masks_of_an_item_miss_no_overlap_that_counts(words):
+    spots = [{place + at for at in mask} for span, mask in decontaminate.masks_of(words)
+             for place in range(words - span + 1)]
+    for places in combinations(range(words), int(words * (1 - decontaminate.EQUAL) + 1e-9)):
+        assert any(spot.isdisjoint(places) for spot in spots)
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    ten = words(9, 10)
+    texts = ["Who wrote the Iliad?", "yes", " ".join(ten), "水的沸点是多少度", "地球绕着太阳转一圈需要多少天的时间", "น้ำเดือดที่"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    changed = [w if i not in (3, 6) else "other" for i, w in enumerate(ten)]
+    docs = table(spark, ["so: who wrote the iliad", "who wrote an iliad", "Yes.", "yesterday", " ".join(["x", *changed, "y"]),
+                         "请问水的沸点是多少度？谢谢", "水的沸点", "问：地球绕着太阳转一周需要多少天的时间", "ว่าน้ำเดือดที่ร้อย"])
+    found = {(r.doc_id, r.item_id): r for r in decontaminate.benchmark_overlaps(docs, items).collect()}
+    assert set(found) == {(0, 0), (2, 1), (4, 2), (5, 3), (7, 4), (8, 5)}
+    assert (found[0, 0].at_word, found[0, 0].n_equal, found[4, 2].n_equal) == (1, 4, 8)
+
+
 def test_repeated_rows_are_kept_once(spark):
     text = "one two three four five six seven"
     other = "another text of its own with some words"
