@@ -98,9 +98,8 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = K) -> DataFrame:
     valid = saved(vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
                   .select(F.col("vec_id").cast("bigint"), quantized(F.col("embedding")).alias("steps")))
     blocks = saved(_packed(valid.where(queries), BLOCK, "block"))
-    tiles = _packed(valid, TILE, "tile").select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks.count() - 1)))).alias("turn"))
-    numbered = blocks.withColumn("turn", F.row_number().over(Window.orderBy("block")) - 1)
+    last = blocks.agg(F.max("block")).first()[0] or 0
+    tiles = _packed(valid, TILE, "tile").select("*", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"))
 
     def run(batches):
         for batch in batches:
@@ -110,7 +109,7 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = K) -> DataFrame:
                 found = best(block, asking, tile, ids, k)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
 
-    pairs = tiles.join(numbered, "turn").select("tile_ids", "tile_rows", "block_ids", "block_rows")
+    pairs = tiles.join(blocks, "block").select("tile_ids", "tile_rows", "block_ids", "block_rows")
     found = map_batches(pairs.repartition(64), run, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

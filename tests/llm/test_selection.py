@@ -76,6 +76,12 @@ def test_top_scores_equal_brute_force(spark, monkeypatch):
     assert found == want
 
 
+def test_no_single_task_gathers_the_vectors(spark):
+    frame = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    plan = topk.top_scores(frame, F.col("vec_id") % 2 == 0, k=3)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+
+
 def test_pipeline_keeps_clean_distinct_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
