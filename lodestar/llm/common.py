@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, ship_package, work_path
@@ -59,24 +59,38 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def smallest_hashes(rows: DataFrame, group: str, per_group: int, seed: str = "") -> DataFrame:
+    """Of each value of ``group``, the ``per_group`` rows whose doc_id has the smallest hash.
+
+    ``group`` has few values, none null. Their counts give a bound on the hash that about four
+    times the rows wanted stay under, so that only these reach the ranking, however many rows
+    and tasks there are.
+    """
+    counts = {row[group]: row["n"] for row in rows.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not counts:
+        return rows
+    order = F.xxhash64("doc_id", F.lit(seed))
+    bounds = {value: min(4 * (per_group + 25) * 2 ** 64 // n, 2 ** 64 - 1) - 2 ** 63 for value, n in counts.items()}
+    bound = F.create_map(*(F.lit(x) for pair in bounds.items() for x in pair))[F.col(group)]
+    place = F.row_number().over(Window.partitionBy(group).orderBy(order, "doc_id"))
+    return rows.where(order <= bound).withColumn("place", place).where(F.col("place") <= per_group).drop("place")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
                     max_bytes: int = 65536) -> DataFrame:
     """(data, label) of at most ``per_class`` training documents of each 0/1 label.
 
     The documents with the smallest hashes of their ids are taken, without the held-out
     quarter and without texts over ``max_bytes``, so the sample is bounded and the same
-    on every run.
+    on every run. Of rows that share a doc_id one text counts, the first in byte order.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("data")).where(
         (F.octet_length("data") <= max_bytes) & (F.length("text") > 0))
-    marks = labels.select("doc_id", F.col(label).alias("label")).where(~held_out(F.col("doc_id")))
-    order = F.xxhash64(F.col("doc_id"), F.lit(label))
-    chosen = None
-    for value in (0, 1):
-        part = marks.where(F.col("label") == value).orderBy(order, "doc_id").limit(per_class)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    return texts.join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id")
+    marks = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(
+        ~held_out(F.col("doc_id")) & F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").alias("label"))
+    chosen = smallest_hashes(marks, "label", per_class, label)
+    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("data").alias("data"))
 
 
 __all__ = ["WORD", "checkpoint_root", "held_out", "labelled_sample", "map_batches", "read",
-           "saved", "ship_package", "slices"]
+           "saved", "ship_package", "slices", "smallest_hashes"]

@@ -123,4 +123,5 @@ def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     row = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("copy"))
     leaks = benchmark_overlaps(docs.select(row.alias("doc_id"), "text"), items)
-    return docs.join(leaks.select(F.col("doc_id").alias("leak")).distinct(), row == F.col("leak"), "left_anti")
+    leaks = leaks.select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, row == leaks["leak"], "left_anti")

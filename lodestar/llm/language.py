@@ -7,10 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import held_out, map_batches, read, saved, slices
+from .common import held_out, map_batches, read, saved, slices, smallest_hashes
 
 SIZES = (1, 2, 3)       # characters in an n-gram
 BUCKETS = 1 << 16
@@ -79,12 +79,11 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> tuple[li
     held-out documents, and those without language, text or over ``MAX_CHARS``, are left
     out. The n-grams are counted on the executors.
     """
-    ranked = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).where(
-        F.length("text").between(1, MAX_CHARS)).select("doc_id", "lang").withColumn(
-        "place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
+    usable = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).where(
+        F.length("text").between(1, MAX_CHARS)).select("doc_id", "lang")
     # Saved, so that its size is known and the few ids are broadcast instead of shuffling texts.
-    chosen = saved(ranked.where(F.col("place") <= per_language).select(F.col("doc_id").alias("chosen")).distinct())
-    sample = docs.join(chosen, F.col("doc_id") == F.col("chosen")).select("lang", "text")
+    chosen = saved(smallest_hashes(usable, "lang", per_language).select("doc_id").distinct())
+    sample = docs.select("doc_id", "lang", "text").join(chosen, "doc_id").select("lang", "text")
 
     def run(batches):
         counts: dict[str, np.ndarray] = {}

@@ -129,7 +129,8 @@ def fit(texts: list[str], labels: list[int], exceptions: frozenset[str] = frozen
         errors += 1 if label else -1
         if density < after and errors < best:
             best, cut = errors, max((density + after) / 2 if density else after / 2, 1e-9)
-    return Lexicon(weights, lexicon.exceptions, cut * (1 - TOXIC) / TOXIC)
+    # Without a cut no text holds a term: any positive scale then gives scores of 0.
+    return Lexicon(weights, lexicon.exceptions, cut * (1 - TOXIC) / TOXIC or 1.0)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Lexicon:
