@@ -216,7 +216,8 @@ def manifest(docs: DataFrame, present: Column | None = None) -> DataFrame:
     changed = F.lit(None).cast("string") if present is None else present
     leaves = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.coalesce(F.concat(F.lit("="), "lang"), F.lit("-")).alias("tree"),
                          leaf_digest().alias("leaf"), changed.alias("other"))
-    found = prove(leaves.withColumn("other", F.coalesce("other", "leaf"))).withColumn(
+    # Saved, as sorting by ranges reads its input twice.
+    found = prove(saved(leaves.withColumn("other", F.coalesce("other", "leaf")))).withColumn(
         "folded_root", folded(F.col("other"), F.col("path")))
     siblings = F.array_join(F.transform("path", lambda step: F.substring(step, 2, 64)), "")
     return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", "path",
