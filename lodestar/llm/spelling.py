@@ -23,7 +23,7 @@ LEADS = 2               # times that a form must be as frequent as its variant
 AXES = 32               # letters share the counts of an axis if their codes agree in the last five bits
 CELL = 1 << 14          # words in a cell, about
 SAMPLED = 1 << 17       # words that the cells are fitted on at most; all words are dealt to them
-LEAF = 32               # words in a leaf of the finer tree
+LEAF = 256              # words in a leaf of the finer tree
 PAIRS = 1 << 16         # pairs whose letters are compared at a time
 
 
@@ -52,6 +52,12 @@ def points(codes: np.ndarray) -> np.ndarray:
     return counts.astype(np.int8 if size < 128 else np.int32)
 
 
+def marks(at: np.ndarray) -> np.ndarray:
+    """Two bits for each axis: whether it is above 0 and above 1. Points differ in at most as many bits as they are apart."""
+    bits = np.stack([at > 0, at > 1], axis=2).reshape(len(at), 2 * AXES)
+    return np.packbits(bits, axis=1).view(np.uint64).ravel()
+
+
 def halves(at: np.ndarray) -> tuple[int, int] | None:
     """The axis and the highest count of the lower half that split points most evenly; None if all agree."""
     low, high = at.min(axis=0), at.max(axis=0)
@@ -108,6 +114,7 @@ def near_pairs(left: np.ndarray, right: np.ndarray):
     a, b = points(left), points(right)
     wide = np.promote_types(a.dtype, b.dtype)
     a, b = a.astype(wide), b.astype(wide)
+    a_marks, b_marks = marks(a), marks(b)
     todo = [(np.arange(len(a)), np.arange(len(b)))]
     while todo:
         near, inside = todo.pop()
@@ -122,8 +129,7 @@ def near_pairs(left: np.ndarray, right: np.ndarray):
             continue
         for start in range(0, len(near), max(1, PAIRS // len(inside))):
             rows = near[start:start + max(1, PAIRS // len(inside))]
-            apart = np.abs(a[rows][:, None] - box[None]).sum(axis=2, dtype=np.int32)
-            i, j = np.nonzero(apart <= radius)
+            i, j = np.nonzero(np.bitwise_count(a_marks[rows][:, None] ^ b_marks[inside]) <= radius)
             i, j = rows[i], inside[j]
             same = one_edit(left[i], right[j])
             yield i[same], j[same]
