@@ -31,6 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions.vectors import dot
 from lodestar.operators.documents import business_collection, review_collection
 from lodestar.session import ship_package, work_path
 from lodestar.sources.tables import write_table
@@ -199,9 +200,26 @@ def _batches(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.Re
             yield batch.slice(start, max_rows)
 
 
-def _kernel(bc, max_rows: int = BATCH, min_budget: int = 100_000):
+def _by_document(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """A batch of passages in order of their documents, and where each document starts."""
+    _, codes = np.unique(batch.column("document_id").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+    order = np.argsort(codes, kind="stable")
+    return batch.take(pa.array(order)), np.flatnonzero(np.diff(codes[order], prepend=-1))
+
+
+def _distinct(part: dict) -> dict:
+    """The best candidate of each request and document."""
+    _, doc = np.unique(part["doc"].astype(str), return_inverse=True)
+    order = np.lexsort((-part["s"], doc, part["qi"]))
+    first = np.diff(part["qi"][order], prepend=-1).astype(bool) | np.diff(doc[order], prepend=-1).astype(bool)
+    return {k: v[order[first]] for k, v in part.items()}
+
+
+def _kernel(bc, max_rows: int = BATCH, min_budget: int = 100_000, passages: bool = False):
     """Build the per-partition scoring function for ``mapInArrow``.
 
+    With ``passages``, rows are parts of documents, and a document scores as its best part.
+
     Candidates are buffered per task and cut back to each request's limit whenever the
     buffer outgrows a few times the total of the limits, so task memory is bounded by
     the limits, not by the size of the partition.
@@ -217,8 +235,13 @@ def _kernel(bc, max_rows: int = BATCH, min_budget: int = 100_000):
         least = p["min_stars"][:, None]
         floor = np.full(limits.shape, -np.inf)
         kept, buffered = [], 0
+        joined = lambda: [_distinct({k: np.concatenate([part[k] for part in kept]) for k in CANDIDATE_FIELDS})] if passages else kept
         for b in _batches(batches, max_rows):
+            if passages:
+                b, starts = _by_document(b)
             D = _matrix(b.column("embedding"), Q.shape[1])
+            if passages:  # what requests filter by is the same for all parts of a document
+                b = b.take(pa.array(starts))
             kind = b.column("type_order").to_numpy(zero_copy_only=False).astype(np.int64)
             ids = b.column("document_id").to_numpy(zero_copy_only=False)
             rating = b.column("rating").to_numpy(zero_copy_only=False).astype(np.float64)
@@ -229,7 +252,10 @@ def _kernel(bc, max_rows: int = BATCH, min_budget: int = 100_000):
                 fits = {c: (wanted[c][rows] == -2) | (codes[c] == wanted[c][rows]) for c in codes}
                 passes = fits["city"] & (np.isnan(least[rows]) | (rating >= least[rows]))
                 passes &= (kind != TYPE_ORDER["review"]) | (fits["sentiment"] & fits["business"])
-                S = np.where(passes, np.round(Q[rows] @ D.T, SCORE_DECIMALS), -np.inf)
+                S = np.round(Q[rows] @ D.T, SCORE_DECIMALS)
+                if passages and len(starts):
+                    S = np.maximum.reduceat(S, starts, axis=1)
+                S = np.where(passes, S, -np.inf)
                 for t in range(limits.shape[1]):
                     cols = np.nonzero(kind == t)[0]
                     St = S[:, cols]
@@ -238,10 +264,10 @@ def _kernel(bc, max_rows: int = BATCH, min_budget: int = 100_000):
                     kept.append({"qi": qi + start, "doc": ids[cols[ci]], "t": np.full(len(qi), t), "s": St[qi, ci]})
                     buffered += len(qi)
                 if buffered > budget:
-                    kept = [_reduce(kept, limits, floor)]
+                    kept = [_reduce(joined(), limits, floor)]
                     buffered = len(kept[0]["qi"])
         if buffered:
-            best = _reduce(kept, limits, floor)
+            best = _reduce(joined(), limits, floor)
             yield pa.RecordBatch.from_pydict({
                 "query_id": pa.array(p["qids"][best["qi"]], pa.int64()),
                 "document_id": pa.array(best["doc"], pa.string()),
@@ -286,11 +312,12 @@ def _union(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFram
 
 
 def score_candidates(spark: SparkSession, plan: DataFrame, keys: DataFrame, ntypes: int = 2,
-                     scan_requests: int = SCAN_REQUESTS) -> DataFrame:
+                     scan_requests: int = SCAN_REQUESTS, passages: bool = False) -> DataFrame:
     """Per (request, collection) the top-``lim{t}`` documents of ``keys`` passing its filters.
 
     ``plan`` holds one row per request: query_id, query_vector, lim0..lim{ntypes-1} and
     the filter columns of ``route_requests``. ``rn`` ranks inside each (request, collection).
+    With ``passages``, ``keys`` has a row for each part of a document, and the best one counts.
     """
     ship_package(spark)
     limits = [f"lim{t}" for t in range(ntypes)]
@@ -298,11 +325,13 @@ def score_candidates(spark: SparkSession, plan: DataFrame, keys: DataFrame, ntyp
     plan = plan.where(" OR ".join(f"{limit} > 0" for limit in limits)).select(
         "query_id", "query_vector", *limits, F.lower("city_filter").alias("city_filter"), "min_stars_filter",
         F.lower("sentiment_filter").alias("sentiment_filter"), "business_filter")
-    parts = [keys.mapInArrow(_kernel(spark.sparkContext.broadcast(_payload(requests, ntypes))), CANDIDATE_SCHEMA)
+    parts = [keys.mapInArrow(_kernel(spark.sparkContext.broadcast(_payload(requests, ntypes)), passages=passages), CANDIDATE_SCHEMA)
              for requests in _scans(stored(plan, "requests"), scan_requests)]
     # Partition the (few) candidates by request once: the per-collection ranking here and
     # the per-request merge that follows both reuse this partitioning.
     candidates = _union(spark, parts, CANDIDATE_SCHEMA).repartition("query_id")
+    if passages:  # those of one document may come from several tasks
+        candidates = candidates.groupBy("query_id", "document_id", "type_order", "lim").agg(F.max("score").alias("score"))
     w = Window.partitionBy("query_id", "type_order").orderBy(F.col("score").desc(), F.col("document_id"))
     return candidates.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.col("lim"))
 
@@ -328,9 +357,10 @@ def _count_kernel(bc):
                 S = np.round(Q[rows] @ D.T, SCORE_DECIMALS)
                 before = (S > score[rows]) | ((S == score[rows]) & (np.arange(len(ids)) < place[rows]))
                 better[rows] += (before & (kind == p["kind"][rows][:, None])).sum(axis=1)
+        some = better > 0  # few hits have better documents in every task
         yield pa.RecordBatch.from_pydict({
-            "query_id": pa.array(p["qids"], pa.int64()), "document_id": pa.array(p["doc"], pa.string()),
-            "better": pa.array(better, pa.int64())})
+            "query_id": pa.array(p["qids"][some], pa.int64()), "document_id": pa.array(p["doc"][some], pa.string()),
+            "better": pa.array(better[some], pa.int64())})
 
     return run
 
@@ -352,7 +382,8 @@ def within_first(spark: SparkSession, hits: DataFrame, keys: DataFrame,
                    "Q": _matrix(vectors, int(np.diff(vectors.offsets.to_numpy()).max(initial=1)))}
         parts.append(keys.mapInArrow(_count_kernel(spark.sparkContext.broadcast(payload)), BETTER_SCHEMA))
     counts = _union(spark, parts, BETTER_SCHEMA).groupBy("query_id", "document_id").agg(F.sum("better").alias("better"))
-    return hits.join(counts, ["query_id", "document_id"]).where(F.col("better") < F.col("width")) \
+    return hits.join(counts, ["query_id", "document_id"], "left") \
+        .where(F.coalesce("better", F.lit(0)) < F.col("width")) \
         .drop("better", "width", "query_vector")
 
 
@@ -386,6 +417,26 @@ def search_exact(spark: SparkSession, questions: DataFrame, collection: DataFram
     return _rank(hits, _hit_order()).select("query_id", "rank", "document_id", "source", "score")
 
 
+def search_passages(spark: SparkSession, questions: DataFrame, passages: DataFrame, routed: DataFrame,
+                    scan_requests: int = SCAN_REQUESTS) -> DataFrame:
+    """The k best documents of each request, each by its best passage.
+
+    ``passages`` has vectors and the filter columns of their documents. Returns query_id, rank,
+    document_id, score, and the chunk_id and chunk_number of the passage: the first of the best.
+    """
+    plan = _plan(questions, routed)
+    found = score_candidates(spark, plan, search_keys(passages), 2, scan_requests, passages=True)
+    ranked = _rank(found.select("query_id", "document_id", F.col("type_order").alias("source"), "score",
+                                F.col("lim").alias("k")), _hit_order())
+    hits = stored(ranked.join(plan.select("query_id", "query_vector"), "query_id"), "passage_hits")
+    # The few hits look up which of their passages it was.
+    near = F.round(dot(F.col("query_vector"), F.col("embedding")), SCORE_DECIMALS)
+    parts = hits.join(passages.select("document_id", "chunk_id", "chunk_number", "embedding"), "document_id")
+    best = F.min(F.struct((-near).alias("far"), "chunk_number", "chunk_id")).alias("best")
+    return parts.groupBy("query_id", "rank", "document_id", "score").agg(best).select(
+        "query_id", "rank", "document_id", "score", "best.chunk_id", "best.chunk_number")
+
+
 def _narrowed(spark: SparkSession, plan: DataFrame, keys: DataFrame, business_width: Column,
               review_width: Column, scan_requests: int) -> DataFrame:
     """The k best passing documents per collection, of those among its ``width`` best at all.

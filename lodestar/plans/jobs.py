@@ -12,9 +12,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import chunking, comparisons, documents, insights, quality
+from lodestar.operators import chunking, comparisons, documents, insights, quality, sentiment
 from lodestar.session import work_path
-from lodestar.sources.tables import read_table, write_and_count, write_table
+from lodestar.sources.tables import new_version, read_table, write_and_count, write_table
 
 log = logging.getLogger("lodestar.jobs")
 
@@ -41,8 +41,11 @@ def _newest(spark, root, n, sentiment=None) -> DataFrame:
 
 def gold_business_documents(spark: SparkSession, root: str, out: str | None = None,
                             as_of=None) -> DataFrame:
-    """Build the gold business table; return it read back."""
-    out = out or work_path(spark, "gold_business")
+    """Build the gold business table; return it read back.
+
+    Every build is a new snapshot under ``out``, and the newest one is the current table.
+    """
+    out = new_version(spark, out or work_path(spark, "gold_business"))
     back, n = write_and_count(_gold_business(spark, root, as_of), out, sort_within=["business_id"])
     log.info("gold business rows written: %d", n)
     return back
@@ -50,8 +53,11 @@ def gold_business_documents(spark: SparkSession, root: str, out: str | None = No
 
 def gold_review_documents(spark: SparkSession, root: str, out: str | None = None,
                           as_of=None) -> DataFrame:
-    """Build the gold review table; return it read back."""
-    out = out or work_path(spark, "gold_review")
+    """Build the gold review table; return it read back.
+
+    Every build is a new snapshot under ``out``, and the newest one is the current table.
+    """
+    out = new_version(spark, out or work_path(spark, "gold_review"))
     back, n = write_and_count(_gold_reviews(spark, root, as_of), out, sort_within=["business_id"])
     log.info("gold review rows written: %d", n)
     return back
@@ -210,6 +216,11 @@ def review_latest_versions(spark: SparkSession, root: str) -> DataFrame:
     return documents.latest_review_versions(_t(spark, root, "reviews"))
 
 
+def review_text_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """The sentiment of every review as its text has it, beside that of its stars."""
+    return sentiment.text_sentiment(_t(spark, root, "reviews"))
+
+
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_distinct_reviewers(_t(spark, root, "reviews"))
 

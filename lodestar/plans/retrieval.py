@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import answering, search
-from lodestar.operators.embedding import embed_documents
+from lodestar.operators import answering, chunking, search, text_search
+from lodestar.operators.embedding import HashingEncoder, embed_documents
 from lodestar.session import work_path
 from lodestar.sources.tables import path_exists, read_table, write_table
 
@@ -34,6 +34,16 @@ class EncoderMismatch(ValueError):
     """Stored vectors come from another encoder than the questions."""
 
 
+def refuse_other_encoders(vectors: DataFrame, encoder) -> None:
+    """Raise an error if a stored vector is not one of this encoder."""
+    same = (F.col("encoder") == encoder.name) & (F.col("dimension") == encoder.dim) & (
+        F.size("embedding") == encoder.dim)
+    other = vectors.where(~F.coalesce(same, F.lit(False))).select("encoder", "dimension").first()
+    if other is not None:
+        raise EncoderMismatch(f"questions use {encoder.name} with {encoder.dim} components, "
+                              f"stored vectors {other.encoder} with {other.dimension}")
+
+
 def encoded_collection(spark: SparkSession, root: str, encoder, doc_type: str = "all",
                        vectors: DataFrame | None = None) -> DataFrame:
     """The search collection in the space of ``encoder``, written and read back.
@@ -48,12 +58,7 @@ def encoded_collection(spark: SparkSession, root: str, encoder, doc_type: str =
     if vectors is None:
         found = embed_documents(docs, encoder, keep=docs.columns).drop("encoder", "dimension")
     else:
-        same = (F.col("encoder") == encoder.name) & (F.col("dimension") == encoder.dim) & (
-            F.size("embedding") == encoder.dim)
-        other = vectors.where(~F.coalesce(same, F.lit(False))).select("encoder", "dimension").first()
-        if other is not None:
-            raise EncoderMismatch(f"questions use {encoder.name} with {encoder.dim} components, "
-                                  f"stored vectors {other.encoder} with {other.dimension}")
+        refuse_other_encoders(vectors, encoder)
         found = search.with_vectors(docs, vectors)
     return write_table(found, work_path(spark, "encoded_collection"), sort_within=["business_id"])
 
@@ -154,6 +159,71 @@ def review_vector_search(spark: SparkSession, root: str) -> DataFrame:
         "state", F.col("rating").alias("stars"), "sentiment", "review_date", "score")
 
 
+def _review_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One search document for each review, with or without a vector."""
+    return search.stored(search.review_search_docs(
+        read_table(spark, root, "reviews"), read_table(spark, root, "listings")), "review_texts")
+
+
+def review_text_search(spark: SparkSession, root: str) -> DataFrame:
+    """The k best reviews of every question by the words they share with it."""
+    questions, documents = read_table(spark, root, "questions"), _review_documents(spark, root)
+    routed = search.route_requests(questions, collections=("review",))
+    hits = text_search.text_search(questions, routed, documents)
+    return search.hydrate(hits, documents).select(
+        "query_id", "rank", "document_id", "review_id", "business_id", "business_name", "city",
+        "state", F.col("rating").alias("stars"), "sentiment", "review_date", "score")
+
+
+def hybrid_review_search(spark: SparkSession, root: str, multiple: int = 10) -> DataFrame:
+    """The best reviews of every question by meaning and by wording together.
+
+    The ``multiple * k`` best of the vector search and of the text search are merged by place.
+    """
+    questions, collection = questions_and_collection(spark, root)
+    documents = _review_documents(spark, root)
+    routed = search.stored(search.route_requests(questions, collections=("review",)), "routed")
+    wide = routed.withColumn("k", F.col("k") * multiple)
+    by_vector = search.search_exact(spark, questions, collection, wide)
+    by_text = text_search.text_search(questions, wide, documents)
+    hits = text_search.merge_rankings(by_vector, by_text, routed.select("query_id", "k"))
+    return hits.join(documents.select("document_id", "business_id"), "document_id").select(
+        "query_id", "rank", "document_id", "business_id", "vector_rank", "text_rank", "score")
+
+
+def passage_vectors(spark: SparkSession, root: str, encoder=None, out: str | None = None) -> DataFrame:
+    """Write the vectors of all passages: of each business and each review, 1000 characters with 200 shared.
+
+    Each row carries its document's filter columns and the encoder's name and dimension.
+    """
+    listings, reviews = read_table(spark, root, "listings"), read_table(spark, root, "reviews")
+    docs = search.business_search_docs(listings).unionByName(search.review_search_docs(reviews, listings))
+    keep = ["document_type", "business_id", "business_name", "city", "rating", "sentiment"]
+    passages = chunking.chunk_documents(docs, keep)
+    found = embed_documents(passages, encoder or HashingEncoder(), text_col="chunk_text", keep=passages.columns)
+    return write_table(found, out or work_path(spark, "passage_vectors"), sort_within=["business_id"])
+
+
+def chunk_vector_search(spark: SparkSession, root: str, encoder=None, vectors: DataFrame | None = None) -> DataFrame:
+    """The best documents of every question, each by its best matching passage.
+
+    ``vectors`` is a table of ``passage_vectors``; vectors of another encoder or dimension are
+    refused. Without it the passages are encoded here.
+    """
+    encoder = encoder or HashingEncoder()
+    if vectors is None:
+        vectors = passage_vectors(spark, root, encoder)
+    else:
+        refuse_other_encoders(vectors, encoder)
+    questions = read_table(spark, root, "questions")
+    asked = embed_documents(questions, encoder, text_col="query_text", keep=["query_id"]).select(
+        "query_id", F.col("embedding").alias("query_vector"))
+    hits = search.search_passages(spark, asked, vectors, search.route_requests(questions))
+    return hits.join(vectors.select("chunk_id", "document_type", "business_id", "business_name", "chunk_text"), "chunk_id").select(
+        "query_id", "rank", "document_id", "document_type", "business_id", "business_name", "chunk_id",
+        "chunk_number", "chunk_text", "score")
+
+
 def business_scoped_review_search(spark: SparkSession, root: str, scoped_mult: int = 500) -> DataFrame:
     questions, collection = questions_and_collection(spark, root)
     scoped = questions.where(F.col("business_id").isNotNull() & (F.col("business_id") != ""))

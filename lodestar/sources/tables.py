@@ -209,3 +209,19 @@ def write_version(df: DataFrame, base: str, version: int, **kwargs) -> DataFrame
     if name in taken:
         name = f"v={version}-{uuid.uuid4().hex[:12]}"
     return write_table(df, f"{base}/{name}", **kwargs)
+
+
+def new_version(spark: SparkSession, base: str) -> str:
+    """The folder for the next snapshot of a versioned table, behind all that were begun."""
+    return f"{base}/v={max((n for n, _, _ in _version_dirs(spark, base)), default=-1) + 1}"
+
+
+def commit_version(spark: SparkSession, folder: str) -> None:
+    """Make a snapshot that holds several tables current, once all of them are written."""
+    fs, path, jvm = file_system(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"), True).close()
+
+
+def current_folder(spark: SparkSession, base: str) -> str | None:
+    """The folder of the current snapshot of a versioned table; None before the first."""
+    return next(reversed(committed_folders(spark, base)), None)

@@ -62,10 +62,10 @@ def test_reviews_are_reduced_before_their_first_shuffle(spark, root, job, early)
 
 
 def test_a_taken_path_is_refused_and_left_alone(spark, root, tmp_path):
-    out = str(tmp_path / "gold")
-    rows = jobs.gold_business_documents(spark, root, out=out).count()
+    out = str(tmp_path / "chunks")
+    rows = jobs.business_chunks(spark, root, out=out).count()
     with pytest.raises(AnalysisException):
-        jobs.gold_business_documents(spark, root, out=out)
+        jobs.business_chunks(spark, root, out=out)
     assert spark.read.parquet(out).count() == rows
 
 
