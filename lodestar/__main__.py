@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from lodestar.plans import assistants, jobs, retrieval, streams, vectors
+from lodestar.plans import assistants, build, jobs, retrieval, streams, vectors
 from lodestar.session import build_session
 
-MODULES = [jobs, retrieval, vectors, assistants, streams]
+MODULES = [jobs, build, retrieval, vectors, assistants, streams]
 
 
 def available() -> dict:

@@ -68,6 +68,24 @@ def business_kpis_by_name(gold_reviews: DataFrame) -> DataFrame:
     return kpis_by(gold_reviews.where(F.col("business_name").isNotNull()), "business_name")
 
 
+def review_kpis_by_name(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+    """As ``business_kpis_by_name``, straight from the raw tables.
+
+    Reviews are reduced to one row for each business before these meet their names.
+    """
+    stars = nan_to_null("stars")
+    sentiment = sentiment_of(stars)
+    sums = reviews.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("total_reviews"), F.sum(stars).alias("stars"), F.count(stars).alias("rated"),
+        *(F.count_if(sentiment == kind).alias(f"{kind[:3]}_cnt") for kind in ("positive", "neutral", "negative")))
+    names = listings.where(F.col("name").isNotNull()).groupBy("business_id", F.col("name").alias("business_name")).agg(
+        F.count(F.lit(1)).alias("copies"))
+    pooled = lambda name: F.sum(F.col(name) * F.col("copies"))
+    return sums.join(names, "business_id").groupBy("business_name").agg(
+        pooled("total_reviews").alias("total_reviews"), F.try_divide(pooled("stars"), pooled("rated")).alias("avg_stars"),
+        *(pooled(name).alias(name) for name in ("pos_cnt", "neu_cnt", "neg_cnt")))
+
+
 def _pct(part: str, total: str = "total_reviews") -> Column:
     return F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(total)) * F.lit(100.0),
                       F.lit(0.0))

@@ -57,17 +57,17 @@ def merge_shards(shards: DataFrame) -> DataFrame:
 def smallest_n(df: DataFrame, key: str, n: int | None) -> DataFrame:
     """The ``n`` rows with the smallest ``key`` (unique); all rows when n is None or 0.
 
-    The rows are range-partitioned by key and checkpointed, partition sizes give each
-    partition's offset, and each row's rank is its offset plus its position, so no task
-    ever holds more than one partition.
+    The keys are range-partitioned and checkpointed, partition sizes give each partition's
+    offset, and each key's rank is its offset plus its position, so no task ever holds more
+    than one partition. Only keys are sorted; the rows of those kept are joined to them.
     """
     if not n:
         return df
     checkpoint_root(df.sparkSession)
-    sorted_df = df.repartitionByRange(key).sortWithinPartitions(key) \
+    sorted_df = df.select(key).repartitionByRange(key).sortWithinPartitions(key) \
         .withColumn("_p", F.spark_partition_id()).checkpoint()
     sorted_df = sorted_df.withColumn("_pos", F.monotonically_increasing_id() - (F.col("_p").cast("bigint") * F.lit(2 ** 33)))
     sizes = sorted_df.groupBy("_p").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_p", (F.sum("_size").over(Window.orderBy("_p")) - F.col("_size")).alias("_off"))
     ranked = sorted_df.join(F.broadcast(offsets), "_p")
-    return ranked.where(F.col("_off") + F.col("_pos") < F.lit(n)).drop("_p", "_pos", "_off")
+    return df.join(ranked.where(F.col("_off") + F.col("_pos") < F.lit(n)).select(key), key, "left_semi")

@@ -3,7 +3,8 @@
 Both assistants turn their inputs into a request table, encode requests and documents with
 the caller's encoder (the hashing encoder by default), retrieve with the over-fetching
 retriever, and answer through the caller's generator. Document vectors stored by the
-embedding jobs can be given as ``vectors``; those of another encoder are refused.
+embedding jobs can be given as ``vectors``; those of another encoder are refused. With a vector
+``store``, only texts that are new to it are encoded.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import answering, chat, search
 from lodestar.operators.embedding import HashingEncoder, embed_documents
+from lodestar.operators.vector_store import embed_stored
 from lodestar.plans.retrieval import encoded_collection, questions_and_collection
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table, write_table
@@ -26,9 +28,12 @@ def conversation_queries(spark: SparkSession, root: str) -> DataFrame:
         "conv_id", "turn", "search_query")
 
 
-def _with_query_vectors(spark: SparkSession, requests: DataFrame, encoder) -> DataFrame:
+def _with_query_vectors(spark: SparkSession, requests: DataFrame, encoder, store: str | None = None) -> DataFrame:
     """The requests with their vectors, stored so that each is encoded once."""
-    encoded = embed_documents(requests, encoder, text_col="query_text", keep=requests.columns)
+    if store is None:
+        encoded = embed_documents(requests, encoder, text_col="query_text", keep=requests.columns)
+    else:
+        encoded = embed_stored(requests, encoder, store, text_col="query_text", keep=requests.columns)
     return write_table(encoded.withColumnRenamed("embedding", "query_vector").drop("encoder", "dimension"),
                        work_path(spark, "requests"))
 
@@ -58,12 +63,12 @@ def _answer(spark, requests: DataFrame, collection: DataFrame, generator,
 
 
 def consumer_chat_answers(spark: SparkSession, root: str, encoder=None, generator=None,
-                          k: int = 4, vectors: DataFrame | None = None) -> DataFrame:
+                          k: int = 4, vectors: DataFrame | None = None, store: str | None = None) -> DataFrame:
     """Reply to every user chat turn from both collections, with the turn's preferences."""
     enc = encoder or HashingEncoder()
     turns = read_table(spark, root, "chat_turns")
-    collection = encoded_collection(spark, root, enc, vectors=vectors)
-    requests = _with_query_vectors(spark, chat.consumer_requests(chat.conversation_queries(turns), k), enc)
+    collection = encoded_collection(spark, root, enc, vectors=vectors, store=store)
+    requests = _with_query_vectors(spark, chat.consumer_requests(chat.conversation_queries(turns), k), enc, store)
     _check_unique(requests)
     out = _answer(spark, requests, collection, generator, without_hits=False)
     reply = F.when(F.col("hits") == 0, F.format_string(NOT_FOUND.replace("{text}", "%s"), F.col("text"))) \
@@ -73,13 +78,13 @@ def consumer_chat_answers(spark: SparkSession, root: str, encoder=None, generato
 
 
 def owner_copilot_answers(spark: SparkSession, root: str, encoder=None, generator=None,
-                          k: int = 6, vectors: DataFrame | None = None) -> DataFrame:
+                          k: int = 6, vectors: DataFrame | None = None, store: str | None = None) -> DataFrame:
     """Answer every owner question from that business's own reviews (k pieces of evidence)."""
     enc = encoder or HashingEncoder()
     requests = chat.owner_requests(read_table(spark, root, "owner_asks"),
                                    read_table(spark, root, "listings"), k)
-    collection = encoded_collection(spark, root, enc, "review", vectors)
-    requests = _with_query_vectors(spark, requests, enc)
+    collection = encoded_collection(spark, root, enc, "review", vectors, store)
+    requests = _with_query_vectors(spark, requests, enc, store)
     out = _answer(spark, requests, collection, generator)
     return requests.select("query_id", "ask_id", F.col("query_text").alias("search_query")) \
         .join(out, "query_id").select("ask_id", "search_query", "hits", "context", "answer")

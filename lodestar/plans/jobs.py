@@ -98,7 +98,7 @@ def business_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_kpis_by_name(spark: SparkSession, root: str) -> DataFrame:
-    return insights.business_kpis_by_name(_gold_reviews(spark, root))
+    return insights.review_kpis_by_name(_t(spark, root, "reviews"), _t(spark, root, "listings"))
 
 
 def sentiment_shares(spark: SparkSession, root: str) -> DataFrame:

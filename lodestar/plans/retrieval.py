@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import answering, chunking, search, text_search
 from lodestar.operators.embedding import HashingEncoder, embed_documents
+from lodestar.operators.vector_store import embed_stored
 from lodestar.session import work_path
 from lodestar.sources.tables import path_exists, read_table, write_table
 
@@ -45,17 +46,20 @@ def refuse_other_encoders(vectors: DataFrame, encoder) -> None:
 
 
 def encoded_collection(spark: SparkSession, root: str, encoder, doc_type: str = "all",
-                       vectors: DataFrame | None = None) -> DataFrame:
+                       vectors: DataFrame | None = None, store: str | None = None) -> DataFrame:
     """The search collection in the space of ``encoder``, written and read back.
 
     ``vectors`` are stored tables of the embedding jobs; vectors of another encoder or
-    dimension are refused. Without them the documents are encoded here.
+    dimension are refused. Without them the documents are encoded here, or those alone whose
+    text is new to the vector ``store``, if one is given.
     """
     listings, reviews = read_table(spark, root, "listings"), read_table(spark, root, "reviews")
     docs = search.review_search_docs(reviews, listings)
     if doc_type == "all":
         docs = search.business_search_docs(listings).unionByName(docs)
-    if vectors is None:
+    if vectors is None and store is not None:
+        found = embed_stored(docs, encoder, store, keep=docs.columns).drop("encoder", "dimension")
+    elif vectors is None:
         found = embed_documents(docs, encoder, keep=docs.columns).drop("encoder", "dimension")
     else:
         refuse_other_encoders(vectors, encoder)

@@ -7,10 +7,12 @@ review_id (its newest version), rendered as in the gold tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import documents, vectors
+from lodestar.operators import chat, chunking, documents, search, vector_store, vectors
 from lodestar.operators.embedding import HashingEncoder, embed_documents
 from lodestar.functions.vectors import l2_norm, unit
 from lodestar.session import work_path
@@ -72,6 +74,22 @@ def hashing_encoder_vectors(spark: SparkSession, root: str, dim: int = 64) -> Da
         .select("document_id", "document_type", "embedding")
 
 
+def _searched_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every text that search encodes: documents, their passages, questions and chat queries."""
+    docs = search.stored(_all_documents(spark, root), "documents")
+    chats = chat.conversation_queries(read_table(spark, root, "chat_turns"))
+    asks = chat.owner_requests(read_table(spark, root, "owner_asks"), read_table(spark, root, "listings"))
+    texts = [(docs, "document_text"), (chunking.chunk_documents(docs, []), "chunk_text"),
+             (read_table(spark, root, "questions"), "query_text"), (chats, "search_query"), (asks, "query_text")]
+    return reduce(DataFrame.unionByName, (table.select(F.col(text).alias("text")) for table, text in texts))
+
+
+def text_vector_store(spark: SparkSession, root: str, encoder=None, store: str | None = None) -> DataFrame:
+    """Encode the texts that search uses and the store lacks; return all of them with their vectors."""
+    texts = search.stored(_searched_texts(spark, root), "texts")
+    return vector_store.text_uses(texts, encoder or HashingEncoder(), store or work_path(spark, "text_vectors"))
+
+
 def vector_audit(spark: SparkSession, root: str) -> DataFrame:
     return vectors.vector_audit(read_table(spark, root, "doc_vectors"))
 
