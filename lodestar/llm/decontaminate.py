@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read
+from .common import read, saved
 
 # Places that each mask reads in a span of words. Together they find every overlap of 16 words
 # with up to three changed, of 13 or 14 with two, and of 10 or more with one.
@@ -21,6 +21,7 @@ SPAN = 10
 CLOSE = ((0, 2, 5, 7, 8), (0, 3, 5, 7, 8), (2, 3, 5, 6, 9), (1, 2, 3, 4, 8))
 OVERLAP = 16            # words of an overlap, or all of an item that has fewer
 EQUAL = 0.8             # share of them that must agree
+SENTENCE_END = r"[.!?;:\u3002\uFF01\uFF1F\uFF1B\uFF1A\r\n]+"
 SEEDS = 1_000_000       # benchmark seeds broadcast at a time: about 40 MB
 # A character of a script that puts no spaces between words, with its marks.
 UNSPACED = "([" + "".join(rf"\p{{Is{name}}}" for name in (
@@ -37,6 +38,11 @@ def word_hashes(text: Column) -> Column:
     return F.transform(_words(text), lambda word: F.xxhash64(word))
 
 
+def _item_words(text: Column) -> Column:
+    """Hashes of the words of an item or a sentence, without the empty ones at its ends."""
+    return F.transform(F.filter(_words(text), lambda word: word != ""), lambda word: F.xxhash64(word))
+
+
 def masks_of(size: int) -> list[tuple[int, tuple[int, ...]]]:
     """(span, places) of the masks that find every overlap with an item of ``size`` words.
 
@@ -76,9 +82,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     In scripts without spaces each character counts as a word. Null and empty texts match
     nothing. Repeated rows give the same result once; other columns are not read.
     """
-    items = items.select("item_id", F.filter(_words(F.col("text")), lambda w: w != "").alias("words")).select(
-        "item_id", F.transform("words", lambda w: F.xxhash64(w)).alias("words")).where(
-        F.size("words") > 0).distinct()
+    items = items.select("item_id", _item_words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
     masks: dict = {}
     for row in items.select(F.least(F.size("words"), F.lit(OVERLAP)).alias("size")).distinct().orderBy("size").collect():
         for mask in masks_of(row["size"]):
@@ -119,9 +123,21 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents without those that overlap a benchmark item.
 
+    An item under ``SPAN`` words, such as a bare "yes", is common in clean text too. It counts
+    only where it is a whole sentence or line of several words, or the whole document.
     Rows that share a doc_id, or have none, are judged each by its own text.
     """
     row = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("copy"))
-    leaks = benchmark_overlaps(docs.select(row.alias("doc_id"), "text"), items)
-    leaks = leaks.select(F.col("doc_id").alias("leak")).distinct()
+    # Saved, so that its size is known: Spark broadcasts a small table instead of shuffling all texts.
+    found = saved(benchmark_overlaps(docs.select(row.alias("doc_id"), "text"), items).select(
+        F.col("doc_id").alias("leak"), "item_id", "n_words"))
+    brief = found.where(F.col("n_words") < SPAN).join(
+        items.select("item_id", _item_words(F.col("text")).alias("item")).where(F.size("item") < SPAN).distinct(), "item_id")
+    brief = brief.groupBy("leak").agg(F.collect_set("item").alias("brief"))
+    texts = docs.select(row.alias("place"), "text")
+    whole = F.array_contains("brief", _item_words(F.col("text"))) | F.exists(
+        F.split("text", SENTENCE_END),
+        lambda part: (F.size(_item_words(part)) > 1) & F.array_contains("brief", _item_words(part)))
+    stated = texts.join(brief, texts["place"] == brief["leak"]).where(whole).select("leak")
+    leaks = saved(found.where(F.col("n_words") >= SPAN).select("leak").unionByName(stated).distinct())
     return docs.join(leaks, row == leaks["leak"], "left_anti")

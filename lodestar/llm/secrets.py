@@ -25,14 +25,22 @@ _ASSIGN = re.compile(
     r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_HEX_KEY = re.compile(r"30(?:[0-7][0-9a-fA-F]|8[1-3])[0-9a-fA-F]{60,}")
+_HEX_RUN = re.compile(r"[0-9a-fA-F]{64,}")
 # 0x30 opens a key's outer sequence, which base64 writes as M and one of A-P.
 _BASE64_KEY = re.compile(r"M[A-P](?=([A-Za-z0-9+/]{38}))")
 _OPENSSH = re.compile(r"b3BlbnNzaC1rZXktdjE(?=[A-Za-z0-9+/])")
-# Base64 at the start or after a line end, which may be escaped, as in JSON, or indented, as in YAML.
-_LINE = re.compile(r"(?:[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*)?([A-Za-z0-9+/]+)")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
+# A line end inside base64, which may be escaped, as in JSON, or indented, as in YAML.
+_LINE_END = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
 _PADDING = re.compile(r"={0,2}")
-_SIGNED = re.compile(r"ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]+")
+# Three runs of base64url characters between dots. Each run is tried once, as a whole.
+_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,})(?=(\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]+))")
+_HEADER = re.compile(r"ey[ABI-L]")  # base64 of a brace, then a quote or a space
+_OBJECT = re.compile(r'\{\s*"')
+_JSON = json.JSONDecoder()
+OPENSSH_MARK = b"openssh-key-v1\0"
+LEAST_KEY = 32          # bytes of a private key in hex at least
+LONGEST_NAME = 64       # letters of an algorithm's name at most, by the SSH protocol
 
 
 def _decode(text: str) -> bytes:
@@ -44,8 +52,8 @@ def _decode(text: str) -> bytes:
         return b""
 
 
-def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """(tag, start, end) of the length-prefixed element at a place; None if it doesn't fit."""
+def _header(data: bytes, at: int) -> tuple[int, int, int] | None:
+    """(tag, start, end) that the length-prefixed element at a place declares; None without a length."""
     if at + 2 > len(data):
         return None
     size, start = data[at + 1], at + 2
@@ -54,23 +62,38 @@ def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
         if not 1 <= count <= 4 or start + count > len(data):
             return None
         size, start = int.from_bytes(data[start:start + count], "big"), start + count
-    return (data[at], start, start + size) if start + size <= len(data) else None
+    return data[at], start, start + size
 
 
-def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: a sequence whose parts, a version first, fill it."""
-    outer = _element(data, 0)
-    if outer is None or outer[0] != 0x30:
-        return False
-    at, parts = outer[1], []
-    while at < outer[2]:
-        part = _element(data, at)
-        if part is None or part[2] > outer[2]:
-            return False
-        parts.append(part)
+def declared_end(data: bytes, start: int = 0) -> int:
+    """Where the private key at a place ends by its first lengths; 0 if they aren't those of a key.
+
+    A key is a sequence of a version, one byte long, and parts that fit in. This reads the
+    first bytes only, so data may be cut off behind them.
+    """
+    outer = _header(data, start)
+    version = outer and outer[0] == 0x30 and _header(data, outer[1])
+    if not version or version[0] != 2 or version[2] - version[1] != 1 or data[version[1]:version[2]] > b"\3":
+        return 0
+    part = _header(data, version[2])
+    return outer[2] if part and part[0] in (2, 4, 0x30) and part[2] <= outer[2] else 0
+
+
+def private_key_end(data: bytes, start: int = 0) -> int:
+    """Where the private key at a place ends; 0 if there is none. Its parts must fill it."""
+    end = declared_end(data, start)
+    if not 0 < end <= len(data):
+        return 0
+    at, tags = _header(data, start)[1], []
+    while at < end:
+        part = _header(data, at)
+        if part is None or part[2] > end:
+            return 0
+        tags.append(part[0])
+        if len(tags) == 3 and tuple(tags[1:]) not in {(2, 2), (0x30, 4), (4, 0xA0)}:
+            return 0
         at = part[2]
-    version = len(parts) >= 3 and parts[0][0] == 2 and parts[0][2] - parts[0][1] == 1
-    return version and data[parts[0][1]] <= 3 and (parts[1][0], parts[2][0]) in {(2, 2), (0x30, 4), (4, 0xA0)}
+    return end if len(tags) >= 3 else 0
 
 
 def openssh_size(data: bytes) -> int:
@@ -79,8 +102,8 @@ def openssh_size(data: bytes) -> int:
     The key is its mark, fields whose lengths fit, public keys and the private part. One that
     is cut off behind the first fields takes all of the data.
     """
-    at = 15
-    if data[:at] != b"openssh-key-v1\0":
+    at = len(OPENSSH_MARK)
+    if data[:at] != OPENSSH_MARK or int.from_bytes(data[at:at + 4], "big") > LONGEST_NAME:
         return 0
     for _ in range(3):  # cipher, key derivation, its options
         at += 4 + int.from_bytes(data[at:at + 4], "big")
@@ -97,40 +120,68 @@ def openssh_size(data: bytes) -> int:
 def _joined(text: str, start: int, most: int) -> tuple[str, int]:
     """Up to ``most`` base64 characters from a place on, without line ends, and where they end."""
     parts, at = [], start
-    while most > 0 and (line := _LINE.match(text, at)):
-        parts.append(line[1][:most])
-        at = line.start(1) + len(parts[-1])
-        most -= len(parts[-1])
+    while most > 0:
+        gap = _LINE_END.match(text, at)
+        begin = gap.end() if gap else at
+        line = _LINE.match(text, begin, begin + most)
+        if not line:
+            break
+        parts.append(line[0])
+        at = line.end()
+        most -= len(line[0])
     return "".join(parts), at
 
 
-def _declared_size(data: bytes) -> int:
-    """Bytes of the sequence that data starts with, by its length; 0 if no version comes first."""
-    count = data[1] & 0x7F if data[1] >= 0x80 else 0
-    version = _element(data, 2 + count)
-    if data[0] != 0x30 or count > 4 or version is None or version[0] != 2 or version[2] - version[1] != 1:
-        return 0
-    return 2 + count + (int.from_bytes(data[2:2 + count], "big") if count else data[1])
+def _openssh_end(text: str, start: int) -> int:
+    """Where the OpenSSH key ends whose base64 begins at a place; 0 if there is none.
+
+    Reads on, further each time, only while the fields read so far are those of a key.
+    """
+    most = 4096
+    while True:
+        key, _ = _joined(text, start, most)
+        data = _decode(key[:len(key) - (len(key) % 4 == 1)])
+        size = openssh_size(data)
+        if size < len(data) or len(key) < most:
+            return size and _joined(text, start, -(-size * 4 // 3))[1]
+        most *= 4
 
 
 def _base64_keys(text: str) -> list[tuple[int, int]]:
     """Spans of the private keys in base64; each ends with its structure."""
     spans, at = [], 0
     for m in _BASE64_KEY.finditer(text):
-        size = _declared_size(_decode(m[0] + m[1])) if m.start() >= at else 0
+        size = declared_end(_decode(m[0] + m[1])) if m.start() >= at else 0
         if size:
             key, end = _joined(text, m.start(), -(-size * 4 // 3))
-            if is_private_key(_decode(key)):
+            if private_key_end(_decode(key)):
                 at = _PADDING.match(text, end).end()
                 spans.append((m.start(), at))
     at = 0
     for m in _OPENSSH.finditer(text):
-        if m.start() >= at:
-            key, _ = _joined(text, m.start(), len(text))
-            size = openssh_size(_decode(key[:len(key) - (len(key) % 4 == 1)]))
-            if size:
-                at = _PADDING.match(text, _joined(text, m.start(), -(-size * 4 // 3))[1]).end()
-                spans.append((m.start(), at))
+        end = _openssh_end(text, m.start()) if m.start() >= at else 0
+        if end:
+            at = _PADDING.match(text, end).end()
+            spans.append((m.start(), at))
+    return spans
+
+
+def _hex_keys(text: str) -> list[tuple[int, int]]:
+    """Spans of the private keys in hex, wherever they start in a run of hex digits."""
+    spans = []
+    for m in _HEX_RUN.finditer(text):
+        found = []
+        for odd in (0, 1):
+            data = bytes.fromhex(m[0][odd:len(m[0]) - (len(m[0]) - odd) % 2])
+            at = data.find(b"\x30")
+            while at >= 0:
+                end = private_key_end(data, at)
+                if end - at >= LEAST_KEY:
+                    found.append((m.start() + odd + 2 * at, m.start() + odd + 2 * end))
+                at = data.find(b"\x30", max(at + 1, end))
+        for start, end in sorted(found):
+            if not spans or start >= spans[-1][1]:
+                spans.append((start, end))
     return spans
 
 
@@ -143,11 +194,41 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def _header_start(run: str) -> int | None:
+    """Where in a run of base64url characters the header of a signed token starts that ends with it."""
+    found = []
+    for shift in range(4):
+        data = _decode(run[shift:]).decode("latin-1")
+        for m in _OBJECT.finditer(data):
+            start = shift + m.start() // 3 * 4
+            if m.start() % 3 or not run.startswith("ey", start) or len(run) - start < 10:
+                continue
+            try:
+                _, end = _JSON.raw_decode(data, m.start())
+            except (ValueError, RecursionError):
+                continue
+            if not data[end:].strip() and is_signed_token(run[start:]):
+                found.append(start)
+                break
+    return min(found, default=None)
+
+
+def _signed_tokens(text: str) -> list[tuple[int, int]]:
+    """Spans of the signed tokens: a header that names its algorithm, and two more parts."""
+    spans, at = [], 0
+    for m in _SIGNED.finditer(text) if _HEADER.search(text) else ():
+        start = _header_start(m[1]) if m.start() >= at and _HEADER.search(m[1]) else None
+        if start is not None:
+            at = m.end(2)
+            spans.append((m.start() + start, at))
+    return spans
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets, in order of start and then of ``KINDS``.
 
     Positions count code points, the end is exclusive. Spans of one kind don't overlap,
-    those of different kinds may.
+    those of different kinds may. The time is about proportional to the length of the text.
     """
     found = []
     lowered = text.lower()
@@ -155,10 +236,8 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    keys = _base64_keys(text)
-    keys += [m.span() for m in _HEX_KEY.finditer(text) if is_private_key(bytes.fromhex(m[0][:len(m[0]) & ~1]))]
-    found += [(*span, "key") for span in keys]
-    found += [(*m.span(), "token") for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
+    found += [(*span, "key") for span in _base64_keys(text) + _hex_keys(text)]
+    found += [(*span, "token") for span in _signed_tokens(text)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -126,6 +126,14 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     assert (found[0, 0].at_word, found[0, 0].n_equal, found[4, 2].n_equal) == (1, 4, 8)
 
 
+def test_short_items_drop_only_documents_that_state_them(spark):
+    items = spark.createDataFrame([(1, "yes"), (2, "Who wrote the Iliad?"), (3, "水的沸点是多少度")], "item_id long, text string")
+    docs = table(spark, ["Well, yes, we know who wrote the Iliad and why.", "Yes!", "A quiz. Who wrote the iliad? Homer.",
+                         "Say yes\nor no", "Is it? Yes. It is.", "你好。水的沸点是多少度？谢谢", None, ""])
+    assert {r.doc_id for r in decontaminate.benchmark_overlaps(docs, items).collect()} == {0, 1, 2, 3, 4, 5}
+    assert {r.doc_id for r in decontaminate.drop_leaks(docs, items).collect()} == {0, 3, 4, 6, 7}
+
+
 def test_repeated_rows_are_kept_once(spark):
     text = "one two three four five six seven"
     other = "another text of its own with some words"

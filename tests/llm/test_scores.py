@@ -4,8 +4,10 @@ import base64
 import json
 import os
 import random
+import time
 import zlib
 
+import pytest
 from tokenizers import Tokenizer
 
 from lodestar.llm import language, quality, secrets, tokens, toxicity
@@ -125,6 +127,32 @@ def test_keys_are_found_whole_however_their_lines_end():
                 assert secrets.redact(text) == f"-----BEGIN{end}[secret]{after}"
 
 
+def test_secrets_are_found_behind_what_looks_like_one():
+    """All credentials here are made up."""
+    header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256", "jwk": {"a": [1]}}).encode()).decode().rstrip("=")
+    spans = lambda text, kind: [text[a:b] for a, b, k in secrets.find_secrets(text) if k == kind]
+    key = made_up_key().hex()
+    for before in ("30", "3082", "0", "30820300020100", "f" * 31):
+        assert spans(before + key + "00", "key") == [key]
+    assert spans(key + key.upper(), "key") == [key, key.upper()]
+    for before in ("", "ey", "eyJ_", "id-", "abcdefghij.", "eyJhbGciOi.ab."):
+        assert spans(f"{before}{header}.abcd.efgh x", "token") == [f"{header}.abcd.efgh"]
+
+
+@pytest.mark.parametrize("unit", ["eyJ", "eyJhbGciOi.", "b3BlbnNzaC1rZXktdjEA", "MIIEpAIBAA", "MIM////wIBAA", "3082ffff020100"])
+def test_time_to_find_secrets_grows_with_the_text(unit):
+    """Four times the text takes far less than 16 times as long, even if it repeats the mark of a secret."""
+    def seconds(size):
+        text, times = unit * (size // len(unit)), []
+        for _ in range(3):
+            start = time.process_time()
+            secrets.find_secrets(text)
+            times.append(time.process_time() - start)
+        return min(times)
+
+    assert seconds(800_000) < 9 * seconds(200_000) + 0.05
+
+
 def test_secrets_of_documents(spark):
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate([*ODD, "a secret: abcdefg b"])],
                                  "doc_id long, text string, n_chars long")
