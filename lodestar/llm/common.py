@@ -13,6 +13,7 @@ from ..session import checkpoint_root, ship_package, work_path
 
 # What separates words: the space and the characters from tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+MOST_TASKS = 100_000    # tasks of one stage; beyond it each takes several pairs
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -36,6 +37,11 @@ def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def spread(pairs: DataFrame, number: int) -> DataFrame:
+    """Deal pairs of blocks, ``number`` in all, to as many tasks as the work needs."""
+    return pairs.repartition(min(max(64, number), MOST_TASKS))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``max_bytes`` in each.
@@ -93,4 +99,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
 
 __all__ = ["WORD", "checkpoint_root", "held_out", "labelled_sample", "map_batches", "read",
-           "saved", "ship_package", "slices", "smallest_hashes"]
+           "saved", "ship_package", "slices", "smallest_hashes", "spread"]

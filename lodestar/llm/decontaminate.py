@@ -23,9 +23,10 @@ OVERLAP = 16            # words of an overlap, or all of an item that has fewer
 EQUAL = 0.8             # share of them that must agree
 SENTENCE_END = r"[.!?;:\u3002\uFF01\uFF1F\uFF1B\uFF1A\r\n]+"
 SEEDS = 1_000_000       # benchmark seeds broadcast at a time: about 40 MB
-# A character of a script that puts no spaces between words, with its marks.
-UNSPACED = "([" + "".join(rf"\p{{Is{name}}}" for name in (
-    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + r"]\p{M}*)"
+# A character of a script that puts no spaces between words, with its marks. The range in front
+# spares other letters the slower look-up of their script.
+UNSPACED = r"([\x{0E00}-\x{10FFFF}&&[" + "".join(rf"\p{{Is{name}}}" for name in (
+    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + r"]]\p{M}*)"
 
 
 def _words(text: Column) -> Column:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import map_batches, read, saved, slices
+from .common import map_batches, read, saved, slices, spread
 from .components import connected_components
 
 SEED = 42
@@ -171,7 +171,9 @@ def fingerprint_links(prints: DataFrame, radius: int = 4) -> DataFrame:
                         F.explode(F.sequence(F.col("bits"), F.col("bits") + radius)).alias("bits"))
     pairs = left.join(tiles, "bits").where((F.col("at") < F.col("bits")) | (F.col("own") <= F.col("part")))
     pairs = pairs.select("left", F.col("prints").alias("right"))
-    return map_batches(pairs.repartition(max(64, tiles.rdd.getNumPartitions())), run, "a bigint, b bigint")
+    parts = dict(tiles.groupBy("bits").count().collect())  # 65 rows at most
+    number = sum(n * sum(parts.get(bits + more, 0) for more in range(radius + 1)) for bits, n in parts.items())
+    return map_batches(spread(pairs, number), run, "a bigint, b bigint")
 
 
 def as_hex(fp: Column) -> Column:

@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import map_batches, read, saved
+from .common import map_batches, read, saved, spread
 
 TILE = 8192             # vectors whose lists are read together
 BLOCK = 256             # queries that read them together
+ASKING = 2048           # queries that a tile meets each time it is sent to a task
 SCALE = 64              # components count in steps of 1 / SCALE
 K = 20
 
@@ -78,11 +79,12 @@ def quantized(vector: Column, scale: int = SCALE) -> Column:
     return F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
 
 
-def _packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Vectors in arrays of about ``size``, numbered by ``name``."""
+def _packed(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+    """Vectors in arrays of about ``size``, numbered by ``name`` from 0, and how many arrays there are."""
     parts = max(1, -(-vectors.count() // size))
-    return vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(name)).agg(
+    packed = vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(name)).agg(
         F.collect_list("vec_id").alias(f"{name}_ids"), F.collect_list("steps").alias(f"{name}_rows"))
+    return packed, parts
 
 
 def top_scores(vectors: DataFrame, queries: Column, k: int = K) -> DataFrame:
@@ -91,26 +93,29 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = K) -> DataFrame:
     ``queries`` is a condition on ``vec_id`` that says which rows of ``vectors`` ask. Vectors that are null,
     or hold null or non-finite components, take no part; shorter vectors count as filled up
     with zeros. Scores are whole and exact below 2^63, ties go to the smaller vec_id. Fewer
-    than k others give fewer ranks; rows with the id of the query never answer it. Every
+    than k others give fewer ranks. Rows that share a vec_id count once, with the vector that
+    is first in order; rows with the id of the query never answer it. Every
     query meets every vector, in blocks, so the work grows with queries times vectors.
     """
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     valid = saved(vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
-                  .select(F.col("vec_id").cast("bigint"), quantized(F.col("embedding")).alias("steps")))
-    blocks = saved(_packed(valid.where(queries), BLOCK, "block"))
-    last = blocks.agg(F.max("block")).first()[0] or 0
-    tiles = _packed(valid, TILE, "tile").select("*", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"))
+                  .select(F.col("vec_id").cast("bigint"), quantized(F.col("embedding")).alias("steps"))
+                  .groupBy("vec_id").agg(F.min("steps").alias("steps")))
+    blocks, asked = _packed(valid.where(queries), ASKING, "block")
+    tiles, held = _packed(valid, TILE, "tile")
+    tiles = tiles.select("*", F.explode(F.sequence(F.lit(0), F.lit(asked - 1))).alias("block"))
 
     def run(batches):
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, asking = (batch[n][row].values.to_numpy() for n in ("tile_ids", "block_ids"))
                 tile, block = (_matrix(batch[n][row].values) for n in ("tile_rows", "block_rows"))
-                found = best(block, asking, tile, ids, k)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
+                for at in range(0, len(asking), BLOCK):
+                    found = best(block[at:at + BLOCK], asking[at:at + BLOCK], tile, ids, k)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
 
-    pairs = tiles.join(blocks, "block").select("tile_ids", "tile_rows", "block_ids", "block_rows")
-    found = map_batches(pairs.repartition(64), run, "query_id bigint, vec_id bigint, score bigint")
+    pairs = tiles.join(saved(blocks), "block").select("tile_ids", "tile_rows", "block_ids", "block_rows")
+    found = map_batches(spread(pairs, asked * held), run, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

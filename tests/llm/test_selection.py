@@ -63,10 +63,11 @@ def test_mixed_texts_hold_the_words_that_targets_ask_for(spark):
 def test_top_scores_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "TILE", 60)
     monkeypatch.setattr(topk, "BLOCK", 5)
+    monkeypatch.setattr(topk, "ASKING", 9)
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.standard_normal(8) * (1 if i % 9 else 0)], 1) for i in range(300)]
     odd = [(300, None, 1), (301, [1.0, None], 1), (302, [float("nan")] * 8, 1), (303, [float("-inf")] * 8, 1), (304, [1.0, 2.0], 1)]
-    frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, rank int")
+    frame = spark.createDataFrame(rows + rows[:50] + odd, "vec_id long, embedding array<double>, rank int")
     found = {tuple(r) for r in topk.top_scores(frame, F.col("vec_id") % 20 == 0, k=7).collect()}
     steps = {i: np.floor(np.pad(v, (0, 8 - len(v))) * 64) for i, v, _ in rows + odd[4:]}
     want = set()
