@@ -149,3 +149,42 @@ def test_kernel_buffer_reduction_is_exact():
         want = sorted(range(n), key=lambda j: (-scores[qi, j], ids[j]))[:limits[qi, 0]]
         got = [doc for qq, doc in zip(out["query_id"], out["document_id"]) if qq == q]
         assert sorted(got) == sorted(ids[want])
+
+
+def test_hits_are_placed_as_by_a_full_count():
+    """Counts of better documents equal those of a plain comparison, also for equal vectors."""
+    import numpy as np
+    import pyarrow as pa
+
+    class Held:  # stands in for a broadcast variable
+        def __init__(self, value):
+            self.value = value
+
+    rng = np.random.default_rng(1)
+    X = np.repeat(rng.normal(size=(500, 8)), 3, axis=0).astype(np.float32)
+    ids = np.array([f"d{i:05d}" for i in rng.permutation(len(X))], dtype=object)
+    Q, request, hit = rng.normal(size=(4, 8)), np.repeat(np.arange(4), 25), rng.integers(0, len(X), 100)
+    scores = np.round(Q @ X.astype(np.float64).T, 6)
+    own = scores[request, hit]
+    payload = {"qids": np.arange(4), "request": request, "doc": ids[hit], "kind": np.ones(100, int), "score": own,
+               "width": np.full(100, len(X)), "Q": Q}
+    batch = pa.RecordBatch.from_pydict({"document_id": ids, "type_order": np.ones(len(X), np.int32),
+                                        "embedding": pa.array(list(X), pa.list_(pa.float32()))})
+    found = next(search._count_kernel(Held(payload))(iter([batch]))).to_pydict()
+    got = dict(zip(zip(found["query_id"], found["document_id"]), found["better"]))
+    for r, d, s in zip(request, hit, own):
+        better = int(((scores[r] > s) | ((scores[r] == s) & (ids < ids[d]))).sum())
+        assert got.get((r, ids[d]), 0) == better
+
+
+def test_what_a_task_keeps_does_not_grow_with_the_documents():
+    import numpy as np
+
+    best, seen = search.Best(np.full((10, 1), 3), min_budget=1), []
+    rng = np.random.default_rng(2)
+    for at in range(200):
+        scores, ids = rng.normal(size=(10, 50)), np.array([f"{at:03d}-{i:02d}" for i in range(50)], dtype=object)
+        best.offer(0, np.arange(10), scores, 0.0, lambda i, j: scores[i, j], ids, np.arange(50))
+        seen.append(sum(len(part[0]) for part in best.kept))
+    assert max(seen) <= best.budget == 60
+    assert len(best.reduce()[0]) == 30
