@@ -7,18 +7,23 @@ there are and how long they are on average always describes the whole collection
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.operators.search import stored
+from lodestar.operators.search import (
+    BLOCK, CANDIDATE_SCHEMA, SCAN_REQUESTS, SCORE_DECIMALS, TYPE_ORDER, Best, Filters, _batches, _places, _scans, _union,
+    in_few_tasks, request_filters, request_limits, search_keys, stored)
+from lodestar.session import ship_package
 
 TERM = r"[\p{L}\p{Nd}]+"
 SATURATION = 1.2        # how fast further occurrences of a term stop counting
 LENGTH_SHARE = 0.75     # how much of a document's length counts
-SCORE_DECIMALS = 6
-SLICES = 16             # parts that the postings of a term are dealt to
+DOCUMENTS = 4096        # documents scored at a time, fewer if they hold very many of the terms
+CELLS = 1 << 23         # weights of terms in documents that a task holds at a time
 DAMPING = 60            # how little the first places of a ranking stand out when two are merged
-FILTERS = ("city_filter", "min_stars_filter", "sentiment_filter", "business_filter")
 
 
 def terms(text: Column) -> Column:
@@ -26,69 +31,121 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM), F.lit(0))
 
 
-def passes_filters() -> Column:
-    """Whether a review passes the active filters of the request beside it; a NULL never does."""
-    same = lambda own, wanted: F.lower(F.col(own)) == F.lower(F.col(wanted))
-    checks = (("city_filter", same("city", "city_filter")),
-              ("min_stars_filter", F.col("rating") >= F.col("min_stars_filter")),
-              ("sentiment_filter", same("sentiment", "sentiment_filter")),
-              ("business_filter", F.col("business_id") == F.col("business_filter")))
-    out = F.lit(True)
-    for name, check in checks:
-        out = out & (F.col(name).isNull() | F.coalesce(check, F.lit(False)))
-    return out
+INDEX_SCHEMA = ("document_id string, type_order int, business_id string, city_key string, rating double, sentiment_key string, "
+                "length int, numbers array<int>, counts array<int>")
 
 
-def request_terms(questions: DataFrame, routed: DataFrame) -> DataFrame:
-    """One row for each distinct term of each request that wants hits, with its filters and k."""
-    wanted = routed.where("searches_review AND k > 0").select("query_id", "k", *FILTERS)
-    asked = questions.select("query_id", F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term"))
-    return asked.join(wanted, "query_id")
+def _index_kernel(bc):
+    """For each document the terms that were asked for, as numbers, and how often it has them."""
 
+    def run(batches):
+        asked = pa.array(bc.value, pa.string())
+        for batch in batches:
+            found = batch.column("terms")
+            numbers = pc.index_in(found.flatten(), value_set=asked)
+            rows = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
+            known = numbers.is_valid().to_numpy(zero_copy_only=False)
+            pairs, counts = np.unique(rows[known] * len(asked) + numbers.drop_null().to_numpy(), return_counts=True)
+            ends = np.searchsorted(pairs, np.arange(len(found) + 1) * len(asked)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(ends, pa.array(values, pa.int32())) for values in (pairs % len(asked), counts)]
+            kept = [name for name in batch.schema.names if name != "terms"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *lists], [*kept, "numbers", "counts"])
 
-def build_index(documents: DataFrame, asked: DataFrame) -> tuple[DataFrame, int, float]:
-    """The stored postings of the terms asked for, the number of documents and their mean length.
+    return run
 
-    A posting has the term's ``frequency`` in a document, how many documents are ``holding`` it,
-    the document's ``length`` in terms, and what requests filter by.
+
+def build_index(documents: DataFrame, asked: list[str]) -> tuple[DataFrame, np.ndarray, int, float]:
+    """The stored index, how many documents hold each term, the number of documents and their mean length.
+
+    The index has a row for each document: the ``numbers`` of the terms in ``asked`` that it holds,
+    their ``counts``, its ``length`` in terms, and what requests filter by. Documents are not shuffled.
     """
-    keys = ("document_id", "business_id", "city", "rating", "sentiment")
-    counted = documents.select(*keys, terms(F.col("document_text")).alias("terms")).withColumn("length", F.size("terms"))
-    number, mean = counted.agg(F.count("*"), F.avg("length")).first()
-    # Stored, so that its size is known and documents need not be shuffled to meet it.
-    wanted = stored(asked.select("term").distinct(), "terms")
-    found = counted.select(*keys, "length", F.explode("terms").alias("term")).join(wanted, "term")
-    same = [F.first(name).alias(name) for name in (*keys[1:], "length")]
-    postings = stored(found.groupBy("document_id", "term").agg(F.count("*").alias("frequency"), *same), "postings")
-    holding = postings.groupBy("term").agg(F.count("*").alias("holding"))
-    return postings.join(holding, "term"), number, mean or 1.0
-
-
-def text_scores(asked: DataFrame, documents: DataFrame) -> DataFrame:
-    """(query_id, document_id, score, k) of every document that shares a term and passes the filters.
-
-    A term's postings are dealt to ``SLICES`` parts by document, so that a common word is not
-    the work of one task.
+    spark = documents.sparkSession
+    ship_package(spark)
+    # search_keys carries one column along: here the terms instead of a vector.
+    counted = search_keys(documents.withColumn("embedding", terms(F.col("document_text")))).withColumnRenamed(
+        "embedding", "terms").withColumn("length", F.size("terms"))
+    index = stored(counted.mapInArrow(_index_kernel(spark.sparkContext.broadcast(asked)), INDEX_SCHEMA), "term_index")
+    number, mean = index.agg(F.count("*"), F.avg("length")).first()
+    held = index.select(F.explode("numbers").alias("term")).groupBy("term").count().toArrow()
+    holding = np.zeros(len(asked))
+    holding[held["term"].to_numpy()] = held["count"].to_numpy()
+    return index, holding, number, mean or 1.0
+
+
+def _score_kernel(bc):
+    """Add up the weights of the terms that each request shares with each document."""
+
+    def run(batches):
+        p = bc.value
+        best, filters = Best(p["limits"]), Filters(p)
+        for batch in _batches(batches, DOCUMENTS):
+            numbers, counts = (batch.column(name).flatten().to_numpy() for name in ("numbers", "counts"))
+            column = np.repeat(np.arange(batch.num_rows), batch.column("numbers").value_lengths().to_numpy())
+            length = batch.column("length").to_numpy()[column]
+            slowed = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * length / p["mean"])
+            weight = p["rarity"][numbers] * (SATURATION + 1) * counts / (counts + slowed)
+            held, line = np.unique(numbers, return_inverse=True)
+            place = np.full(len(p["rarity"]), -1)
+            place[held] = np.arange(len(held))
+            width = max(CELLS // max(len(held), 1), 1)
+            for start in range(0, batch.num_rows, width):
+                part, own = batch.slice(start, width), (column >= start) & (column < start + width)
+                weights = np.zeros((len(held), part.num_rows))
+                weights[line[own], column[own] - start] = weight[own]
+                _offer(best, filters, part, weights, place[p["terms"]], p["requests"])
+        yield best.result(p["qids"])
+
+    return run
+
+
+def _offer(best: Best, filters: Filters, batch: pa.RecordBatch, weights: np.ndarray, line: np.ndarray, request: np.ndarray) -> None:
+    """Score documents for the requests whose terms (``line`` of ``weights``, or -1) they hold."""
+    review = TYPE_ORDER["review"]
+    shared = line >= 0
+    line, request = line[shared], request[shared]  # in order of the request, then of the term
+    size = np.bincount(request, minlength=len(best.limits))
+    first = np.cumsum(size) - size
+    asking = filters.take(batch, review)
+    asking = asking[size[asking] > 0]
+    ids, places = batch.column("document_id").to_numpy(zero_copy_only=False), _places(batch.column("document_id"))
+    for start in range(0, len(asking), BLOCK):
+        rows = asking[start:start + BLOCK]
+        scores = weights[line[first[rows]]]
+        # Weights are added in order of the term, so that reruns agree in the last digit.
+        for term in range(1, size[rows].max()):
+            more = np.flatnonzero(size[rows] > term)
+            scores[more] += weights[line[first[rows[more]] + term]]
+        np.copyto(scores, -np.inf, where=filters.fail(rows) | (scores == 0))
+        best.offer(review, rows, scores, 10.0 ** -SCORE_DECIMALS, lambda i, j: np.round(scores[i, j], SCORE_DECIMALS), ids, places)
+
+
+def text_search(questions: DataFrame, routed: DataFrame, documents: DataFrame,
+                scan_requests: int = SCAN_REQUESTS) -> DataFrame:
+    """(query_id, rank, document_id, score) of the k best reviews of each request by shared terms.
+
+    One scan of the documents serves up to ``scan_requests`` requests. Each task keeps only the
+    best documents of each request, so pairs of requests and documents are never stored.
     """
-    postings, number, mean = build_index(documents, asked)
-    rarity = F.log(1 + (number - F.col("holding") + 0.5) / (F.col("holding") + 0.5))
-    slowed = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / mean)
-    weight = rarity * (SATURATION + 1) * F.col("frequency") / (F.col("frequency") + slowed)
-    part = F.pmod(F.xxhash64("document_id"), F.lit(SLICES)).cast("int")
-    spread = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
-    matched = postings.withColumn("weight", weight).withColumn("slice", part).join(
-        spread, ["term", "slice"]).where(passes_filters())
-    # Weights are added in order of the term, so that reruns agree in the last digit.
-    in_order = F.array_sort(F.collect_list(F.struct("term", "weight")))
-    total = F.aggregate(in_order, F.lit(0.0), lambda sum, part: sum + part["weight"])
-    return matched.groupBy("query_id", "document_id", "k").agg(F.round(total, SCORE_DECIMALS).alias("score"))
-
-
-def text_search(questions: DataFrame, routed: DataFrame, documents: DataFrame) -> DataFrame:
-    """(query_id, rank, document_id, score) of the k best reviews of each request by shared terms."""
-    scores = text_scores(request_terms(questions, routed), documents)
-    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "document_id")
-    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= F.col("k")).drop("k")
+    spark = documents.sparkSession
+    wanted = routed.where("searches_review AND k > 0").join(questions.select("query_id", "query_text"), "query_id").select(
+        "query_id", F.array_sort(F.array_distinct(terms(F.col("query_text")))).alias("terms"), F.lit(0).alias("lim0"),
+        F.col("k").alias("lim1"), F.lower("city_filter").alias("city_filter"), "min_stars_filter",
+        F.lower("sentiment_filter").alias("sentiment_filter"), "business_filter").where(F.size("terms") > 0)
+    parts = []
+    for table in _scans(stored(wanted, "requests"), scan_requests, F.col("lim1").cast("bigint")):
+        column = table.column("terms").combine_chunks()
+        words = column.flatten().dictionary_encode()
+        asked = words.dictionary.to_pylist()
+        index, holding, number, mean = build_index(documents, asked)
+        payload = request_filters(table) | {
+            "limits": request_limits(table, len(TYPE_ORDER)), "mean": mean,
+            "terms": words.indices.to_numpy(), "requests": np.repeat(np.arange(len(column)), column.value_lengths().to_numpy()),
+            "rarity": np.log(1 + (number - holding + 0.5) / (holding + 0.5))}
+        parts.append(in_few_tasks(index).mapInArrow(_score_kernel(spark.sparkContext.broadcast(payload)), CANDIDATE_SCHEMA))
+    place = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "document_id")
+    return _union(spark, parts, CANDIDATE_SCHEMA).withColumn("rank", F.row_number().over(place)).where(
+        F.col("rank") <= F.col("lim")).select("query_id", "rank", "document_id", "score")
 
 
 def merge_rankings(by_vector: DataFrame, by_text: DataFrame, limits: DataFrame, damping: int = DAMPING) -> DataFrame:

@@ -123,3 +123,19 @@ def test_vectors_of_another_encoder_are_refused(spark, small):
     vectors = retrieval.passage_vectors(spark, small, HashingEncoder(16))
     with pytest.raises(retrieval.EncoderMismatch):
         retrieval.chunk_vector_search(spark, small, vectors=vectors)
+
+
+def test_text_search_stores_no_pairs_of_requests_and_documents(spark, small):
+    """Every request and every document share a word; a task sends no more than the k best of each request."""
+    count, n = 30, 400
+    questions = spark.range(count).select(F.col("id").alias("query_id"), F.lit("the food").alias("query_text"))
+    routed = questions.selectExpr("query_id", "true AS searches_review", "2 AS k", "string(null) AS city_filter",
+                                  "double(null) AS min_stars_filter", "string(null) AS sentiment_filter", "string(null) AS business_filter")
+    documents = spark.range(0, n, 1, 4).selectExpr(
+        "format_string('d%04d', id) AS document_id", "'review' AS document_type", "'b' AS business_id", "'c' AS city",
+        "5.0D AS rating", "'positive' AS sentiment", "concat('The food ', repeat('was ', int(id % 7))) AS document_text")
+    index, holding, number, mean = text_search.build_index(documents, ["food", "the"])
+    assert index.count() == number == n and holding.tolist() == [n, n]
+    hits = text_search.text_search(questions, routed, documents, scan_requests=7).collect()
+    assert {(r.query_id, r.rank, r.document_id) for r in hits} == {
+        (q, rank, name) for q in range(count) for rank, name in ((1, "d0000"), (2, "d0007"))}
