@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.vectors import l2_norm, unit
-from lodestar.operators.search import SCAN_REQUESTS, _matrix, _scans, _union, stored
+from lodestar.operators.search import (
+    BATCH, BLOCK, CANDIDATE_SCHEMA, SCAN_REQUESTS, Best, Vectors, _batches, _matrix, _places, _scans, _union, in_few_tasks, stored)
 from lodestar.session import ship_package
 
 
@@ -37,9 +38,7 @@ def _assign_kernel(bc):
     def run(batches):
         C = bc.value
         d = C.shape[1]
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
+        for rb in _batches(batches, BLOCK):
             X = _matrix(rb.column("embedding"), d)
             S = X @ C.T
             a = np.argmax(S, axis=1)
@@ -86,41 +85,40 @@ def topic_clusters(spark: SparkSession, doc_vectors: DataFrame, k: int = 16, **k
 # ---------------------------------------------------------------- IVF search
 
 def _ivf_kernel(bc):
+    """Score the documents of each cluster for the requests that probe it; only the best are kept."""
+
     def run(batches):
         p = bc.value
-        qids, Q, k, probes = p["qids"], p["Q"], p["k"], p["probes"]
-        d = Q.shape[1]
-        out_q, out_d, out_s = [], [], []
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            X = _matrix(rb.column("embedding"), d)
+        best, vectors = Best(p["k"][:, None]), Vectors(p["Q"])
+        for rb in _batches(batches, BATCH):
+            X = _matrix(rb.column("embedding"), p["Q"].shape[1])
             cl = rb.column("cluster").to_numpy(zero_copy_only=False)
-            ids = rb.column("document_id").to_numpy(zero_copy_only=False)
+            ids, places = rb.column("document_id").to_numpy(zero_copy_only=False), _places(rb.column("document_id"))
             for c in np.unique(cl):
                 # Cluster -1 holds vectors off the unit sphere; every request scans it.
-                qs = np.arange(len(Q)) if c < 0 else np.nonzero(probes[:, c])[0]
-                if len(qs) == 0:
-                    continue
-                rows = np.nonzero(cl == c)[0]
-                S = Q[qs] @ X[rows].T
-                for i, q in enumerate(qs):
-                    kk = int(min(k[q], len(rows)))
-                    if kk <= 0:
-                        continue
-                    top = np.argpartition(-S[i], kk - 1)[:kk] if kk < len(rows) else np.arange(len(rows))
-                    out_q.append(np.full(len(top), qids[q]))
-                    out_d.append(ids[rows[top]])
-                    out_s.append(S[i, top])
-        if out_q:
-            yield pa.RecordBatch.from_pydict({
-                "query_id": pa.array(np.concatenate(out_q), pa.int64()),
-                "document_id": pa.array(np.concatenate(out_d), pa.string()),
-                "score": pa.array(np.concatenate(out_s), pa.float64()),
-            })
+                asking = np.flatnonzero((p["k"] > 0) & (True if c < 0 else p["probes"][:, c]))
+                own = np.flatnonzero(cl == c)
+                vectors.take(X[own])
+                for start in range(0, len(asking), BLOCK):
+                    rows = asking[start:start + BLOCK]
+                    best.offer(0, rows, vectors.products(rows), vectors.slack(rows),
+                               lambda i, j: vectors.exact(rows[i], j), ids[own], places[own])
+        yield best.result(p["qids"])
+
     return run
 
 
+def _probes(Q: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, k: np.ndarray, nprobe: int) -> np.ndarray:
+    """Which clusters each request looks at: the ``nprobe`` nearest, and more until they hold k documents."""
+    out = np.zeros((len(Q), len(centroids)), dtype=bool)
+    for start in range(0, len(Q), BLOCK):
+        rows = slice(start, start + BLOCK)
+        order = np.argsort(-(Q[rows] @ centroids.T), axis=1, kind="stable")
+        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        np.put_along_axis(out[rows], order, (np.arange(len(centroids)) < nprobe) | (before < k[rows, None]), axis=1)
+    return out
+
+
 def ivf_search(spark: SparkSession, questions: DataFrame, index: DataFrame, centroids: np.ndarray,
                sizes: dict[int, int], nprobe: int, default_k: int = 5) -> DataFrame:
     """Approximate top-k per question over an IVF index (document_id, cluster, embedding).
@@ -138,24 +136,13 @@ def ivf_search(spark: SparkSession, questions: DataFrame, index: DataFrame, cent
     size_arr = np.array([sizes.get(i, 0) for i in range(m)])
     always = sizes.get(-1, 0)
     parts = []
-    for t in _scans(stored(q, "requests"), SCAN_REQUESTS):
+    for t in _scans(stored(q, "requests"), SCAN_REQUESTS, F.col("k").cast("bigint")):
         Q = _matrix(t.column("query_vector").combine_chunks(), centroids.shape[1])
-        kk = t.column("k").to_numpy(zero_copy_only=False).astype(np.int64)
-        order = np.argsort(-(Q @ centroids.T), axis=1, kind="stable")
-        probes = np.zeros((len(Q), m), dtype=bool)
-        for i in range(len(Q)):
-            covered = always
-            for j, c in enumerate(order[i]):
-                if j >= nprobe and covered >= kk[i]:
-                    break
-                probes[i, c] = True
-                covered += size_arr[c]
-        payload = {"qids": t.column("query_id").to_numpy(), "Q": Q, "k": kk, "probes": probes}
+        kk = t.column("k").to_numpy().astype(np.int64)
+        payload = {"qids": t.column("query_id").to_numpy(), "Q": Q, "k": kk,
+                   "probes": _probes(Q, centroids, size_arr, kk - always, nprobe)}
         bc = spark.sparkContext.broadcast(payload)
-        parts.append(index.select("document_id", "cluster", "embedding")
-                     .mapInArrow(_ivf_kernel(bc), "query_id long, document_id string, score double"))
-    cands = _union(spark, parts, "query_id long, document_id string, score double")
+        parts.append(in_few_tasks(index.select("document_id", "cluster", "embedding")).mapInArrow(_ivf_kernel(bc), CANDIDATE_SCHEMA))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "document_id")
-    ranked = cands.join(q.select("query_id", "k"), "query_id") \
-        .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
+    ranked = _union(spark, parts, CANDIDATE_SCHEMA).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("lim"))
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "document_id", "score")

@@ -69,3 +69,25 @@ def test_upsert_equals_latest_documents_and_is_idempotent(spark, root, tmp_path)
     assert sorted(map(key, first)) == sorted(map(key, want.collect()))
     stamps = {r.document_id: r.last_updated for r in first}
     assert all(stamps[r.document_id] == r.last_updated for r in again)
+
+
+def test_cluster_search_keeps_the_best_of_all_clusters():
+    """A task passes on k documents of each request, not k of every cluster it looks at."""
+    import pyarrow as pa
+
+    from lodestar.operators import clusters
+
+    class Held:  # stands in for a broadcast variable
+        def __init__(self, value):
+            self.value = value
+
+    rng = np.random.default_rng(4)
+    X, Q, k = rng.normal(size=(600, 8)).astype(np.float32), rng.normal(size=(3, 8)), np.array([2, 5, 0])
+    ids = [f"d{i:04d}" for i in range(600)]
+    batch = pa.RecordBatch.from_pydict({"document_id": ids, "cluster": pa.array(np.arange(600) // 60, pa.int32()),
+                                        "embedding": pa.array(list(X), pa.list_(pa.float32()))})
+    payload = {"qids": np.arange(3), "Q": Q, "k": k, "probes": np.ones((3, 10), bool)}
+    found = next(clusters._ivf_kernel(Held(payload))(iter(batch.slice(i, 100) for i in range(0, 600, 100)))).to_pydict()
+    scores = Q @ X.astype(np.float64).T
+    assert sorted(zip(found["query_id"], found["document_id"])) == sorted(
+        (q, ids[i]) for q in range(3) for i in np.argsort(-scores[q])[:k[q]])
