@@ -14,15 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.search import (
-    BLOCK, CANDIDATE_SCHEMA, SCAN_REQUESTS, SCORE_DECIMALS, TYPE_ORDER, Best, Filters, _batches, _places, _scans, _union,
+    CANDIDATE_SCHEMA, CELLS, SCAN_REQUESTS, SCORE_DECIMALS, TYPE_ORDER, Best, Filters, _batches, _places, _scans, _union,
     in_few_tasks, request_filters, request_limits, search_keys, stored)
 from lodestar.session import ship_package
 
 TERM = r"[\p{L}\p{Nd}]+"
 SATURATION = 1.2        # how fast further occurrences of a term stop counting
 LENGTH_SHARE = 0.75     # how much of a document's length counts
-DOCUMENTS = 4096        # documents scored at a time, fewer if they hold very many of the terms
-CELLS = 1 << 23         # weights of terms in documents that a task holds at a time
+DOCUMENTS = 32768       # documents scored at a time, fewer if they hold very many of the terms
 DAMPING = 60            # how little the first places of a ranking stand out when two are merged
 
 
@@ -32,7 +31,7 @@ def terms(text: Column) -> Column:
 
 
 INDEX_SCHEMA = ("document_id string, type_order int, business_id string, city_key string, rating double, sentiment_key string, "
-                "length int, numbers array<int>, counts array<int>")
+                "{}length int, numbers array<int>, counts array<int>")
 
 
 def _index_kernel(bc):
@@ -58,14 +57,22 @@ def build_index(documents: DataFrame, asked: list[str]) -> tuple[DataFrame, np.n
     """The stored index, how many documents hold each term, the number of documents and their mean length.
 
     The index has a row for each document: the ``numbers`` of the terms in ``asked`` that it holds,
-    their ``counts``, its ``length`` in terms, and what requests filter by. Documents are not shuffled.
+    their ``counts``, its ``length`` in terms, and what requests filter by. Texts are not shuffled:
+    where ``documents`` have an ``ingested_at``, the newest of each id is chosen by its row of the index.
     """
     spark = documents.sparkSession
     ship_package(spark)
+    versions = "ingested_at" in documents.columns
+    schema = INDEX_SCHEMA.format("ingested_at timestamp, " if versions else "")
     # search_keys carries one column along: here the terms instead of a vector.
-    counted = search_keys(documents.withColumn("embedding", terms(F.col("document_text")))).withColumnRenamed(
+    found = documents.withColumn("embedding", terms(F.col("document_text")))
+    counted = search_keys(found, ["ingested_at"] if versions else []).withColumnRenamed(
         "embedding", "terms").withColumn("length", F.size("terms"))
-    index = stored(counted.mapInArrow(_index_kernel(spark.sparkContext.broadcast(asked)), INDEX_SCHEMA), "term_index")
+    index = counted.mapInArrow(_index_kernel(spark.sparkContext.broadcast(asked)), schema)
+    if versions:
+        index = index.groupBy("document_id").agg(F.max_by(F.struct(*index.columns), "ingested_at").alias("row")).select(
+            "row.*").drop("ingested_at")
+    index = stored(index, "term_index")
     number, mean = index.agg(F.count("*"), F.avg("length")).first()
     held = index.select(F.explode("numbers").alias("term")).groupBy("term").count().toArrow()
     holding = np.zeros(len(asked))
@@ -109,15 +116,30 @@ def _offer(best: Best, filters: Filters, batch: pa.RecordBatch, weights: np.ndar
     asking = filters.take(batch, review)
     asking = asking[size[asking] > 0]
     ids, places = batch.column("document_id").to_numpy(zero_copy_only=False), _places(batch.column("document_id"))
-    for start in range(0, len(asking), BLOCK):
-        rows = asking[start:start + BLOCK]
-        scores = weights[line[first[rows]]]
-        # Weights are added in order of the term, so that reruns agree in the last digit.
-        for term in range(1, size[rows].max()):
+    short = weights.astype(np.float32)
+    error = np.finfo(np.float32).eps * weights.max(initial=0)
+
+    def exact(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Weights are added in order of the term, so that reruns agree in the last digit."""
+        total = np.zeros(len(rows))
+        for term in range(size[rows].max(initial=0)):
             more = np.flatnonzero(size[rows] > term)
-            scores[more] += weights[line[first[rows[more]] + term]]
-        np.copyto(scores, -np.inf, where=filters.fail(rows) | (scores == 0))
-        best.offer(review, rows, scores, 10.0 ** -SCORE_DECIMALS, lambda i, j: np.round(scores[i, j], SCORE_DECIMALS), ids, places)
+            total[more] += weights[line[first[rows[more]] + term], columns[more]]
+        return np.round(total, SCORE_DECIMALS)
+
+    for rows, columns in filters.passing(asking):
+        rows = rows[np.argsort(-size[rows], kind="stable")]  # those with further terms come first
+        own, start = size[rows], np.cumsum(size[rows]) - size[rows]
+        used, at = np.unique(line[np.repeat(first[rows] - start, own) + np.arange(own.sum())], return_inverse=True)
+        held = short[used] if len(columns) == batch.num_rows else short[np.ix_(used, columns)]
+        scores = held[at[start]]
+        for term in range(1, own[0]):
+            more = np.count_nonzero(own > term)
+            scores[:more] += held[at[start[:more] + term]]
+        slack = 10.0 ** -SCORE_DECIMALS + error * own * (own + 1)
+        if (best.floor[rows, review] <= slack).any():
+            np.copyto(scores, -np.inf, where=scores == 0)
+        best.offer(review, rows, scores, slack, lambda i, j: exact(rows[i], j), ids, places, columns)
 
 
 def text_search(questions: DataFrame, routed: DataFrame, documents: DataFrame,

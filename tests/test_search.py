@@ -188,3 +188,24 @@ def test_what_a_task_keeps_does_not_grow_with_the_documents():
         seen.append(sum(len(part[0]) for part in best.kept))
     assert max(seen) <= best.budget == 60
     assert len(best.reduce()[0]) == 30
+
+
+def test_only_documents_that_pass_are_scored(monkeypatch):
+    """Each request names one of ten cities, and is scored against the documents there alone."""
+    import numpy as np
+    import pyarrow as pa
+
+    class Held:  # stands in for a broadcast variable
+        value = {"qids": np.arange(20), "Q": np.ones((20, 4)), "limits": np.full((20, 1), 3), "city": [f"c{i % 10}" for i in range(20)],
+                 "sentiment": [None] * 20, "business": [None] * 20, "min_stars": np.full(20, np.nan)}
+
+    pairs, products = [], search.Vectors.products
+    monkeypatch.setattr(search.Vectors, "products", lambda *given: pairs.append(products(*given)) or pairs[-1])
+    n = 500
+    batch = pa.RecordBatch.from_pydict({
+        "document_id": [f"d{i:03d}" for i in range(n)], "type_order": np.zeros(n, np.int32), "business_id": [None] * n,
+        "city_key": [f"c{i % 10}" for i in range(n)], "rating": np.full(n, np.nan), "sentiment_key": [None] * n,
+        "embedding": pa.array([[1.0] * 4] * n, pa.list_(pa.float32()))})
+    found = next(search._kernel(Held)(iter([batch]))).to_pydict()
+    assert sum(scores.size for scores in pairs) == 20 * n // 10
+    assert set(zip(found["query_id"], found["document_id"])) == {(q, f"d{q % 10 + 10 * i:03d}") for q in range(20) for i in range(3)}

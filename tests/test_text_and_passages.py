@@ -139,3 +139,15 @@ def test_text_search_stores_no_pairs_of_requests_and_documents(spark, small):
     hits = text_search.text_search(questions, routed, documents, scan_requests=7).collect()
     assert {(r.query_id, r.rank, r.document_id) for r in hits} == {
         (q, rank, name) for q in range(count) for rank, name in ((1, "d0000"), (2, "d0007"))}
+
+
+def test_the_newest_version_of_a_review_counts(spark):
+    """Versions are told apart by their rows of the index, so that texts need no shuffle."""
+    documents = spark.createDataFrame(
+        [("a", "good food", 1), ("a", "food food", 2), ("a", "food food", 2), ("b", "good", 1)],
+        "document_id string, document_text string, day int").selectExpr(
+        "document_id", "document_text", "'review' AS document_type", "'b' AS business_id", "'c' AS city", "5.0D AS rating",
+        "'positive' AS sentiment", "timestamp_seconds(day) AS ingested_at")
+    index, holding, number, mean = text_search.build_index(documents, ["food", "good"])
+    assert (number, mean, holding.tolist()) == (2, 1.5, [1, 1])
+    assert {(r.document_id, *r.numbers, *r.counts) for r in index.collect()} == {("a", 0, 2), ("b", 1, 1)}
