@@ -209,3 +209,20 @@ def test_only_documents_that_pass_are_scored(monkeypatch):
     found = next(search._kernel(Held)(iter([batch]))).to_pydict()
     assert sum(scores.size for scores in pairs) == 20 * n // 10
     assert set(zip(found["query_id"], found["document_id"])) == {(q, f"d{q % 10 + 10 * i:03d}") for q in range(20) for i in range(3)}
+
+
+def test_requests_without_a_better_document_are_not_sorted(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    class Held:  # stands in for a broadcast variable: two hits, of which only the second has better documents here
+        value = {"qids": np.arange(2), "request": np.arange(2), "doc": np.array(["x", "y"], object), "kind": np.ones(2, int),
+                 "score": np.array([9.0, 0.5]), "width": np.full(2, 50), "Q": np.ones((2, 4))}
+
+    ordered, sort = [], np.sort
+    monkeypatch.setattr(np, "sort", lambda a, *more, **named: ordered.append(len(a)) or sort(a, *more, **named))
+    batch = pa.RecordBatch.from_pydict({"document_id": ["a", "b", "c"], "type_order": np.ones(3, np.int32),
+                                        "embedding": pa.array([[1.0] * 4, [0.5] * 4, [0.0] * 4], pa.list_(pa.float32()))})
+    found = next(search._count_kernel(Held)(iter([batch]))).to_pydict()
+    assert (found["query_id"], found["document_id"], found["better"]) == ([1], ["y"], [2])
+    assert ordered == [1]
