@@ -7,6 +7,7 @@ from counts over the whole corpus. Frequent ids are classes of their own.
 
 from __future__ import annotations
 
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,6 +97,18 @@ class AttentionModel:
                    normal(WIDTH, WIDTH), np.zeros(CONTEXT + STRETCH, np.float32), normal(WIDTH, GROUPS), logs[0],
                    normal(GROUPS, WIDTH, GROUPS), logs[1])
 
+    def weights(self) -> list[np.ndarray]:
+        """What is learned, in the order of ``_slopes``."""
+        return [self.vectors, self.query, self.key, self.value, self.distance, self.outer, self.outer_bias, self.inner, self.inner_bias]
+
+    def with_weights(self, flat: np.ndarray) -> AttentionModel:
+        """A model with these weights, which are in one row."""
+        model = deepcopy(self)
+        ends = np.cumsum([value.size for value in model.weights()])
+        for value, part in zip(model.weights(), np.split(flat, ends)):
+            value[...] = part.reshape(value.shape)
+        return model
+
     def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What each vector asks for, is found by, and passes on. A place takes them by its id alone."""
         return self.vectors @ (self.query / np.float32(np.sqrt(WIDTH))), self.vectors @ self.key, self.vectors @ self.value
@@ -140,7 +153,7 @@ class AttentionModel:
 
 
 def _slopes(model: AttentionModel, ids: np.ndarray, target: np.ndarray) -> list[np.ndarray]:
-    """How the mean loss over real targets changes with each weight, in the order of ``fit``."""
+    """How the mean loss over real targets changes with each weight, in the order of ``weights``."""
     x = model.vectors.take(ids, axis=0)
     known, (q, k, v, looks) = model.hidden(ids, model.parts())
     classes = model.classes[target]
@@ -165,7 +178,7 @@ def _slopes(model: AttentionModel, ids: np.ndarray, target: np.ndarray) -> list[
     g_x[:, CONTEXT:] += g_known + g_q @ model.query.T * scale
     flat = lambda a: a.reshape(-1, WIDTH)
     g_vectors = np.zeros_like(model.vectors)
-    np.add.at(g_vectors, ids.ravel(), flat(g_x))
+    np.add.at(g_vectors.ravel(), (ids.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel(), g_x.ravel())  # fast in one dimension only
     g_vectors[-1] = 0
     seen = _OFFSETS >= 0
     g_distance = np.bincount(_OFFSETS[seen], g_looks.sum(axis=0)[seen], CONTEXT + STRETCH).astype(np.float32)
@@ -173,6 +186,22 @@ def _slopes(model: AttentionModel, ids: np.ndarray, target: np.ndarray) -> list[
             known.T @ outer, outer.sum(axis=0), g_inner, g_inner_bias]
 
 
+class Learner:
+    """Moves the weights of a model by Adam, a batch of windows at a time."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.values, self.steps = model, model.weights(), 0
+        self.first, self.second = ([np.zeros_like(v) for v in self.values] for _ in range(2))
+
+    def step(self, rows: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        slopes, pace = _slopes(self.model, self.model.places[rows[:, :-1]], rows[:, CONTEXT + 1:].ravel()), np.float32(rate)
+        for value, slope, m, s in zip(self.values, slopes, self.first, self.second):
+            m += 0.1 * (slope - m)
+            s += 0.01 * (slope * slope - s)
+            value -= pace * (m / np.float32(1 - 0.9 ** self.steps)) / (np.sqrt(s / np.float32(1 - 0.99 ** self.steps)) + np.float32(1e-8))
+
+
 def fit(texts: list[np.ndarray], counts: np.ndarray, start: int, steps: int = 1500, size: int = 64,
         rate: float = 0.02, seed: int = 5) -> AttentionModel:
     """Fit on texts of ids by Adam. ``counts`` has the occurrences of each id in the whole corpus."""
@@ -181,16 +210,8 @@ def fit(texts: list[np.ndarray], counts: np.ndarray, start: int, steps: int = 15
         return model
     random = np.random.default_rng(seed)
     rows = np.concatenate([windows(ids, start, len(counts)) for ids in texts])
-    values = [model.vectors, model.query, model.key, model.value, model.distance, model.outer, model.outer_bias,
-              model.inner, model.inner_bias]
-    first, second = ([np.zeros_like(v) for v in values] for _ in range(2))
     order = np.concatenate([random.permutation(len(rows)) for _ in range(-(-steps * size // len(rows)))])
-    for step in range(1, steps + 1):
-        part = rows[order[(step - 1) * size:step * size]]
-        slopes = _slopes(model, model.places[part[:, :-1]], part[:, CONTEXT + 1:].ravel())
-        pace = np.float32(rate * (1 - step / (steps + 1)))
-        for value, slope, m, s in zip(values, slopes, first, second):
-            m += 0.1 * (slope - m)
-            s += 0.01 * (slope * slope - s)
-            value -= pace * (m / np.float32(1 - 0.9 ** step)) / (np.sqrt(s / np.float32(1 - 0.99 ** step)) + np.float32(1e-8))
+    learner = Learner(model)
+    for step in range(steps):
+        learner.step(rows[order[step * size:(step + 1) * size]], rate * (1 - (step + 1) / (steps + 1)))
     return model

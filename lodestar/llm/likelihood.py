@@ -1,8 +1,8 @@
 """How likely whole texts are: by a self-attention model of subwords, and by word frequencies.
 
 The words of all training documents are counted. Their counts give each subword its frequency,
-which the attention model builds on; the model's weights are fitted on a bounded sample. Texts
-are cut into overlapping windows that score each subword once. Subwords are those of a public
+which the attention model builds on. The model's weights start from a fit on a few of these
+documents, and then learn from every one. Texts are cut into overlapping windows that score each subword once. Subwords are those of a public
 vocabulary and never cross white space.
 """
 
@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import base64
 import os
+from copy import deepcopy
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,10 @@ from .common import WORD, map_batches, read, saved, slices, smallest_hashes
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SAMPLE = 3000           # training documents that the attention weights are fitted on at most
+SAMPLE = 3000           # training documents that give the attention weights their start
 SAMPLE_BYTES = 32768    # longest text among them
+STEP = 256              # windows that the weights learn from at a time
+RATE = 0.002            # how far they move then
 FREQUENT = 1 << 17      # words whose counts every task has at hand; the others are joined
 LONGEST = 64            # letters of such a word at most
 PIECE = 1 << 20         # bytes of a text whose words are held at a time
@@ -136,6 +141,35 @@ def _frequent(words: DataFrame) -> tuple[int, dict[bytes, int]]:
     return least, dict(zip(rows["data"].to_pylist(), rows["n"].to_pylist()))
 
 
+def learn(texts: DataFrame, start: attention.AttentionModel, memory) -> attention.AttentionModel:
+    """The model after it has learned from all ``texts`` (a column ``data``).
+
+    Each task goes once through every text that it has, from the same start. The weights that the
+    tasks end with are averaged by the number of their windows. ``memory`` gives a worker's ``Words``.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(start)
+
+    def run(batches):
+        learner, words, random, total = attention.Learner(deepcopy(shared.value)), memory(), np.random.default_rng(5), 0
+        for batch in slices(batches, "data"):
+            rows = []
+            for text in batch["data"]:
+                ids = [words.look(part)[0] for part in pieces(text.as_py())]
+                rows.append(attention.windows(np.concatenate([*ids, [words.end]]), words.end, words.end + 1))
+            rows = np.concatenate(rows)
+            for some in np.array_split(random.permutation(len(rows)), -(-len(rows) // STEP)):
+                learner.step(rows[some], RATE)
+            total += len(rows)
+        if total:
+            weights = np.concatenate([value.ravel() for value in learner.values]).astype(np.float64)
+            yield pa.RecordBatch.from_arrays([pa.array([weights]), pa.array([float(total)])], ["weights", "n"])
+
+    few = texts.coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)  # each sends all weights
+    found = map_batches(few, run, "weights array<double>, n double")
+    mean = found.groupBy(F.lit("all")).agg(Summarizer.mean(array_to_vector("weights"), F.col("n")).alias("mean")).first()
+    return start.with_weights(mean["mean"].toArray()) if mean else start
+
+
 def text_likelihoods(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
@@ -159,14 +193,16 @@ def text_likelihoods(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     chosen = smallest_hashes(short, "group", SAMPLE).select(lowered(F.col("text")).cast("binary").alias("data")).toArrow()
     own = Words(vocabulary, {})
     texts = [np.append(own.look(text.as_py().split())[0], own.end) for text in chosen["data"]]
-    model = attention.fit(sorted(texts, key=lambda ids: ids.tolist()), counts, own.end)
+    start = attention.fit(sorted(texts, key=lambda ids: ids.tolist()), counts, own.end)
 
     least, frequent = _frequent(words)
-    shared, name = docs.sparkSession.sparkContext.broadcast((vocabulary, frequent, model, ends)), uuid4().hex
+    known_words, name = docs.sparkSession.sparkContext.broadcast((vocabulary, frequent)), uuid4().hex
+    worker_memory = lambda: _memory(name, *known_words.value)
+    model = learn(training.select(lowered(F.col("text")).cast("binary").alias("data")), start, worker_memory)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        vocabulary, frequent, model, ends = shared.value
-        memory = _memory(name, vocabulary, frequent)
+        model, memory = shared.value, worker_memory()
         for batch in slices(batches, "data"):
             rows, cuts, result = [], [], {column: [] for column in ("n_tokens", "n_known", "weight", "others")}
             for text in batch["data"]:

@@ -47,6 +47,21 @@ def test_word_frequencies_equal_a_plain_count(spark, monkeypatch, vocabulary, fr
     assert likelihood.text_likelihoods(docs.where("doc_id < 0"), vocabulary).collect() == []
 
 
+def test_weights_learn_from_every_training_document(spark, monkeypatch, vocabulary):
+    """Made-up texts. The start is fitted on one of them at most, yet the others' order of words counts."""
+    monkeypatch.setattr(likelihood, "SAMPLE", 1)
+    monkeypatch.setattr(likelihood, "STEP", 4)
+    monkeypatch.setattr(likelihood, "RATE", 0.02)
+    monkeypatch.setattr(attention.fit, "__defaults__", (1, 8, 0.02, 5))
+    words = "one two three four five six seven eight nine ten".split()
+    texts = [" ".join(words[(i + j) % 10] for j in range(200)) for i in range(150)]
+    held = next(i for i in range(1000, 2000) if zlib.crc32(str(i).encode()) % 7 == 2)
+    rows = [*enumerate(texts), (held, " ".join(texts[0].split()[::-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    scores = {r.doc_id: r.score for r in likelihood.text_likelihoods(docs, vocabulary).collect()}
+    assert scores[0] > scores[held] + 50
+
+
 def test_attention_learns_order_and_scores_each_id_once():
     """Made-up ids in which each is followed by the next one."""
     texts = [np.arange(i, i + 100) % 10 for i in range(10)]
