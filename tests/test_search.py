@@ -78,6 +78,19 @@ def test_overfetch_covering_collection_equals_exact(spark, root):
     assert sorted(exact.select(*cols).collect()) == sorted(wide.select(*cols).collect())
 
 
+def test_hits_of_requests_without_filters_need_no_second_scan(spark, collection, monkeypatch):
+    compared, within_first = set(), search.within_first
+
+    def watched(spark, hits, *rest):
+        compared.update(r.query_id for r in hits.collect())
+        return within_first(spark, hits, *rest)
+
+    monkeypatch.setattr(search, "within_first", watched)
+    q = handmade.questions_df(spark, REQUESTS)
+    assert _ids(search.search_overfetch(spark, q, collection))[1] == ["b1", "r6"]
+    assert 1 not in compared and {2, 3, 7} <= compared
+
+
 def test_missing_collection_gives_no_hits(spark, tmp_path):
     from lodestar.plans.retrieval import load_collections as load
     empty = load(spark, {"business": str(tmp_path / "none_b"), "review": str(tmp_path / "none_r")})
