@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from lodestar.operators import chunking, documents, insights, search
+from lodestar.plans import retrieval
 from lodestar.plans.retrieval import load_collections, stored_collections
 from lodestar.sources.tables import read_table
+from tests import handmade
 
 
 def _plan(df) -> str:
@@ -45,3 +47,11 @@ def test_results_do_not_depend_on_partition_count(spark, root):
                      sorted(insights.feedback_archive(gold_r, n=10).collect())))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert outs[0] == outs[1]
+
+
+def test_business_search_needs_no_reviews(spark, tmp_path):
+    handmade.listings_df(spark).write.parquet(f"{tmp_path}/listings.parquet")
+    handmade.vectors_df(spark).write.parquet(f"{tmp_path}/doc_vectors.parquet")
+    handmade.questions_df(spark, [(1, "all", 2, None, None, None, None)]).write.parquet(f"{tmp_path}/questions.parquet")
+    found = retrieval.business_vector_search(spark, str(tmp_path)).where("rank = 1").collect()
+    assert [r.business_id for r in found] == ["b1"]
