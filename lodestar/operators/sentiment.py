@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
@@ -30,18 +30,25 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
     return latest.withColumn("held_out", F.col("label").isNotNull() & chosen)
 
 
-def fit_sentiment(labelled: DataFrame, features: int = FEATURES):
-    """A logistic regression on the words and word pairs of texts with a ``label``."""
-    code = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("label")) - 1
+def counted_terms(labelled: DataFrame, features: int = FEATURES) -> DataFrame:
+    """The reviews with the hashed words and word pairs of their text as ``counts`` in its place."""
     steps = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{Nd}]+"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
         HashingTF(numFeatures=2 * features, inputCol="terms", outputCol="counts", binary=True),
+    ]
+    return PipelineModel(steps).transform(labelled).select("review_id", "label", "held_out", "counts")
+
+
+def fit_sentiment(counted: DataFrame) -> PipelineModel:
+    """A logistic regression on the ``counts`` of reviews with a ``label``."""
+    code = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("label")) - 1
+    steps = [
         IDF(inputCol="counts", outputCol="features", minDocFreq=2),
         LogisticRegression(labelCol="code", family="multinomial", regParam=0.02, maxIter=40, predictionCol="found"),
     ]
-    return Pipeline(stages=steps).fit(labelled.select("text", code.cast("double").alias("code")))
+    return Pipeline(stages=steps).fit(counted.select("counts", code.cast("double").alias("code")))
 
 
 def text_sentiment(reviews: DataFrame) -> DataFrame:
@@ -51,7 +58,8 @@ def text_sentiment(reviews: DataFrame) -> DataFrame:
     otherwise. Texts without words get the most usual sentiment; without anything to learn
     from, every review is neutral.
     """
-    labelled = stored(labelled_reviews(reviews), "labelled_reviews")
+    # Stored, as learning reads the terms several times.
+    labelled = stored(counted_terms(labelled_reviews(reviews)), "counted_reviews")
     known = labelled.where("label IS NOT NULL AND NOT held_out")
     if known.isEmpty():
         found = labelled.withColumn("predicted", F.lit("neutral"))

@@ -68,3 +68,10 @@ def test_stars_of_held_out_reviews_change_no_prediction(spark):
     predicted = lambda table: {r.review_id: r.predicted for r in sentiment.text_sentiment(table).collect()}
     assert predicted(reviews) == predicted(turned)
     assert set(predicted(reviews.withColumn("stars", F.lit(None).cast("double"))).values()) == {"neutral"}
+
+
+def test_sentiment_reads_texts_once(spark, root):
+    """Learning and predicting use the stored counts of terms."""
+    found = sentiment.text_sentiment(read_table(spark, root, "reviews").limit(300))
+    plan = found._jdf.queryExecution().toString()
+    assert "counts#" in plan and "text#" not in plan
