@@ -55,3 +55,8 @@ def test_business_search_needs_no_reviews(spark, tmp_path):
     handmade.questions_df(spark, [(1, "all", 2, None, None, None, None)]).write.parquet(f"{tmp_path}/questions.parquet")
     found = retrieval.business_vector_search(spark, str(tmp_path)).where("rank = 1").collect()
     assert [r.business_id for r in found] == ["b1"]
+
+
+def test_newest_reviews_are_sorted_once(spark, root):
+    latest = documents.latest_review_versions(read_table(spark, root, "reviews")).drop("versions", "copies")
+    assert _plan(latest).count("Sort [") == 1
