@@ -54,7 +54,7 @@ def _answer(spark, requests: DataFrame, collection: DataFrame, generator,
     routed = search.route_requests(requests)
     ranked = search.search_overfetch(spark, requests, collection, routed)
     hits = search.hydrate(ranked, collection)
-    ctx = answering.assemble_context(requests, answering.context_blocks(hits))
+    ctx = search.stored(answering.assemble_context(requests, answering.context_blocks(hits)), "contexts")
     prompts = answering.build_prompts(requests, ctx)
     if not without_hits:
         prompts = prompts.join(ctx.where("hits > 0").select("query_id"), "query_id", "left_semi")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodestar.operators import search
 from lodestar.plans.retrieval import build_collections, load_collections
@@ -190,6 +191,35 @@ def test_hits_are_placed_as_by_a_full_count():
         assert got.get((r, ids[d]), 0) == better
 
 
+def test_far_hits_meet_few_documents(spark, monkeypatch):
+    """Made-up vectors. A first share of the documents settles most hits, and the others are counted in full."""
+    monkeypatch.setattr(search, "PLACED", 100)
+    docs = spark.range(1000).selectExpr("'d' || id AS document_id", "1 AS type_order", "array(float(id)) AS embedding")
+    hits = spark.range(0, 1000, 50).selectExpr("id AS query_id", "array(float(1)) AS query_vector", "'d' || id AS document_id",
+                                               "1 AS type_order", "double(id) AS score", "120 AS width")
+    met, still_within = [], search._still_within
+
+    def watched(spark, hits, *rest):
+        met.append(hits.count())
+        return still_within(spark, hits, *rest)
+
+    monkeypatch.setattr(search, "_still_within", watched)
+    assert sorted(r.query_id for r in search.within_first(spark, hits, docs).collect()) == [900, 950]
+    assert len(met) == 2 and met[0] == 20
+
+    monkeypatch.setattr(search, "PLACED", 300)
+    near = hits.withColumn("width", F.lit(20))
+    assert search.within_first(spark, near, docs).count() == 0
+    assert met[2:] == [20, met[3]] and met[3] <= 3
+
+
+def test_hits_are_joined_without_a_shuffle_of_the_texts(spark, collection):
+    hits = spark.range(3, numPartitions=3).selectExpr("id AS query_id", "'doc_rev_r1' AS document_id").groupBy("document_id").count()
+    found = search.hydrate(hits, search.stored(collection, "collection"))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.review_id for r in found.collect()] == ["r1"]
+
+
 def test_what_a_task_keeps_does_not_grow_with_the_documents():
     import numpy as np
 
