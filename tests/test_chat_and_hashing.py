@@ -53,7 +53,7 @@ def test_hashing_encoder_matches_python(spark):
 def test_each_token_is_hashed_once(spark):
     """Made-up texts, one of them with a byte that is not UTF-8."""
     hashing.token_hash.cache_clear()
-    found = hashing.signed_counts(pa.array(["good food good", "food", ""] * 50), 8)
+    found = hashing.signed_counts(pa.array([["good", "food", "good"], ["food"], []] * 50), 8)
     assert hashing.token_hash.cache_info().misses == 2 and np.abs(found).sum(axis=1).max() <= 3
     broken = spark.range(1).select(F.lit("d0").alias("document_id"), F.expr("cast(X'676F6F64FF666F6F64' as string)").alias("document_text"))
     assert np.allclose(embed_documents(broken, HashingEncoder(64)).first().embedding, hashed("good food"), atol=1e-6)
